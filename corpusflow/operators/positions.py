@@ -98,3 +98,15 @@ def dense_positions(
     return joined.withColumn(out, (F.col("__start") + F.col("__rn")).cast("long")).drop(
         *keys, *bks, "__salt", "__rn", "__start"
     )
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions
+    than cores (a single large file or row group), before a CPU-heavy Python stage.
+
+    On a many-file input the scan already yields enough partitions and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

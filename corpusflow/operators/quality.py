@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as T
 
 
+def bind(df: DataFrame, col: str, expr) -> DataFrame:
+    """Replace/add ``col`` with ``expr`` evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every later predicate and expression that
+    uses it; for the normalising regex that meant five evaluations per row in the gate.
+    Producing the value through a one-element ``explode`` makes it a generator output, which
+    the optimizer neither inlines nor pushes predicates across.
+    """
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode(F.array(expr)).alias(col))
+
+
 def normalize_text(df: DataFrame, col: str = "text") -> DataFrame:
     """Trim and collapse whitespace runs to one space; null stays null."""
     return df.withColumn(col, T.normalize_whitespace(col))
@@ -25,7 +37,7 @@ def drop_empty(df: DataFrame, col: str = "text") -> DataFrame:
     equivalent and much cheaper than normalising inside the predicate.
     """
     kept = df.filter(F.col(col).isNotNull() & F.col(col).rlike(T.NON_WHITESPACE))
-    return normalize_text(kept, col)
+    return bind(kept, col, T.normalize_whitespace(col))
 
 
 def filter_min_length(df: DataFrame, n: int = T.MIN_CHARS, col: str = "text") -> DataFrame:
@@ -62,5 +74,5 @@ def with_verdict(
 
 def clean_and_gate(df: DataFrame, col: str = "text") -> DataFrame:
     """Normalise, drop empties and keep only rows the gate passes (verdict 'keep')."""
-    gated = with_verdict(drop_empty(df, col), col, "__verdict")
+    gated = bind(drop_empty(df, col), "__verdict", T.gate_verdict(col))
     return gated.filter(F.col("__verdict") == T.KEEP).drop("__verdict")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions import text as T
+from corpusflow.operators.quality import bind
 
 
 def corpus_stats(df: DataFrame, by: str = "source") -> DataFrame:
@@ -36,8 +37,8 @@ def gate_counts(df: DataFrame, by: str) -> DataFrame:
 
 def kept_by(df: DataFrame, by: str) -> DataFrame:
     """Per group: rows in, rows whose normalised text the gate keeps, and their characters."""
-    norm = df.select(by, T.normalize_whitespace("text").alias("t"))
-    judged = norm.select(by, "t", T.gate_verdict("t").alias("v"))
+    norm = bind(df.select(by, "text"), "t", T.normalize_whitespace("text")).drop("text")
+    judged = bind(norm, "v", T.gate_verdict("t"))
     kept = (F.length("t") > 0) & (F.col("v") == T.KEEP)
     return judged.groupBy(by).agg(
         F.count("*").alias("docs_in"),
@@ -49,9 +50,11 @@ def kept_by(df: DataFrame, by: str) -> DataFrame:
 def verdicts_by(df: DataFrame, by: str) -> DataFrame:
     """Per (group, verdict on the normalised text) of non-empty texts: rows, characters and
     distinct doc ids."""
-    norm = df.filter(F.col("text").rlike(T.NON_WHITESPACE)).select(
-        by, "doc_id", T.normalize_whitespace("text").alias("t")
-    )
+    norm = bind(
+        df.filter(F.col("text").rlike(T.NON_WHITESPACE)).select(by, "doc_id", "text"),
+        "t",
+        T.normalize_whitespace("text"),
+    ).drop("text")
     judged = norm.select(by, "doc_id", F.length("t").alias("n"), T.gate_verdict("t").alias("verdict"))
     return judged.groupBy(by, "verdict").agg(
         F.count("*").alias("docs"),
