@@ -132,3 +132,25 @@ SELECT source, count(*) AS rows, count(text) AS texts, count(DISTINCT doc_id) AS
   max(length(text)) AS max_chars
 FROM crawl_docs GROUP BY source
 """
+
+
+def write_corpus_table(spark: SparkSession, root: str) -> DataFrame:
+    """The normalised, gated crawl written as a table partitioned by source (a rerun
+    replaces it) and read back."""
+    from corpusflow.sources.sinks import write_table
+    from corpusflow.workspace import job_folder
+
+    df = crawl(spark, root).select("doc_id", "source", "shard", "line_no", "text")
+    kept = Q.clean_and_gate(df).withColumn("n_chars", F.length("text").cast("long"))
+    return write_table(kept, job_folder(spark, "corpus_table", root), ["source"])
+
+_KEPT = f"""kept AS (
+  SELECT *, {_NORM} AS t FROM crawl_docs WHERE text IS NOT NULL),
+gated AS (SELECT * FROM kept WHERE length(t) > 0 AND {_verdict_sql('t')} = 'keep')"""
+WRITE_CORPUS_TABLE_SQL = f"""
+WITH {_KEPT} SELECT doc_id, source, shard, line_no, t AS text, length(t)::BIGINT AS n_chars FROM gated
+"""
+STREAM_CLEAN_CORPUS_SQL = f"WITH {_KEPT} SELECT doc_id, source, t AS text, ingested_at FROM gated"
+STREAM_SHARD_CORPUS_SQL = """
+SELECT doc_id, (doc_id % 4)::INT AS rank, text FROM crawl_docs WHERE length(text) >= 200
+"""

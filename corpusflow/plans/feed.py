@@ -387,3 +387,7 @@ SELECT rank, rows, real_tokens, batch_padded, rows * 512 AS fixed_padded,
        1 - real_tokens / nullif(batch_padded, 0) AS waste_batch, 1 - real_tokens / nullif(rows * 512, 0) AS waste_fixed
 FROM a
 """
+STREAM_TOKENIZE_SHARDS_SQL = f"""
+WITH c AS (SELECT doc_id, {_bytes_sql('text', '512')} AS ids FROM crawl_docs WHERE text IS NOT NULL)
+SELECT doc_id, (doc_id % 4)::INT AS rank, list_resize(ids, 512, {_PAD}) AS ids, len(ids)::INT AS n_real FROM c
+"""

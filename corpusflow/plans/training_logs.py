@@ -45,3 +45,81 @@ def run_epoch_report(spark: SparkSession, root: str) -> DataFrame:
 def bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Console lines of no known kind, for inspection."""
     return L.bad_lines(run_logs(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+from corpusflow.functions import logs as _LP  # noqa: E402
+
+_NUM = (
+    "CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({x} AS DOUBLE) "
+    "WHEN lower({x}) IN ('nan', '+nan', '-nan') THEN 'NaN'::DOUBLE "
+    "WHEN lower({x}) IN ('inf', '+inf', 'infinity', '+infinity') THEN 'Infinity'::DOUBLE "
+    "WHEN lower({x}) IN ('-inf', '-infinity') THEN '-Infinity'::DOUBLE END"
+)
+_STEPS = f"""steps AS (
+  SELECT * FROM (
+    SELECT run_id, line_no,
+      TRY_CAST(regexp_extract(line, '{_LP.STEP_LINE}', 1) AS INT) AS epoch,
+      TRY_CAST(regexp_extract(line, '{_LP.STEP_LINE}', 2) AS BIGINT) AS step,
+      {_NUM.format(x=f"regexp_extract(line, '{_LP.STEP_LINE}', 3)")} AS loss,
+      {_NUM.format(x=f"regexp_extract(line, '{_LP.STEP_LINE}', 4)")} AS lr,
+      {_NUM.format(x=f"regexp_extract(line, '{_LP.STEP_LINE}', 5)")} AS time_s
+    FROM run_logs WHERE regexp_matches(line, '{_LP.STEP_LINE}'))
+  WHERE epoch IS NOT NULL AND step IS NOT NULL AND loss IS NOT NULL AND lr IS NOT NULL AND time_s IS NOT NULL)"""
+
+PARSE_TRAINING_LOGS_SQL = f"WITH {_STEPS} SELECT * FROM steps"
+LOSS_SUMMARY_SQL = f"""
+WITH {_STEPS}, runs AS (SELECT DISTINCT run_id FROM run_logs)
+SELECT r.run_id, count(s.step) AS n, sum(s.loss) AS loss_sum, sum(s.loss) / count(s.step) AS loss_mean,
+       exp(sum(s.loss) / count(s.step)) AS perplexity
+FROM runs r LEFT JOIN steps s USING (run_id) GROUP BY r.run_id
+"""
+LOSS_BY_EPOCH_SQL = f"""
+WITH {_STEPS}
+SELECT run_id, epoch, count(*) AS n, min(loss) AS loss_min, max(loss) AS loss_max, avg(loss) AS loss_mean,
+       exp(avg(loss)) AS perplexity
+FROM steps WHERE NOT isnan(loss) AND NOT isinf(loss) GROUP BY run_id, epoch
+"""
+ROLLING_LOSS_SQL = f"""
+WITH {_STEPS}
+SELECT run_id, line_no, epoch, step,
+       avg(loss) OVER (PARTITION BY run_id ORDER BY line_no ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) AS rolling_loss
+FROM steps WHERE step % 100 = 0
+"""
+STEP_TIME_STATS_SQL = f"""
+WITH {_STEPS}, p AS (SELECT *, lag(step) OVER (PARTITION BY run_id ORDER BY line_no) AS prev FROM steps)
+SELECT run_id, count(*) AS n, min(time_s) FILTER (WHERE NOT isnan(time_s)) AS time_min,
+       max(time_s) FILTER (WHERE NOT isnan(time_s)) AS time_max, avg(time_s) FILTER (WHERE NOT isnan(time_s)) AS time_mean,
+       count(*) FILTER (WHERE step <= prev) AS resumes, max(step) AS max_step
+FROM p GROUP BY run_id
+"""
+_KINDS = f"""{_STEPS},
+b AS (SELECT run_id, line_no, line, regexp_replace(line, '\\r$', '') AS body FROM run_logs),
+k AS (
+  SELECT b.run_id, b.line_no, b.line, s.epoch, s.step,
+    CASE WHEN s.step IS NOT NULL THEN 'step'
+         WHEN regexp_full_match(body, '{_LP.TOKENS_LINE[1:-1]}') AND TRY_CAST(regexp_extract(body, '{_LP.TOKENS_LINE}', 1) AS BIGINT) IS NOT NULL THEN 'tokens'
+         WHEN regexp_full_match(body, '{_LP.EPOCH_TIME_LINE[1:-1]}') AND ({_NUM.format(x=f"regexp_extract(body, '{_LP.EPOCH_TIME_LINE}', 1)")}) IS NOT NULL THEN 'epoch_time'
+         WHEN regexp_full_match(body, '{_LP.FINAL_LINE[1:-1]}') AND ({_NUM.format(x=f"regexp_extract(body, '{_LP.FINAL_LINE}', 1)")}) IS NOT NULL THEN 'final'
+    END AS kind,
+    TRY_CAST(regexp_extract(body, '{_LP.TOKENS_LINE}', 1) AS BIGINT) AS tok,
+    {_NUM.format(x=f"regexp_extract(body, '{_LP.EPOCH_TIME_LINE}', 1)")} AS et,
+    {_NUM.format(x=f"regexp_extract(body, '{_LP.FINAL_LINE}', 1)")} AS fl
+  FROM b LEFT JOIN steps s USING (run_id, line_no))"""
+BAD_LOG_LINES_SQL = f"WITH {_KINDS} SELECT run_id, line_no, line FROM k WHERE kind IS NULL"
+RUN_EPOCH_REPORT_SQL = f"""
+WITH {_KINDS},
+o AS (SELECT *, coalesce(epoch, last_value(epoch IGNORE NULLS) OVER (PARTITION BY run_id ORDER BY line_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS ep FROM k WHERE kind IS NOT NULL)
+SELECT run_id, ep AS epoch, count(step) AS step_lines, min(step) AS first_step, max(step) AS last_step,
+  arg_max(tok, line_no) FILTER (WHERE kind = 'tokens') AS tokens_per_step,
+  arg_max(et, line_no) FILTER (WHERE kind = 'epoch_time') AS epoch_time_s,
+  arg_max(fl, line_no) FILTER (WHERE kind = 'final') AS final_loss
+FROM o WHERE ep IS NOT NULL GROUP BY run_id, ep HAVING count(step) > 0
+"""
+STREAM_LOG_SUMMARY_SQL = f"""
+WITH {_STEPS}, t AS (SELECT s.*, r.logged_at FROM steps s JOIN run_logs r USING (run_id, line_no))
+SELECT run_id, count(*) AS step_lines, max(step) AS max_step, min(loss) FILTER (WHERE NOT isnan(loss)) AS min_loss,
+       arg_max(loss, line_no) AS last_loss, max(logged_at) AS last_logged_at
+FROM t GROUP BY run_id
+"""
