@@ -47,6 +47,16 @@ def pretoken_counts(spark: SparkSession, root: str) -> DataFrame:
     return TK.count_pieces(texts)
 
 
+def train_bpe_vocab(spark: SparkSession, root: str, vocab_size: int = 2000) -> DataFrame:
+    """Ranked merge rules of a byte-level BPE vocabulary of ``vocab_size`` entries (256 byte
+    symbols, the merges and six special tokens) learned from the normalised crawl."""
+    from corpusflow.operators.bpe_train import learn_merges
+    from corpusflow.operators.vocab import SPECIALS
+
+    rounds = vocab_size - 256 - len(SPECIALS)
+    return learn_merges(pretoken_counts(spark, root), rounds)
+
+
 def vocab_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each prompt word mapped to its vocabulary id, or to [UNK]."""
     vocab = read_table(spark, root, "vocab")
