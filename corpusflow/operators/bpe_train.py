@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.taskcontext import BarrierTaskContext
 
 from corpusflow.functions.bytesyms import SYMBOL_OF_BYTE
+from corpusflow.workspace import ensure_importable
 
 MERGE_SCHEMA = "rank int, left string, right string, count long, token string"
 
@@ -134,6 +135,7 @@ def _learn(rounds: int):
 def learn_merges(piece_counts: DataFrame, rounds: int, tasks: int | None = None) -> DataFrame:
     """Ranked merges learned from a (piece, n) table: rank, left, right, count, token."""
     spark = piece_counts.sparkSession
+    ensure_importable(spark)
     tasks = tasks or max(1, min(spark.sparkContext.defaultParallelism, 64))
     spread = piece_counts.repartition(tasks, "piece")
     return spread.mapInPandas(_learn(rounds), MERGE_SCHEMA, barrier=True)

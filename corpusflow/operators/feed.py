@@ -114,10 +114,12 @@ def interleave(
     seed: int = 42,
     source_col: str = "source",
     k: str = "k",
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Mix sources by draw probabilities, wrapping each until all were read once in full.
 
-    ``numbered`` holds the rows of all sources with a dense 0-based ``k`` per source. Slot
+    ``numbered`` holds the rows of all sources with a dense 0-based ``k`` per source
+    (``sizes``, the row count per source, may be given to save a pass over it). Slot
     s draws u = uniform(seed, s) and goes to the first source whose cumulative probability
     exceeds u; the j-th slot of source i takes its row ``j mod n_i`` (repeat ``j div n_i``).
     The mix ends with the first slot after which every source had at least n_i slots.
@@ -129,7 +131,7 @@ def interleave(
         raise ValueError("give one probability per source")
     if any(p <= 0 for p in probabilities) or abs(sum(probabilities) - 1.0) > 1e-9:
         raise ValueError("probabilities must be positive and sum to 1")
-    counts = {
+    counts = sizes or {
         r[source_col]: r["count"]
         for r in numbered.filter(F.col(source_col).isin(list(sources)))
         .groupBy(source_col)
@@ -167,7 +169,7 @@ def interleave(
             within=["__src"],
             blocks=[F.floor(F.col("pos") / BLOCK_WIDTH)],
             out="__j",
-        )
+        ).checkpoint(eager=True)
         ends = (
             slots.filter(F.col("__j") == n_of - 1)
             .groupBy("__src")

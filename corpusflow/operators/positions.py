@@ -8,9 +8,10 @@ A global ``row_number() OVER (ORDER BY ...)`` sends every row to one task. Inste
 2. Rows with equal order keys are interchangeable, so each key group is further split by a
    salt. A group of identical copies - even a third of all rows - is spread over ``salts``
    tasks instead of landing in one.
-3. ``row_number`` runs per (key, salt) group (one full-row shuffle); the group sizes are
-   prefix-summed per block and per group on narrow key-only tables, and the offsets are
-   joined back on the same partitioning, so the rows are not shuffled again.
+3. The salted rows are checkpointed to the shared checkpoint folder, then ``row_number``
+   runs per (key, salt) group (one full-row shuffle); the group sizes are prefix-summed
+   per block and per group on narrow key-only tables, and the offsets are joined back on
+   the same partitioning, so the rows are not shuffled again.
 
 The per-block table has one row per block, i.e. rows / block width; it is the only table
 scanned by a window without a partition key when ``within`` is empty.
@@ -69,6 +70,10 @@ def dense_positions(
         *[c.alias(b) for c, b in zip(block_cols, bks)],
         F.pmod(F.monotonically_increasing_id(), F.lit(salts)).alias("__salt"),
     )
+    # The salt depends on the physical row order, which a recomputed shuffle need not
+    # repeat; a reliable checkpoint fixes it once (and survives lost executors). It also
+    # cuts the lineage, so numberings stacked on numberings keep a small plan.
+    tagged = tagged.checkpoint(eager=True)
     group = within + bks + keys + ["__salt"]
     numbered = tagged.withColumn(
         "__rn",

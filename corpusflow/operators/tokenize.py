@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL, PRETOKEN_PATTERN, SPACE_SYMBOL, SYMBOL_OF_BYTE
 from corpusflow.operators.vocab import UNK
+from corpusflow.workspace import ensure_importable
 
 MAX_VOCAB_ROWS = 2_000_000
 
@@ -154,6 +155,7 @@ def _cached(key, bc, build):
 
 def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary):
     """A pandas UDF text -> array<int> of BPE ids (no BOS/EOS added)."""
+    ensure_importable(spark)
     bc = spark.sparkContext.broadcast(vocab)
     key = f"bpe-{uuid.uuid4()}"
 
@@ -167,6 +169,7 @@ def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary):
 
 def decode_udf(spark: SparkSession, vocab: Vocabulary):
     """A pandas UDF array<int> -> text (null if any id is outside the vocabulary)."""
+    ensure_importable(spark)
     bc = spark.sparkContext.broadcast(vocab)
     key = f"dec-{uuid.uuid4()}"
 

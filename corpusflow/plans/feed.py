@@ -102,8 +102,9 @@ def _mixed(spark, root, sources=MIX_SOURCES, probabilities=MIX_PROBABILITIES, se
     df = crawl(spark, root).filter(F.col("source").isin(list(sources))).select(
         "doc_id", "source", "shard", "line_no", "text"
     )
+    sizes = {r["source"]: r["count"] for r in df.groupBy("source").count().collect()}
     numbered = FD.number_corpus(df, out="k", within=["source"])
-    return FD.interleave(spark, numbered, sources, probabilities, seed)
+    return FD.interleave(spark, numbered, sources, probabilities, seed, sizes=sizes)
 
 
 def interleave_sources(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -391,3 +392,29 @@ STREAM_TOKENIZE_SHARDS_SQL = f"""
 WITH c AS (SELECT doc_id, {_bytes_sql('text', '512')} AS ids FROM crawl_docs WHERE text IS NOT NULL)
 SELECT doc_id, (doc_id % 4)::INT AS rank, list_resize(ids, 512, {_PAD}) AS ids, len(ids)::INT AS n_real FROM c
 """
+
+
+def training_feed_export(
+    spark: SparkSession,
+    root: str,
+    world_size: int = 4,
+    batch_size: int = 16,
+    steps: int = 10000,
+    max_len: int = 512,
+    seed: int = 42,
+) -> DataFrame:
+    """The whole training feed: mix the sources by weight, deal slots to ranks, drop empty
+    records, batch, cut the epoch, tokenise with the BPE vocabulary, pad to each batch's
+    longest row, shift into next-token examples, and write one folder per rank sorted by
+    batch and slot (a rerun replaces it). Returns the examples read back."""
+    from corpusflow.operators import tokenize as TK
+    from corpusflow.operators.positions import spread_for_cpu
+
+    voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
+    pad = voc.ids[PAD]
+    mixed = FD.assign_shards(_mixed(spark, root, seed=seed), world_size)
+    batched = FD.limit_epoch(FD.assign_batches(mixed, batch_size), steps)
+    ids = spread_for_cpu(batched).withColumn("ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
+    shifted = FD.shift_targets(FD.collate(ids, pad, max_len))
+    out = shifted.select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "input", "target", "pad_mask")
+    return write_table(out, job_folder(spark, "training_feed", root), ["rank"], ["batch_id", "slot"])
