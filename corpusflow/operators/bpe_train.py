@@ -124,10 +124,9 @@ def _learn(rounds: int):
             for msg in ctx.allGather(json.dumps(changes)):
                 for x, y, d in json.loads(msg):
                     counts[(x, y)] += d
-        if ctx.partitionId() == 0:
-            yield pd.DataFrame(merges, columns=["rank", "left", "right", "count", "token"])
-        else:
-            yield pd.DataFrame({"rank": [], "left": [], "right": [], "count": [], "token": []})
+        if ctx.partitionId() == 0 and merges:
+            out = pd.DataFrame(merges, columns=["rank", "left", "right", "count", "token"])
+            yield out.astype({"rank": "int32", "count": "int64"})
 
     return run
 
