@@ -15,9 +15,7 @@ def test_stream_shard_restart(spark, data_dir, tmp_path):
     src.to_parquet(folder / "crawl_docs.parquet", index=False)
     first = rows(jobs.stream_shard_corpus(spark, str(folder)))
     again = rows(jobs.stream_shard_corpus(spark, str(folder)))
-    expected = sorted(
-        ((int(d), int(d) % 4, t) for d, t in zip(src.doc_id, src.text) if t is not None and len(t) >= 200), key=repr
-    )
+    expected = sorted((int(d), int(d) % 4, t) for d, t in zip(src.doc_id, src.text) if t is not None and len(t) >= 200)
     assert first == again == expected
 
 
