@@ -19,7 +19,9 @@ whole barrier stage, which is deterministic.
 
 from __future__ import annotations
 
+import heapq
 import json
+import math
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -55,9 +57,10 @@ def next_merges(counts: Counter, limit: int) -> list[tuple[str, str, int]]:
     earlier left symbol or starting with an earlier right symbol only lose occurrences, and
     a new pair (x, ab) or (ab, y) occurs at most as often as (x, a) or (b, y) did.
     """
-    ranked = sorted((-c, a, b) for (a, b), c in counts.items() if c > 0)
+    ranked = [(-c, a, b) for (a, b), c in counts.items() if c > 0]
     if not ranked:
         return []
+    heapq.heapify(ranked)
     ends_with: dict[str, int] = {}
     starts_with: dict[str, int] = {}
     for (a, b), c in counts.items():
@@ -67,7 +70,8 @@ def next_merges(counts: Counter, limit: int) -> list[tuple[str, str, int]]:
     chosen: list[tuple[str, str, int]] = []
     lefts, rights, new = set(), set(), set()
     bound = -1
-    for negc, a, b in ranked:
+    while ranked:
+        negc, a, b = heapq.heappop(ranked)
         c = -negc
         if chosen:
             if a in rights or b in lefts or a in new or b in new:
@@ -87,6 +91,12 @@ def next_merges(counts: Counter, limit: int) -> list[tuple[str, str, int]]:
 def _learn(rounds: int):
     def run(batches):
         ctx = BarrierTaskContext.get()
+        alone = len(ctx.getTaskInfos()) == 1
+
+        def gather(message: str) -> list[str]:
+            # A lone task holds every piece: its own counts are the global ones.
+            return [message] if alone else ctx.allGather(message)
+
         words: list[list] = []
         for pdf in batches:
             for piece, n in zip(pdf["piece"], pdf["n"]):
@@ -98,7 +108,7 @@ def _learn(rounds: int):
                 local[p] += n
                 where[p].add(wi)
         counts: Counter = Counter()
-        for msg in ctx.allGather(json.dumps([[a, b, c] for (a, b), c in local.items()])):
+        for msg in gather(json.dumps([[a, b, c] for (a, b), c in local.items()])):
             for a, b, c in json.loads(msg):
                 counts[(a, b)] += c
         merges = []
@@ -121,9 +131,11 @@ def _learn(rounds: int):
                         where[p].add(wi)
                     words[wi][0] = new
             changes = [[x, y, d] for (x, y), d in delta.items() if d]
-            for msg in ctx.allGather(json.dumps(changes)):
+            for msg in gather(json.dumps(changes)):
                 for x, y, d in json.loads(msg):
                     counts[(x, y)] += d
+                    if counts[(x, y)] == 0:
+                        del counts[(x, y)]
         if ctx.partitionId() == 0 and merges:
             out = pd.DataFrame(merges, columns=["rank", "left", "right", "count", "token"])
             yield out.astype({"rank": "int32", "count": "int64"})
@@ -131,10 +143,22 @@ def _learn(rounds: int):
     return run
 
 
-def learn_merges(piece_counts: DataFrame, rounds: int, tasks: int | None = None) -> DataFrame:
-    """Ranked merges learned from a (piece, n) table: rank, left, right, count, token."""
+def learn_merges(
+    piece_counts: DataFrame, rounds: int, tasks: int | None = None, pieces_per_task: int = 500_000
+) -> DataFrame:
+    """Ranked merges learned from a (piece, n) table: rank, left, right, count, token.
+
+    Every synchronisation of the barrier stage costs a fixed latency, so the stage gets as
+    few tasks as the distinct-piece table needs: one per ``pieces_per_task`` pieces, at most
+    the cluster's parallelism (a barrier stage needs all its tasks running at once). The
+    piece table is checkpointed first, so counting it and a restart of the barrier stage
+    reuse it instead of rescanning the corpus.
+    """
     spark = piece_counts.sparkSession
     ensure_importable(spark)
-    tasks = tasks or max(1, min(spark.sparkContext.defaultParallelism, 64))
+    if tasks is None:
+        piece_counts = piece_counts.checkpoint()
+        wanted = math.ceil(piece_counts.count() / pieces_per_task)
+        tasks = max(1, min(wanted, spark.sparkContext.defaultParallelism, 256))
     spread = piece_counts.repartition(tasks, "piece")
     return spread.mapInPandas(_learn(rounds), MERGE_SCHEMA, barrier=True)

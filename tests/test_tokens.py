@@ -95,6 +95,14 @@ def test_train_on_corpus_equals_sequential(spark, data_dir):
     assert got == naive_train(counts, 300)
 
 
+def test_train_sized_to_one_task_equals_sequential(spark, data_dir):
+    # a small piece table gets one barrier task, which skips the exchange of counts
+    pieces = tokens.pretoken_counts(spark, f"{data_dir}/sf0.001")
+    counts = dict(rows(pieces))
+    got = rows(bpe_train.learn_merges(pieces, 300))
+    assert got == naive_train(counts, 300)
+
+
 def test_vocab_lookup_unknown(spark, tables, data_dir):
     vocab = read_table(spark, f"{data_dir}/sf0.001", "vocab").toPandas()
     # prompts made up for the test
