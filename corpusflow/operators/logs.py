@@ -11,32 +11,35 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import logs as L
 from corpusflow.operators.ordered import carry_forward, number_within, trailing
+from corpusflow.operators.quality import bind
 
 STEP_COLUMNS = ["run_id", "line_no", "epoch", "step", "loss", "lr", "time_s"]
 
 
 def with_step_fields(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add epoch, step, loss, lr, time_s; all null unless the line is a valid step line."""
-    m = F.col(line).rlike(L.STEP_LINE)
+    """Add epoch, step, loss, lr, time_s; all null unless the line is a valid step line.
 
-    def grp(i):
-        return F.regexp_extract(line, L.STEP_LINE, i)
+    The step pattern runs once per line: its first match is bound to one column and split
+    at its single spaces (no field holds whitespace), instead of one regex scan per field.
+    """
+    bound = bind(df, "__p", F.split(F.regexp_substr(F.col(line), F.lit(L.STEP_LINE)), " "))
+
+    def part(i: int):
+        return F.element_at(F.col("__p"), i)
 
-    epoch = grp(1).try_cast("int")
-    step = grp(2).try_cast("long")
-    loss, lr, t = (L.parse_number(grp(i)) for i in (3, 4, 5))
-    ok = m & epoch.isNotNull() & step.isNotNull() & loss.isNotNull() & lr.isNotNull() & t.isNotNull()
-    out = df.withColumn("__ok", ok)
+    epoch = part(2).try_cast("int")
+    step = part(4).try_cast("long")
+    loss, lr, t = (L.parse_number(part(i)) for i in (6, 9, 12))
+    ok = epoch.isNotNull() & step.isNotNull() & loss.isNotNull() & lr.isNotNull() & t.isNotNull()
+    out = bound.withColumn("__ok", ok)
     for name, expr in [("epoch", epoch), ("step", step), ("loss", loss), ("lr", lr), ("time_s", t)]:
         out = out.withColumn(name, F.when(F.col("__ok"), expr))
-    return out.drop("__ok")
+    return out.drop("__ok", "__p")
 
 
 def parse_training_log(df: DataFrame) -> DataFrame:
     """One row per valid step line: run_id, line_no, epoch, step, loss, lr, time_s."""
-    return with_step_fields(df.filter(F.col("line").rlike(L.STEP_LINE))).filter(
-        F.col("step").isNotNull()
-    ).select(*STEP_COLUMNS)
+    return with_step_fields(df).filter(F.col("step").isNotNull()).select(*STEP_COLUMNS)
 
 
 def loss_summary(lines: DataFrame) -> DataFrame:
@@ -110,8 +113,8 @@ def step_time_stats(steps: DataFrame) -> DataFrame:
 def with_line_kinds(lines: DataFrame) -> DataFrame:
     """Classify each line: 'step', 'tokens', 'epoch_time', 'final' or null (unknown),
     with the parsed fields of each kind."""
-    body = L.without_trailing_cr(F.col("line"))
-    parsed = with_step_fields(lines)
+    parsed = bind(with_step_fields(lines), "__body", L.without_trailing_cr(F.col("line")))
+    body = F.col("__body")
     tokens = F.regexp_extract(body, L.TOKENS_LINE, 1).try_cast("long")
     ep_time = L.parse_number(F.regexp_extract(body, L.EPOCH_TIME_LINE, 1))
     final = L.parse_number(F.regexp_extract(body, L.FINAL_LINE, 1))
@@ -129,6 +132,7 @@ def with_line_kinds(lines: DataFrame) -> DataFrame:
         .withColumn("tokens_per_step", F.when(F.col("kind") == "tokens", tokens))
         .withColumn("epoch_time_s", F.when(F.col("kind") == "epoch_time", ep_time))
         .withColumn("final_loss", F.when(F.col("kind") == "final", final))
+        .drop("__body")
     )
 
 

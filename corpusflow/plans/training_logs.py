@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusflow.functions import logs as _LP
 from corpusflow.operators import logs as L
 from corpusflow.workspace import read_table
 
@@ -48,8 +49,6 @@ def bad_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
-from corpusflow.functions import logs as _LP  # noqa: E402
-
 _NUM = (
     "CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({x} AS DOUBLE) "
     "WHEN lower({x}) IN ('nan', '+nan', '-nan') THEN 'NaN'::DOUBLE "
