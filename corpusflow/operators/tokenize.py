@@ -58,6 +58,51 @@ def load_vocabulary(vocab: DataFrame, merges: DataFrame | None = None) -> Vocabu
     return Vocabulary(tokens, special, ranks)
 
 
+def vocabulary_from_json(doc: dict) -> Vocabulary:
+    """A vocabulary from a byte-level BPE tokenizer in the common ``tokenizer.json`` layout:
+    ``model.vocab`` (token -> id), ``model.merges`` (``"left right"`` strings or pairs, in
+    rank order) and ``added_tokens`` (entries with ``id``, ``content``, ``special``)."""
+    model = doc.get("model") or {}
+    if model.get("type", "BPE") != "BPE":
+        raise ValueError(f"not a BPE tokenizer: {model.get('type')}")
+    tokens = {int(i): t for t, i in model.get("vocab", {}).items()}
+    special = set()
+    for added in doc.get("added_tokens") or []:
+        tokens[int(added["id"])] = added["content"]
+        if added.get("special", False):
+            special.add(int(added["id"]))
+    ranks: dict[tuple[str, str], int] = {}
+    for rank, m in enumerate(model.get("merges") or []):
+        left, right = m.split(" ", 1) if isinstance(m, str) else m
+        ranks.setdefault((left, right), rank)
+    if len(tokens) > MAX_VOCAB_ROWS or len(ranks) > MAX_VOCAB_ROWS:
+        raise ValueError("tokenizer exceeds the broadcast bound")
+    return Vocabulary(tokens, special, ranks)
+
+
+def load_tokenizer_json(spark: SparkSession, path: str) -> Vocabulary:
+    """Read a ``tokenizer.json`` file from any storage Spark reads (one small file)."""
+    import json
+
+    row = spark.read.text(path, wholetext=True).select("value").first()
+    if row is None:
+        raise FileNotFoundError(path)
+    return vocabulary_from_json(json.loads(row[0]))
+
+
+def vocabulary_tables(spark: SparkSession, vocab: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary as tables: (token_id, token, special) and (rank, left, right)."""
+    v = spark.createDataFrame(
+        [(i, t, i in vocab.special) for i, t in sorted(vocab.tokens.items())],
+        "token_id int, token string, special boolean",
+    )
+    m = spark.createDataFrame(
+        [(r, a, b) for (a, b), r in sorted(vocab.ranks.items(), key=lambda kv: kv[1])],
+        "rank int, left string, right string",
+    )
+    return v, m
+
+
 class BpeEncoder:
     """Byte-level BPE: pre-tokenise, spell each piece in byte symbols, then repeatedly join
     the adjacent pair of lowest merge rank (all its occurrences, left to right)."""

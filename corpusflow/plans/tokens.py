@@ -16,20 +16,24 @@ from corpusflow.sources.sinks import write_table
 from corpusflow.workspace import job_folder, read_table
 
 
-def _vocabulary(spark, root) -> TK.Vocabulary:
+def _vocabulary(spark, root, tokenizer_path: str | None = None) -> TK.Vocabulary:
+    """The ``vocab`` and ``merges`` tables, or a ``tokenizer.json`` file when one is given."""
+    if tokenizer_path is not None:
+        return TK.load_tokenizer_json(spark, tokenizer_path)
     return TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
 
 
-def _bpe(spark, root):
-    voc = _vocabulary(spark, root)
+def _bpe(spark, root, tokenizer_path=None):
+    voc = _vocabulary(spark, root, tokenizer_path)
     df = read_table(spark, root, "crawl_docs").filter(F.col("text").isNotNull()).select("doc_id", "source", "text")
     df = spread_for_cpu(df)
     return voc, df.withColumn("ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
 
 
-def tokenize_bpe(spark: SparkSession, root: str) -> DataFrame:
-    """BPE ids of every crawl text with its token count."""
-    _, df = _bpe(spark, root)
+def tokenize_bpe(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """BPE ids of every crawl text with its token count (vocabulary from the tables, or
+    from a pretrained ``tokenizer.json`` file)."""
+    _, df = _bpe(spark, root, tokenizer_path)
     return df.select("doc_id", "ids", F.size("ids").alias("n_tokens"))
 
 
