@@ -61,3 +61,20 @@ def test_tables_round_trip(spark, tokenizer_file):
     back = TK.load_vocabulary(v, m)
     assert (back.tokens, back.special, back.ranks) == (voc.tokens, voc.special, voc.ranks)
     assert isinstance(v.toPandas(), pd.DataFrame) and m.count() == len(voc.ranks)
+
+
+def test_decode_inverts_encode_on_any_text(spark, data_dir):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    voc = TK.load_vocabulary(
+        read_table(spark, f"{data_dir}/sf0.001", "vocab"), read_table(spark, f"{data_dir}/sf0.001", "merges")
+    )
+    enc, dec = TK.BpeEncoder(voc), TK.Decoder(voc)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=200))
+    def round_trip(text):
+        assert dec.decode(enc.encode(text)) == text
+
+    round_trip()
