@@ -78,6 +78,8 @@ def token_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # the jobs above return; the test suite compares each job with its statement.
 _WS = T.WHITESPACE
 _NORM = f"regexp_replace(regexp_replace(text, '{_WS}+', ' ', 'g'), '^ | $', '', 'g')"
+# The normalised ``text`` column as a DuckDB expression, for statements of other jobs.
+NORMALIZED_TEXT_SQL = _NORM
 _ASCII = "length(regexp_replace({t}, '[^\\x00-\\x7F]', '', 'g'))"
 _MARKUP = T.MARKUP.replace("\\n", "\\n")
 

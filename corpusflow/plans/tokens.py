@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions import text as T
+from corpusflow.plans import crawl_text as _CT
 from corpusflow.functions import tokens as K
 from corpusflow.operators import quality as Q
 from corpusflow.operators import tokenize as TK
@@ -98,3 +99,15 @@ SELECT k.prompt_id, k.word_no, k.word, coalesce(v.token_id, u.unk) AS token_id,
        CASE WHEN v.token_id IS NULL THEN '[UNK]' ELSE v.token END AS token
 FROM k LEFT JOIN v ON v.token = chr(288) || k.word, u
 """
+
+# After whitespace normalisation a text holds single spaces between non-space characters
+# only, so the pre-tokeniser's two whitespace branches never match and the statement can
+# drop them (DuckDB's regex engine has no lookahead).
+_PIECE_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+".replace("'", "''")
+PRETOKEN_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT {_CT.NORMALIZED_TEXT_SQL} AS text FROM crawl_docs
+  WHERE text IS NOT NULL AND length({_CT.NORMALIZED_TEXT_SQL}) > 0),
+p AS (SELECT unnest(regexp_extract_all(text, '{_PIECE_PATTERN}')) AS piece FROM t)
+SELECT piece, count(*)::BIGINT AS n FROM p GROUP BY piece
+"""
