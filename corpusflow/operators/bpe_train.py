@@ -88,6 +88,45 @@ def next_merges(counts: Counter, limit: int) -> list[tuple[str, str, int]]:
     return chosen
 
 
+def _apply(words: list, where: dict, left: str, right: str, delta: Counter) -> None:
+    """Merge (left, right) in every word that holds it, adding the pair-count changes."""
+    for wi in where.pop((left, right), ()):
+        sym, n = words[wi]
+        new = merge_pair(sym, left, right)
+        if len(new) == len(sym):
+            continue
+        for p in zip(sym, sym[1:]):
+            delta[p] -= n
+        for p in zip(new, new[1:]):
+            delta[p] += n
+            where[p].add(wi)
+        words[wi][0] = new
+
+
+def sequential_merges(words: list, where: dict, counts: Counter, rounds: int) -> list[tuple]:
+    """All merges of one task holding every piece, one per round, from a lazy max-heap of
+    pair counts: an entry is current while its count equals the pair's count, and each
+    change of a count pushes a new entry, so a round costs only its own changes."""
+    heap = [(-c, a, b) for (a, b), c in counts.items() if c > 0]
+    heapq.heapify(heap)
+    merges: list[tuple] = []
+    while len(merges) < rounds and heap:
+        negc, a, b = heapq.heappop(heap)
+        if counts.get((a, b), 0) != -negc:
+            continue
+        merges.append((len(merges), a, b, -negc, a + b))
+        delta: Counter = Counter()
+        _apply(words, where, a, b, delta)
+        for pair, d in delta.items():
+            if d:
+                counts[pair] += d
+                if counts[pair] > 0:
+                    heapq.heappush(heap, (-counts[pair], pair[0], pair[1]))
+                else:
+                    del counts[pair]
+    return merges
+
+
 def _learn(rounds: int):
     def run(batches):
         ctx = BarrierTaskContext.get()
@@ -111,25 +150,18 @@ def _learn(rounds: int):
         for msg in gather(json.dumps([[a, b, c] for (a, b), c in local.items()])):
             for a, b, c in json.loads(msg):
                 counts[(a, b)] += c
-        merges = []
-        while len(merges) < rounds:
+        if alone:
+            merges = sequential_merges(words, where, counts, rounds)
+        else:
+            merges = []
+        while not alone and len(merges) < rounds:
             batch = next_merges(counts, rounds - len(merges))
             if not batch:
                 break
             delta: Counter = Counter()
             for a, b, c in batch:
                 merges.append((len(merges), a, b, c, a + b))
-                for wi in where.pop((a, b), ()):
-                    sym, n = words[wi]
-                    new = merge_pair(sym, a, b)
-                    if len(new) == len(sym):
-                        continue
-                    for p in zip(sym, sym[1:]):
-                        delta[p] -= n
-                    for p in zip(new, new[1:]):
-                        delta[p] += n
-                        where[p].add(wi)
-                    words[wi][0] = new
+                _apply(words, where, a, b, delta)
             changes = [[x, y, d] for (x, y), d in delta.items() if d]
             for msg in gather(json.dumps(changes)):
                 for x, y, d in json.loads(msg):
