@@ -6,8 +6,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from corpusflow.operators import feed as FD
+from corpusflow.operators import tokenize as TK
 from corpusflow.operators.positions import dense_positions
 from corpusflow.plans import feed
+from corpusflow.workspace import read_table
 from tests.conftest import rows
 
 
@@ -94,3 +96,25 @@ def test_dense_positions_within_groups(spark):
     for g in "xyz":
         vs = sorted((r.pos, r.v) for r in got if r.g == g)
         assert [p for p, _ in vs] == list(range(len(vs))) and [v for _, v in vs] == list(range(0, 50, 3))
+
+
+def test_training_feed_export_rebuilds_row_by_row(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    max_len = 64  # short, so that long texts are cut
+    got = feed.training_feed_export(spark, root, max_len=max_len).toPandas()
+    slots = feed.mix_and_shard_feed(spark, root).toPandas()
+    key = ["rank", "batch_id", "slot", "pos", "doc_id"]
+    assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, slots[key].values.tolist()))
+
+    voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
+    enc, pad = TK.BpeEncoder(voc), voc.ids["[PAD]"]
+    texts = dict(zip(slots.pos, slots.text))
+    for _, batch in got.groupby(["rank", "batch_id"]):
+        cut = {p: enc.encode(texts[p])[:max_len] for p in batch.pos}
+        longest = max(len(c) for c in cut.values())
+        for row in batch.itertuples():
+            n = len(cut[row.pos])
+            ids = cut[row.pos] + [pad] * (longest - n)
+            assert list(row.input) == ids[:-1]
+            assert list(row.target) == ids[1:]
+            assert list(row.pad_mask) == [i >= n for i in range(longest - 1)]
