@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from corpusflow.operators import models as M
+from corpusflow.operators import tokenize as TK
 from corpusflow.plans import modeling
 from corpusflow.workspace import read_table
 from tests.conftest import rows
@@ -89,3 +90,24 @@ def test_encoder_masks_padding(spark):
     h = enc.encode(ids, real)
     assert np.allclose(h[0, 1], (np.arange(3, 6) + np.arange(6, 9)) / 2)
     assert np.allclose(h[1, 0], np.arange(9, 12))
+
+
+def test_prompt_completion_job_replays_in_python(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    m = model(spark, root)
+    voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
+    enc, dec = TK.BpeEncoder(voc), TK.Decoder(voc)
+    bos, sep = voc.ids["[BOS]"], voc.ids["[SEP]"]
+    got = {r.prompt_id: r for r in modeling.prompt_completion_job(spark, root).collect()}
+    prompts = {r.prompt_id: r.text for r in read_table(spark, root, "prompts").collect()}
+    assert set(got) == set(prompts)
+    for pid, text in prompts.items():
+        s = [bos] + enc.encode(text)
+        start = len(s)
+        for r in range(25):
+            q = M.softmax_next(m.next_logits(np.array([s[-1]]), np.array([len(s) - 1])), np.array([sep]), 10.0)[0]
+            s.append(M.draw_index(q, M.uniform_draw(42, pid, r)))
+        row = got[pid]
+        assert row.prompt == text
+        assert list(row.ids) == s and list(row.new_ids) == s[start:]
+        assert row.completion == dec.decode(s[start:])
