@@ -21,9 +21,12 @@ from corpusflow.operators.vocab import PAD, special_id
 from corpusflow.workspace import job_folder, read_table
 
 
-def _stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, root: str, name: str, max_files: int = 1000) -> DataFrame:
     """Stream the files of one table: ``<root>/<name>.parquet``, or the files of that name
-    pattern arriving in ``root`` (file streams watch a folder)."""
+    pattern arriving in ``root`` (file streams watch a folder).
+
+    A micro-batch takes at most ``max_files`` new files: a backlog is worked off in a few
+    bounded batches rather than one micro-batch (and one commit) per file."""
     root = root.rstrip("/")
     schema = spark.read.parquet(f"{root}/{name}.parquet").schema
     return (

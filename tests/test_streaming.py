@@ -31,3 +31,16 @@ def test_stream_picks_up_new_files(spark, data_dir, tmp_path):
     full = rows(jobs.stream_log_summary(spark, str(folder)))
     assert {r[0] for r in full} == set(src.run_id)
     assert rows(jobs.stream_log_summary(spark, str(folder))) == full
+
+
+def test_stream_shard_files_arriving_one_by_one(spark, data_dir, tmp_path):
+    src = pd.read_parquet(f"{data_dir}/sf0.01/crawl_docs.parquet")
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    parts = [src.iloc[i::3] for i in range(3)]
+    for i, part in enumerate(parts):
+        name = "crawl_docs.parquet" if i == 0 else f"crawl_docs-{i:04d}.parquet"
+        part.to_parquet(folder / name, index=False)
+        got = rows(jobs.stream_shard_corpus(spark, str(folder)))
+    expected = sorted((int(d), int(d) % 4, t) for d, t in zip(src.doc_id, src.text) if t is not None and len(t) >= 200)
+    assert got == expected
