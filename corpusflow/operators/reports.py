@@ -80,3 +80,45 @@ def byte_length_quantiles(df: DataFrame, by: str = "source", accuracy: int = 100
         F.col("q")[2].cast("long").alias("p99"),
         (F.col("over") / F.col("rows")).alias("share_over_512"),
     )
+
+
+def gate_sweep(
+    df: DataFrame,
+    by: str,
+    min_lengths: tuple[int, ...],
+    min_ratios: tuple[float, ...],
+) -> DataFrame:
+    """Per group and gate setting (minimum length, minimum ASCII share): rows in, and the
+    rows and characters of normalised text the gate would keep with that setting.
+
+    Each row's length, ASCII share and markup flag are computed once; every setting is a
+    conditional count and sum inside one aggregate (partial aggregation, one shuffle), and
+    the wide result is unpivoted. No row is paired with the settings.
+    """
+    norm = bind(df.select(by, "text"), "t", T.normalize_whitespace("text")).drop("text")
+    feats = norm.select(
+        by, F.length("t").alias("n"), T.ascii_ratio("t").alias("r"), T.has_markup("t").alias("m")
+    )
+    settings = [(n, r) for n in min_lengths for r in min_ratios]
+    aggs = [F.count("*").alias("docs_in")]
+    for i, (n, r) in enumerate(settings):
+        keep = (F.col("n") > 0) & (F.col("n") >= n) & ~F.col("m") & (F.col("r") >= F.lit(float(r)))
+        aggs.append(F.count(F.when(keep, 1)).alias(f"__d{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(keep, F.col("n").cast("long"))), F.lit(0)).alias(f"__c{i}"))
+    wide = feats.groupBy(by).agg(*aggs)
+    per_setting = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(int(n)).alias("min_length"),
+                    F.lit(float(r)).alias("min_ascii_ratio"),
+                    F.col(f"__d{i}").alias("docs_kept"),
+                    F.col(f"__c{i}").alias("chars_kept"),
+                )
+                for i, (n, r) in enumerate(settings)
+            ]
+        )
+    )
+    return wide.select(by, "docs_in", per_setting.alias("__s")).select(
+        by, "__s.min_length", "__s.min_ascii_ratio", "docs_in", "__s.docs_kept", "__s.chars_kept"
+    )

@@ -54,6 +54,21 @@ def quality_report_by_lang(spark: SparkSession, root: str) -> DataFrame:
     return R.kept_by(crawl(spark, root), "lang")
 
 
+SWEEP_MIN_LENGTHS = (50, 100, 200, 400, 800)
+SWEEP_MIN_RATIOS = (0.8, 0.9, 0.95, 0.99)
+
+
+def gate_threshold_sweep(
+    spark: SparkSession,
+    root: str,
+    min_lengths: tuple[int, ...] = SWEEP_MIN_LENGTHS,
+    min_ratios: tuple[float, ...] = SWEEP_MIN_RATIOS,
+) -> DataFrame:
+    """Per declared language and gate setting: rows in, and rows and characters of normalised
+    text kept, to choose the gate's minimum length and ASCII share before a training run."""
+    return R.gate_sweep(crawl(spark, root), "lang", min_lengths, min_ratios)
+
+
 def quality_by_host(spark: SparkSession, root: str) -> DataFrame:
     """Per host: rows in and the gate's verdict counts on stored text, with the keep share."""
     return R.gate_counts(crawl(spark, root), "host")
@@ -114,6 +129,24 @@ SELECT lang, count(*) AS docs_in, count(*) FILTER (WHERE kept) AS docs_kept,
        coalesce(sum(length(t)) FILTER (WHERE kept), 0) AS chars_kept
 FROM j GROUP BY lang
 """
+_SWEEP_GRID = (
+    "(SELECT * FROM (VALUES "
+    + ", ".join(f"({n})" for n in SWEEP_MIN_LENGTHS)
+    + ") l(min_length), (VALUES "
+    + ", ".join(f"({r}::DOUBLE)" for r in SWEEP_MIN_RATIOS)
+    + ") r(min_ascii_ratio))"
+)
+GATE_THRESHOLD_SWEEP_SQL = f"""
+WITH n AS (SELECT lang, {_NORM} AS t FROM crawl_docs),
+f AS (SELECT lang, length(t) AS n, NOT regexp_matches(t, '{_MARKUP}') AS clean,
+             {_ASCII.format(t='t')} / length(t) AS r FROM n),
+k AS (SELECT f.lang, g.min_length, g.min_ascii_ratio,
+             (n > 0 AND n >= g.min_length AND clean AND r >= g.min_ascii_ratio) AS kept, n
+      FROM f, {_SWEEP_GRID} g)
+SELECT lang, min_length, min_ascii_ratio, count(*) AS docs_in,
+       count(*) FILTER (WHERE kept) AS docs_kept, coalesce(sum(n) FILTER (WHERE kept), 0) AS chars_kept
+FROM k GROUP BY lang, min_length, min_ascii_ratio
+"""
 QUALITY_BY_HOST_SQL = f"""
 WITH v AS (SELECT host, {_verdict_sql('text')} AS v FROM crawl_docs)
 SELECT host, count(*) AS rows_in,

@@ -97,3 +97,10 @@ def test_normalising_regex_evaluated_once(spark, data_dir):
     df = crawl_text.quality_report_by_lang(spark, f"{data_dir}/sf0.01")
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(regexp_replace(text") == 1
+
+
+def test_sweep_at_the_default_setting_equals_the_language_report(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    sweep = crawl_text.gate_threshold_sweep(spark, root).filter("min_length = 200 AND min_ascii_ratio = 0.95")
+    report = crawl_text.quality_report_by_lang(spark, root)
+    assert rows(sweep, "lang", "docs_in", "docs_kept", "chars_kept") == rows(report)
