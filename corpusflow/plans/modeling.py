@@ -33,10 +33,11 @@ def token_vector_model(spark: SparkSession, root: str):
 
 def _crawl_ids(spark, root, max_len=512, gated=False):
     df = read_table(spark, root, "crawl_docs").filter(F.col("text").isNotNull())
-    df = df.select("doc_id", "source", "text")
+    df = spread_for_cpu(df.select("doc_id", "source", "text"))
     if gated:
-        df = Q.bind(df, "__v", T.gate_verdict(T.normalize_whitespace("text"))).filter(F.col("__v") == T.KEEP)
-    df = spread_for_cpu(df)
+        # The gate judges the normalised text, bound once per row; the stored text is scored.
+        norm = Q.bind(df, "__t", T.normalize_whitespace("text"))
+        df = Q.bind(norm, "__v", T.gate_verdict("__t")).filter(F.col("__v") == T.KEEP).drop("__t", "__v")
     return df.select("doc_id", "source", K.utf8_byte_ids("text", max_len).alias("ids"))
 
 
