@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as T
 from corpusflow.operators import quality as Q
 from corpusflow.operators import reports as R
+from corpusflow.operators.positions import spread_for_cpu
 from corpusflow.workspace import read_table
 
 
@@ -51,7 +52,7 @@ def corpus_quality_gate(spark: SparkSession, root: str) -> DataFrame:
 def quality_report_by_lang(spark: SparkSession, root: str) -> DataFrame:
     """Per declared language as stored: rows in, rows kept after normalising and gating,
     and their characters."""
-    return R.kept_by(crawl(spark, root), "lang")
+    return R.kept_by(spread_for_cpu(crawl(spark, root).select("lang", "text")), "lang")
 
 
 SWEEP_MIN_LENGTHS = (50, 100, 200, 400, 800)
@@ -66,17 +67,17 @@ def gate_threshold_sweep(
 ) -> DataFrame:
     """Per declared language and gate setting: rows in, and rows and characters of normalised
     text kept, to choose the gate's minimum length and ASCII share before a training run."""
-    return R.gate_sweep(crawl(spark, root), "lang", min_lengths, min_ratios)
+    return R.gate_sweep(spread_for_cpu(crawl(spark, root).select("lang", "text")), "lang", min_lengths, min_ratios)
 
 
 def quality_by_host(spark: SparkSession, root: str) -> DataFrame:
     """Per host: rows in and the gate's verdict counts on stored text, with the keep share."""
-    return R.gate_counts(crawl(spark, root), "host")
+    return R.gate_counts(spread_for_cpu(crawl(spark, root).select("host", "text")), "host")
 
 
 def quality_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source and verdict of the normalised text: rows, characters, distinct docs."""
-    return R.verdicts_by(crawl(spark, root), "source")
+    return R.verdicts_by(spread_for_cpu(crawl(spark, root).select("source", "doc_id", "text")), "source")
 
 
 def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
