@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.taskcontext import BarrierTaskContext
 
 from corpusflow.functions.bytesyms import SYMBOL_OF_BYTE
-from corpusflow.workspace import ensure_importable
+from corpusflow.workspace import checkpoint_root, ensure_importable
 
 MERGE_SCHEMA = "rank int, left string, right string, count long, token string"
 
@@ -189,6 +189,7 @@ def learn_merges(
     spark = piece_counts.sparkSession
     ensure_importable(spark)
     if tasks is None:
+        checkpoint_root(spark)
         piece_counts = piece_counts.checkpoint()
         wanted = math.ceil(piece_counts.count() / pieces_per_task)
         tasks = max(1, min(wanted, spark.sparkContext.defaultParallelism, 256))

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.workspace import checkpoint_root
+
 BLOCK_WIDTH = 1 << 16
 DEFAULT_SALTS = 64
 
@@ -73,6 +75,7 @@ def dense_positions(
     # The salt depends on the physical row order, which a recomputed shuffle need not
     # repeat; a reliable checkpoint fixes it once (and survives lost executors). It also
     # cuts the lineage, so numberings stacked on numberings keep a small plan.
+    checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     group = within + bks + keys + ["__salt"]
     numbered = tagged.withColumn(
