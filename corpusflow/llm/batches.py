@@ -1,0 +1,16 @@
+"""Small steps over Arrow batches, so that a task holds the results of few rows at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+ROWS = 500
+
+
+def few_rows(batches: Iterator[pd.DataFrame], rows: int = ROWS) -> Iterator[pd.DataFrame]:
+    """The same rows in order, ``rows`` at a time; an empty batch gives nothing."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
