@@ -1,10 +1,8 @@
-"""Token ids of whole texts, running the merges once for each distinct word of a worker.
+"""Token ids of whole texts as the tokenizers library gives them, at a higher speed.
 
-A byte-level sub-word tokenizer first normalises a text, then splits it into words, then merges
-each word's symbols on its own. The encoder here takes the first two steps from the tokenizer's
-own file and remembers the ids of each word, which natural text repeats often. Words it has not
-met go through the tokenizer's own merge model, so ids equal the library's. No word goes on past
-white space that follows another character, so texts are cut there first, which is quicker.
+A byte-level sub-word tokenizer normalises a text, splits it into words and merges each word's
+bytes. The encoder here reads these steps and the vocabulary from the tokenizer's own file. It
+runs the merges in tiktoken, which takes a vocabulary in merge order and is several times faster.
 """
 
 from __future__ import annotations
@@ -16,17 +14,16 @@ import unicodedata
 
 import numpy as np
 import regex
+import tiktoken
 
-MAX_WORDS = 600_000
+# How byte-level tokenizers split text: with the white space before a word, or without any.
+SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Unicode's white space, where texts are cut first, and control characters that only Python's
-# str.split() takes for white space.
-_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED = re.compile(f"[{_WHITE_SPACE}]*[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")
-
-# The split that a ByteLevel pre-tokenizer makes when its file names no pattern.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORD = regex.compile(BARE_WORDS)
+_MARKS = regex.compile(r"\p{N}|[^\s\p{L}\p{N}]+")
+# Contractions may join marks and letters, and only str.split() takes these controls for white space.
+_UNUSUAL = re.compile(r"['\x1c-\x1f]")
 
 
 def load_tokenizer(path: str):
@@ -40,89 +37,65 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def byte_symbols() -> dict[int, str]:
-    """Translation of bytes, read as Latin-1, to the printable symbols of byte-level vocabularies:
-    printable bytes stand for themselves, the others count up from U+0100."""
+def _symbol_bytes() -> dict[int, str]:
+    """Translation of the symbols of byte-level vocabularies to bytes, read as Latin-1: printable
+    bytes stand for themselves, the others count up from U+0100."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(0x100 + i) for i, b in enumerate(others)}
-
-
-def _lower(text: str) -> str:
-    # Letter by letter, so a capital sigma gives the same small one at a word's end as elsewhere.
-    return text.replace("Σ", "σ").lower()
+    return {0x100 + i: chr(b) for i, b in enumerate(others)}
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level BPE ``tokenizer`` through a table of words seen before.
+    """Encodes texts with a byte-level BPE ``tokenizer``; ids equal those of its own ``encode``.
 
-    The table is emptied when it exceeds ``max_words``, which bounds a worker's memory and
-    never changes a result. Texts that hold the string of an added token, and tokenizers with
-    other steps than those known here, go through the library's ``encode``.
+    Texts that hold the string of an added token, and tokenizers with other steps than those
+    known here, go through the library.
     """
 
-    def __init__(self, tokenizer, max_words: int = MAX_WORDS):
+    def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.max_words = max_words
-        self._ids: dict[str, bytes] = {}
-        self._symbols = byte_symbols()
         spec = json.loads(tokenizer.to_str())
         added = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self._added = re.compile("|".join(added)) if added else None
-        self._steps, self._words, self._keeps_space = self._read(spec)
+        self._bare = self._bare_words(spec)
+        self._merger = None if self._bare is None else self._read_merger(spec)
 
     @staticmethod
-    def _read(spec: dict):
-        """Normalising functions, word pattern (None: unknown steps), and whether words hold white space."""
-        normalizer = spec["normalizer"] or {"type": "Sequence", "normalizers": []}
-        steps = []
-        for step in normalizer.get("normalizers", [normalizer]):
-            if step["type"] == "NFC":
-                steps.append(lambda text: unicodedata.normalize("NFC", text))
-            elif step["type"] == "Lowercase":
-                steps.append(_lower)
-            elif step["type"] == "Replace" and step["pattern"] == {"Regex": r"\s+"} and step["content"] == " ":
-                continue  # only kept below for words without white space
-            else:
-                return [], None, True
-        pre = spec["pre_tokenizer"] or {"type": None}
-        match pre.get("pretokenizers", [pre]):
-            case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}] if not steps:
-                return steps, regex.compile(BYTE_LEVEL_PATTERN), True
-            case [
-                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ] if not regex.search(pattern, " \n"):
-                return steps, regex.compile(pattern), False
-        return [], None, True
+    def _bare_words(spec: dict) -> bool | None:
+        """Whether words come without white space, lower-cased and marked at their end; None if unknown."""
+        pre, suffix = spec["pre_tokenizer"] or {}, spec["model"].get("end_of_word_suffix")
+        steps = [n.get("type") for n in (spec["normalizer"] or {}).get("normalizers", [spec["normalizer"] or {}])]
+        if steps == [None] and not suffix and pre.get("type") == "ByteLevel" and pre["use_regex"] and not pre["add_prefix_space"]:
+            return False
+        split = (pre.get("pretokenizers") or [{}])[0]
+        if steps == ["NFC", "Replace", "Lowercase"] and suffix and split.get("pattern") == {"Regex": BARE_WORDS}:
+            return True
+        return None
+
+    def _read_merger(self, spec: dict) -> tiktoken.Encoding:
+        special = {t["content"] for t in spec["added_tokens"]}
+        symbols, suffix = _symbol_bytes(), spec["model"].get("end_of_word_suffix") or ""
+        ranks = {}
+        for token, rank in spec["model"]["vocab"].items():
+            if token not in special:
+                # A space, which no bare word holds, marks the end of a word.
+                end = bool(suffix) and token.endswith(suffix)
+                text = token.removesuffix(suffix) if end else token
+                ranks[text.translate(symbols).encode("latin-1") + b" " * end] = rank
+        pattern = "[^ ]+ " if self._bare else SPACED_WORDS
+        return tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers; none for a null or empty text."""
         text = text or ""
-        if self._words is None or (self._added and self._added.search(text)):
+        if self._merger is None or (self._added and self._added.search(text)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        pieces = _SPACED.findall(text) if self._keeps_space or _SEPARATORS.search(text) else text.split()
-        known = self._ids
-        try:
-            return np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4")
-        except KeyError:
-            if len(known) > self.max_words:
-                known.clear()
-        for piece in set(pieces).difference(known):
-            known[piece] = self._encode_piece(piece)
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4")
-
-    def _encode_piece(self, piece: str) -> bytes:
-        for step in self._steps:
-            piece = step(piece)
-        ids = []
-        for word in self._words.findall(piece):
-            if word not in self._ids:
-                symbols = word.encode().decode("latin-1").translate(self._symbols)
-                tokens = self.tokenizer.model.tokenize(symbols)
-                self._ids[word] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            ids.append(self._ids[word])
-        return b"".join(ids)
+        if self._bare:
+            # A capital sigma becomes the same small one at a word's end as elsewhere.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            words = _BARE_WORD.findall(text) if _UNUSUAL.search(text) else _MARKS.sub(r" \g<0> ", text).split()
+            text = " ".join([*words, ""])
+        return np.array(self._merger.encode_ordinary(text), "<u4")
 
 
 _encoders: dict[str, PieceEncoder] = {}
