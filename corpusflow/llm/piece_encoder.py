@@ -11,6 +11,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -22,6 +23,11 @@ BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _BARE_WORD = regex.compile(BARE_WORDS)
 _MARKS = regex.compile(r"\p{N}|[^\s\p{L}\p{N}]+")
+# White space 0, letters 1, digits 2 and other characters 3, for texts within Latin-1.
+_KINDS = np.array([
+    0 if regex.match(r"\s", chr(c)) else 1 if regex.match(r"\p{L}", chr(c)) else 2 if regex.match(r"\p{N}", chr(c)) else 3
+    for c in range(256)
+], "u1")
 # Contractions may join marks and letters, and only str.split() takes these controls for white space.
 _UNUSUAL = re.compile(r"['\x1c-\x1f]")
 
@@ -45,6 +51,23 @@ def _symbol_bytes() -> dict[int, str]:
     return {0x100 + i: chr(b) for i, b in enumerate(others)}
 
 
+def _spaced_words(text: str) -> str:
+    """The words of a text that has no contractions, each with one space after it."""
+    try:
+        codes = np.frombuffer(text.encode("latin-1"), "u1")
+    except UnicodeEncodeError:
+        return " ".join([*_MARKS.sub(r" \g<0> ", text).split(), ""])
+    kinds = _KINDS[codes]
+    solid = kinds != 0
+    # A word ends where the kind changes, and digits stand alone.
+    ends = solid.copy()
+    ends[:-1] &= (kinds[1:] != kinds[:-1]) | (kinds[:-1] == 2)
+    place = np.cumsum(solid.view("u1") + ends.view("u1"), dtype="i4") - ends.view("u1")
+    out = np.full(place[-1] + ends[-1] if len(codes) else 0, 32, "u1")
+    out[place[solid] - 1] = codes[solid]
+    return out.tobytes().decode("latin-1")
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE ``tokenizer``; ids equal those of its own ``encode``.
 
@@ -93,9 +116,8 @@ class PieceEncoder:
         if self._bare:
             # A capital sigma becomes the same small one at a word's end as elsewhere.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-            words = _BARE_WORD.findall(text) if _UNUSUAL.search(text) else _MARKS.sub(r" \g<0> ", text).split()
-            text = " ".join([*words, ""])
-        return np.array(self._merger.encode_ordinary(text), "<u4")
+            text = " ".join([*_BARE_WORD.findall(text), ""]) if _UNUSUAL.search(text) else _spaced_words(text)
+        return np.frombuffer(array("I", self._merger.encode_ordinary(text)), "u4")
 
 
 _encoders: dict[str, PieceEncoder] = {}

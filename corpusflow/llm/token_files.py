@@ -34,9 +34,8 @@ ESCAPE = 15
 
 def pack_ids(ids: np.ndarray) -> np.ndarray:
     """Ids below 2**60 as 64-bit words."""
-    ids = np.asarray(ids, "u8")
     n = len(ids)
-    # step[i]: the most ids from i on that fit one word. Running maxima grow with the count.
+    # The selector of a word that starts at each place. Running maxima grow with the count.
     selector, top, reach = np.full(n, len(COUNTS) - 1, "u1"), ids.copy(), 1
     for s in range(len(COUNTS) - 2, -1, -1):
         count = COUNTS[s]
@@ -46,7 +45,10 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
             more = min(reach, count - reach)
             top[: n - more] = np.maximum(top[: n - more], top[more:])
             reach += more
-        selector[: n - count + 1][top[: n - count + 1] < 1 << (60 // count)] = s
+        fits = top[: n - count + 1] < 1 << (60 // count)
+        if not fits.any():  # then no more of them fit either
+            break
+        selector[: n - count + 1][fits] = s
     steps, starts, at = np.array(COUNTS)[selector].tolist(), [], 0
     while at < n:
         starts.append(at)
@@ -54,9 +56,10 @@ def pack_ids(ids: np.ndarray) -> np.ndarray:
     starts = np.array(starts, "i8")
     chosen, words = selector[starts], np.zeros(len(starts), "u8")
     for s in np.unique(chosen):
-        mine = chosen == s
-        for k in range(COUNTS[s]):
-            words[mine] |= ids[starts[mine] + k] << np.uint64(k * (60 // COUNTS[s]))
+        mine = np.flatnonzero(chosen == s)
+        values = ids[starts[mine, None] + np.arange(COUNTS[s])].astype("u8")
+        shifts = np.arange(COUNTS[s], dtype="u8") * np.uint64(60 // COUNTS[s])
+        words[mine] = np.bitwise_or.reduce(values << shifts, axis=1)
     chosen[chosen == len(COUNTS) - 1] = ESCAPE
     return words | chosen.astype("u8") << np.uint64(60)
 
