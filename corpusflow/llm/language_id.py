@@ -30,11 +30,11 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 class Profiler:
     """Profiles of texts. Run vectors are kept until there are ``max_runs``, then made anew."""
 
-    def __init__(self, dimensions: int = DIMENSIONS, max_runs: int = 20_000):
+    def __init__(self, dimensions: int = DIMENSIONS, max_runs: int = 20_000):  # below 2**15
         signs = np.random.default_rng(11).integers(0, 2, (SYMBOLS, dimensions)) * 2 - 1
         self.letters = signs.astype("f4")
         self.max_runs = max_runs
-        self._slots = np.full(SYMBOLS**3, -1, "i4")
+        self._slots = np.full(SYMBOLS**3, -1, "i2")
         self._vectors = np.empty((0, dimensions), "f4")
         self._used = 0
 
@@ -65,15 +65,6 @@ class Profiler:
         return total / max(np.linalg.norm(total), 1e-9)
 
 
-_profilers: list[Profiler] = []
-
-
-def _profiler() -> Profiler:
-    if not _profilers:
-        _profilers.append(Profiler())
-    return _profilers[0]
-
-
 def train_prototypes(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> dict[str, np.ndarray]:
     """A prototype for each ``lang`` of ``labelled`` (``text, lang``); rows lacking either are left out.
 
@@ -87,9 +78,10 @@ def train_prototypes(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> dict[
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
+        profiler = Profiler()  # one for each task, so that its memory is freed with it
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
-                if (profile := _profiler().profile(text)) is not None:
+                if (profile := profiler.profile(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + profile.astype("f8")
         for lang, total in sums.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(len(total)), "value": total})
@@ -111,17 +103,19 @@ def predict_language(df: DataFrame, prototypes: dict[str, np.ndarray], text_col:
     matrix = np.array([prototypes[x] for x in langs], "f4")
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            profile = _profiler().profile(text) if langs else None
-            if profile is None:
-                rows.append((UNKNOWN, 0.0))
-            else:
-                cosines = matrix @ profile
-                best = int(np.argmax(cosines))
-                rows.append((langs[best], min(1.0, max(0.0, float(cosines[best])))))
-        return pd.DataFrame(rows, columns=["lang_pred", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        profiler = Profiler()
+        for texts in batches:
+            rows = []
+            for text in texts:
+                profile = profiler.profile(text) if langs else None
+                if profile is None:
+                    rows.append((UNKNOWN, 0.0))
+                else:
+                    cosines = matrix @ profile
+                    best = int(np.argmax(cosines))
+                    rows.append((langs[best], min(1.0, max(0.0, float(cosines[best])))))
+            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     found = df.withColumn("_found", predict(F.col(text_col)))
     return found.select(*[F.col(f"`{c}`") for c in df.columns], "_found.lang_pred", "_found.score")

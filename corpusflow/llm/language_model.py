@@ -213,8 +213,8 @@ class ModelReader:
                 out[mine[hit]] = values.reshape(-1, width)[at[hit]]
         return out
 
-    def score(self, texts: list[str | None]) -> pd.DataFrame:
-        """Per text: tokens, known tokens, and log10 probability under the word counts and the model."""
+    def _look_up(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        """Tokens of each text, and every token's count in training, base chance and chance."""
         m, (current, previous, counts) = self.model, tokens(texts)
         words, word_at = np.unique(current, return_inverse=True)
         before, before_at = np.unique(previous, return_inverse=True)
@@ -228,11 +228,20 @@ class ModelReader:
         total = np.maximum(context[:, 0], 1)
         rest = np.where(context[:, 0] > 0, context[:, 1:] @ m.pair_discounts[1:] / total, 1)
         chance = off(pairs, m.pair_discounts) / total[before_at] + rest[before_at] * word[word_at]
-        base = np.log10((seen + 0.5) / (m.train_tokens + 0.5 * (m.words + 1)))[word_at]
+        base = (seen + 0.5) / (m.train_tokens + 0.5 * (m.words + 1))
+        return counts, seen[word_at], base[word_at], chance
+
+    def chances(self, texts: list[str | None]) -> np.ndarray:
+        """Probability of every token of the texts given the one before it."""
+        return self._look_up(texts)[3]
+
+    def score(self, texts: list[str | None]) -> pd.DataFrame:
+        """Per text: tokens, known tokens, and log10 probability under the word counts and the model."""
+        counts, seen, base, chance = self._look_up(texts)
         first = np.cumsum(counts) - counts
         return pd.DataFrame({
-            "n_tokens": counts.astype("i8"), "n_known": np.add.reduceat((seen > 0)[word_at].astype("i8"), first),
-            "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(np.log10(chance), first),
+            "n_tokens": counts.astype("i8"), "n_known": np.add.reduceat((seen > 0).astype("i8"), first),
+            "base_score": np.add.reduceat(np.log10(base), first), "score": np.add.reduceat(np.log10(chance), first),
         })
 
 

@@ -64,7 +64,8 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
 def close_fingerprints(values: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect any two distinct values of ``simhash`` which differ in two bits at most."""
-    one = F.lit(1).cast("long")
+    # Each row becomes 64, so small partitions are not merged before that.
+    values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bit = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")
     # Without its low or high half a fingerprint keeps the half that holds `bit`, less that bit.
     half = F.when(F.col("bit") < 32, F.lit(0xFFFFFFFF).cast("long")).otherwise(F.lit(-(1 << 32)).cast("long"))
