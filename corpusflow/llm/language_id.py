@@ -28,9 +28,9 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 class Profiler:
-    """Profiles of texts. Run vectors are kept until there are ``max_runs``, then made anew."""
+    """Profiles of texts. Run vectors are kept until there are ``max_runs`` (below 2**15), then made anew."""
 
-    def __init__(self, dimensions: int = DIMENSIONS, max_runs: int = 20_000):  # below 2**15
+    def __init__(self, dimensions: int = DIMENSIONS, max_runs: int = 20_000):
         signs = np.random.default_rng(11).integers(0, 2, (SYMBOLS, dimensions)) * 2 - 1
         self.letters = signs.astype("f4")
         self.max_runs = max_runs
