@@ -10,13 +10,14 @@ from corpusflow.functions.text import NON_WHITESPACE
 _FIELD = f"({NON_WHITESPACE}+)"
 # A step line: `epoch E step S loss L lr = R time = T` anywhere in the line (first match).
 STEP_LINE = f"epoch ([0-9]+) step ([0-9]+) loss {_FIELD} lr = {_FIELD} time = {_FIELD}"
-# Summary lines, matched against the whole line after removing one trailing CR.
-TOKENS_LINE = r"^Tokens/step = ([0-9]+)$"
-EPOCH_TIME_LINE = f"^Epoch time: {_FIELD}$"
-FINAL_LINE = f"^Training done\\.  Final loss: {_FIELD}$"
+# Summary lines, matched against the whole line after removing one trailing CR. `\z` is the very end;
+# `$` would also match before a last line break.
+TOKENS_LINE = r"^Tokens/step = ([0-9]+)\z"
+EPOCH_TIME_LINE = f"^Epoch time: {_FIELD}\\z"
+FINAL_LINE = f"^Training done\\.  Final loss: {_FIELD}\\z"
 
 # A decimal number as the trainer prints it.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_number(s: Column) -> Column:
@@ -34,4 +35,4 @@ def parse_number(s: Column) -> Column:
 
 
 def without_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")

@@ -74,7 +74,7 @@ def limit_epoch(
 def write_training_shards(spark: SparkSession, root: str, world_size: int = 4) -> DataFrame:
     """Write the sharded corpus as one folder per rank, rows in position order; read back."""
     df = _sharded(spark, root, world_size).select("rank", "pos", "doc_id", "text")
-    return write_table(df, job_folder(spark, "training_shards", root), ["rank"], ["pos"])
+    return write_table(df, job_folder(spark, "training_shards", root, world_size=world_size), ["rank"], ["pos"])
 
 
 def shard_balance_report(spark: SparkSession, root: str, world_size: int = 4, batch_size: int = 16) -> DataFrame:
@@ -248,7 +248,7 @@ def training_examples_export(spark: SparkSession, root: str, steps: int = 10000)
     b = b.withColumn("ids", K.utf8_byte_ids("text", 512))
     s = FD.shift_targets(FD.collate(b, pad, 512))
     s = s.select("rank", "batch_id", "slot", "doc_id", "input", "target", "pad_mask")
-    return write_table(s, job_folder(spark, "training_examples", root), ["rank"], ["batch_id", "slot"])
+    return write_table(s, job_folder(spark, "training_examples", root, steps=steps), ["rank"], ["batch_id", "slot"])
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
@@ -417,4 +417,5 @@ def training_feed_export(
     ids = spread_for_cpu(batched).withColumn("ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
     shifted = FD.shift_targets(FD.collate(ids, pad, max_len))
     out = shifted.select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "input", "target", "pad_mask")
-    return write_table(out, job_folder(spark, "training_feed", root), ["rank"], ["batch_id", "slot"])
+    settings = dict(world_size=world_size, batch_size=batch_size, steps=steps, max_len=max_len, seed=seed)
+    return write_table(out, job_folder(spark, "training_feed", root, **settings), ["rank"], ["batch_id", "slot"])

@@ -187,7 +187,7 @@ def embed_tokens_sinusoidal(spark: SparkSession, root: str) -> DataFrame:
     """Every prompt token's vector E[id] * sqrt(d) + sinusoidal position signal."""
     tv = read_table(spark, root, "token_vectors").select("token_id", "vec")
     tok = _prompt_tokens(spark, root).join(tv, "token_id", "left")
-    scale = 8.0
+    scale = F.sqrt(F.size("vec"))
     return tok.select(
         "prompt_id", "token_pos", "token_id", M.sinusoidal_embedding(F.col("vec"), F.col("token_pos"), scale).alias("vec")
     )

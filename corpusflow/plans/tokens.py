@@ -84,7 +84,7 @@ def clean_tokenize_export(spark: SparkSession, root: str, max_len: int = 512) ->
         F.least(F.size("__ids"), F.lit(max_len)).alias("n_real"),
         (F.size("__ids") > max_len).alias("truncated"),
     )
-    return write_table(out, job_folder(spark, "clean_tokenize_export", root), ["source"])
+    return write_table(out, job_folder(spark, "clean_tokenize_export", root, max_len=max_len), ["source"])
 
 
 # Reference SQL (DuckDB dialect) for the jobs SQL can state.

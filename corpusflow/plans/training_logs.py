@@ -97,9 +97,9 @@ b AS (SELECT run_id, line_no, line, regexp_replace(line, '\\r$', '') AS body FRO
 k AS (
   SELECT b.run_id, b.line_no, b.line, s.epoch, s.step,
     CASE WHEN s.step IS NOT NULL THEN 'step'
-         WHEN regexp_full_match(body, '{_LP.TOKENS_LINE[1:-1]}') AND TRY_CAST(regexp_extract(body, '{_LP.TOKENS_LINE}', 1) AS BIGINT) IS NOT NULL THEN 'tokens'
-         WHEN regexp_full_match(body, '{_LP.EPOCH_TIME_LINE[1:-1]}') AND ({_NUM.format(x=f"regexp_extract(body, '{_LP.EPOCH_TIME_LINE}', 1)")}) IS NOT NULL THEN 'epoch_time'
-         WHEN regexp_full_match(body, '{_LP.FINAL_LINE[1:-1]}') AND ({_NUM.format(x=f"regexp_extract(body, '{_LP.FINAL_LINE}', 1)")}) IS NOT NULL THEN 'final'
+         WHEN regexp_full_match(body, '{_LP.TOKENS_LINE[1:-2]}') AND TRY_CAST(regexp_extract(body, '{_LP.TOKENS_LINE}', 1) AS BIGINT) IS NOT NULL THEN 'tokens'
+         WHEN regexp_full_match(body, '{_LP.EPOCH_TIME_LINE[1:-2]}') AND ({_NUM.format(x=f"regexp_extract(body, '{_LP.EPOCH_TIME_LINE}', 1)")}) IS NOT NULL THEN 'epoch_time'
+         WHEN regexp_full_match(body, '{_LP.FINAL_LINE[1:-2]}') AND ({_NUM.format(x=f"regexp_extract(body, '{_LP.FINAL_LINE}', 1)")}) IS NOT NULL THEN 'final'
     END AS kind,
     TRY_CAST(regexp_extract(body, '{_LP.TOKENS_LINE}', 1) AS BIGINT) AS tok,
     {_NUM.format(x=f"regexp_extract(body, '{_LP.EPOCH_TIME_LINE}', 1)")} AS et,

@@ -27,5 +27,6 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    # With the written schema, as partition values such as 007 would come back as numbers.
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)

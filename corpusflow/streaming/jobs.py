@@ -22,19 +22,24 @@ from corpusflow.workspace import job_folder, read_table
 
 
 def _stream(spark: SparkSession, root: str, name: str, max_files: int = 1000) -> DataFrame:
-    """Stream the files of one table: ``<root>/<name>.parquet``, or the files of that name
-    pattern arriving in ``root`` (file streams watch a folder).
+    """Stream the files of one table: those in the folder ``<root>/<name>.parquet``, or, where that
+    is a single file, the files of that name pattern arriving in ``root``. Files count however old
+    they are, as late deliveries keep their date.
 
     A micro-batch takes at most ``max_files`` new files: a backlog is worked off in a few
     bounded batches rather than one micro-batch (and one commit) per file."""
     root = root.rstrip("/")
-    schema = spark.read.parquet(f"{root}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
+    table = f"{root}/{name}.parquet"
+    stream = (
+        spark.readStream.schema(spark.read.parquet(table).schema)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(root)
+        .option("maxFileAge", "36500d")
     )
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def _run_to_files(df: DataFrame, folder: str, partition_by=()) -> None:
@@ -54,7 +59,7 @@ def _run_to_files(df: DataFrame, folder: str, partition_by=()) -> None:
 def stream_shard_corpus(spark: SparkSession, root: str, world_size: int = 4, min_len: int = 200) -> DataFrame:
     """Crawl records with text of at least ``min_len`` code points, dealt to ranks by
     ``doc_id mod world_size``, appended to a rank-partitioned file sink."""
-    folder = job_folder(spark, "stream_shard_corpus", root)
+    folder = job_folder(spark, "stream_shard_corpus", root, world_size=world_size, min_len=min_len)
     s = _stream(spark, root, "crawl_docs").filter(F.length("text") >= min_len)
     out = s.select("doc_id", F.pmod("doc_id", F.lit(world_size)).cast("int").alias("rank"), "text")
     _run_to_files(out, folder, ["rank"])
@@ -72,7 +77,7 @@ def stream_clean_corpus(spark: SparkSession, root: str) -> DataFrame:
 def stream_tokenize_shards(spark: SparkSession, root: str, world_size: int = 4, max_len: int = 512) -> DataFrame:
     """Arriving crawl texts as byte ids padded with [PAD] to ``max_len``, per rank."""
     pad = special_id(read_table(spark, root, "vocab"), PAD)
-    folder = job_folder(spark, "stream_tokenize_shards", root)
+    folder = job_folder(spark, "stream_tokenize_shards", root, world_size=world_size, max_len=max_len)
     s = _stream(spark, root, "crawl_docs").filter(F.col("text").isNotNull())
     ids = s.select("doc_id", F.pmod("doc_id", F.lit(world_size)).cast("int").alias("rank"), K.utf8_byte_ids("text", max_len).alias("__ids"))
     out = ids.select("doc_id", "rank", K.right_pad("__ids", max_len, pad).alias("ids"), F.size("__ids").alias("n_real"))

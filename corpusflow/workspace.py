@@ -1,8 +1,8 @@
 """Where jobs keep durable intermediate output.
 
 Jobs that write tables, stream sinks or lineage cuts put them under the shared folder the
-cluster names in ``spark.checkpoint.dir``. The setting is read from the session; the library
-never invents a machine-local folder.
+cluster names in ``spark.checkpoint.dir``. The setting is read from the session. Only a
+single-machine session without one gets a temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -36,9 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over the given inputs (so reruns replace their own output)."""
-    digest = hashlib.sha1("\x00".join(os.path.abspath(i) for i in inputs).encode()).hexdigest()[:12]
+def job_folder(spark: SparkSession, job: str, *inputs: str, **settings: object) -> str:
+    """A stable folder for one job over the given inputs with the given settings, so reruns replace
+    their own output and no other. Inputs named by a URI are taken as they are."""
+    places = [i if ":/" in i else os.path.abspath(i) for i in inputs]
+    parts = [*places, *(f"{k}={settings[k]!r}" for k in sorted(settings))]
+    digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/corpusflow/{job}/{digest}"
 
 
