@@ -158,14 +158,15 @@ def remove_repeats(
     runs = rows.select("row_a", "row_b", "bytes").mapInPandas(find, run_fields)
     contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"))
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n")).where("n > 1")
-    copied = contents.where("copies > 1")
-    candidates = runs.join(anchors.select("anchor", "kinds"), "anchor").join(copied, ["anchor", "content"], "left")
-    path = f"{checkpoint_root(docs.sparkSession)}/corpusflow/repeat_candidates/{uuid.uuid4().hex}"
-    candidates.write.parquet(path)
-    candidates = docs.sparkSession.read.parquet(path)
-
-    whole = candidates.where("copies is not null")
-    alone = candidates.where("copies is null").withColumn("stands_for_more", F.lit(False))
+    # Written first: a join can split a hot anchor or run only if it does not share a stage with a sum.
+    spark, path = docs.sparkSession, f"{checkpoint_root(docs.sparkSession)}/corpusflow/repeats/{uuid.uuid4().hex}"
+    contents.join(anchors.select("anchor", "kinds"), "anchor").write.parquet(f"{path}/contents")
+    candidates = runs.join(spark.read.parquet(f"{path}/contents"), ["anchor", "content"])
+    candidates.write.parquet(f"{path}/runs")
+    candidates = spark.read.parquet(f"{path}/runs")
+
+    whole = candidates.where("copies > 1")
+    alone = candidates.where("copies = 1").withColumn("stands_for_more", F.lit(False))
     models = whole.where("kinds > 1").dropDuplicates(["anchor", "content"]).withColumn("stands_for_more", F.lit(True))
     fields = ["first", "last", "place", "anchor", "stands_for_more"]
     wanted = alone.union(models).groupBy("row_a", "row_b").agg(F.collect_set(F.struct(*fields)).alias("runs"))
