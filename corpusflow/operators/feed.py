@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions import draws
 from corpusflow.functions import tokens as K
-from corpusflow.operators.positions import BLOCK_WIDTH, dense_positions, join_null_safe
+from corpusflow.operators.positions import BLOCK_WIDTH, dense_positions
 
 # Corpus order: file, then line in file; doc_id only breaks ties between redelivered copies.
 CORPUS_ORDER = ["shard", "line_no", "doc_id"]
@@ -41,10 +41,12 @@ def shuffle_positions(df: DataFrame, seed: int = 42, key: str = "doc_id", out: s
     return res.drop("__h")
 
 
-def assign_shards(numbered: DataFrame, world_size: int = 4, pos: str = "pos") -> DataFrame:
-    """Rank ``pos mod world_size``, numbered before null texts are dropped (empty kept)."""
+def assign_shards(numbered: DataFrame, world_size: int = 4, pos: str = "pos", text: str = "text") -> DataFrame:
+    """Rank ``pos mod world_size``, numbered before null texts are dropped (empty kept).
+
+    ``text`` may also name a measure of the text, such as its length, that is null with it."""
     return numbered.withColumn("rank", F.pmod(F.col(pos), F.lit(world_size)).cast("int")).filter(
-        F.col("text").isNotNull()
+        F.col(text).isNotNull()
     )
 
 
@@ -65,17 +67,25 @@ def limit_epoch(batched: DataFrame, steps: int = 10000, offset: int = 0) -> Data
     return batched.filter((F.col("batch_id") >= offset) & (F.col("batch_id") < offset + steps))
 
 
+def batch_width(length: Column | str) -> Column:
+    """The largest ``length`` in the row's (rank, batch_id) batch."""
+    return F.max(length).over(Window.partitionBy("rank", "batch_id"))
+
+
+def pad_to_width(batched: DataFrame, width: str, pad_id: int, ids: str = "ids") -> DataFrame:
+    """Pad ``ids`` to the column ``width`` (dropped), with a 1/0 attention ``mask``."""
+    return (
+        batched.withColumn("mask", K.real_mask(F.size(ids), F.col(width)))
+        .withColumn(ids, K.right_pad(ids, F.col(width), pad_id))
+        .drop(width)
+    )
+
+
 def collate(batched: DataFrame, pad_id: int, max_len: int = 512, ids: str = "ids") -> DataFrame:
     """Cut ids to ``max_len`` and pad each to the longest cut row of its (rank, batch_id)
     batch, with a 1/0 attention mask. Overflow is dropped, never carried over."""
-    cut = batched.withColumn(ids, K.cut(ids, max_len)).withColumn("__n", F.size(ids))
-    longest = F.max("__n").over(Window.partitionBy("rank", "batch_id"))
-    out = cut.withColumn("__L", longest)
-    return (
-        out.withColumn("mask", K.real_mask(F.col("__n"), F.col("__L")))
-        .withColumn(ids, K.right_pad(ids, F.col("__L"), pad_id))
-        .drop("__n", "__L")
-    )
+    cut = batched.withColumn(ids, K.cut(ids, max_len))
+    return pad_to_width(cut.withColumn("__width", batch_width(F.size(ids))), "__width", pad_id, ids)
 
 
 def shift_targets(collated: DataFrame, ids: str = "ids", mask: str = "mask") -> DataFrame:
@@ -187,4 +197,4 @@ def interleave(
         .withColumn("repeat", F.floor(F.col("__j") / n_of).cast("int"))
         .drop("__src", "__j")
     )
-    return join_null_safe(mixed, numbered, [source_col, k]).drop(k)
+    return mixed.join(numbered, [source_col, k]).drop(k)

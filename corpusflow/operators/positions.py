@@ -8,10 +8,12 @@ A global ``row_number() OVER (ORDER BY ...)`` sends every row to one task. Inste
 2. Rows with equal order keys are interchangeable, so each key group is further split by a
    salt. A group of identical copies - even a third of all rows - is spread over ``salts``
    tasks instead of landing in one.
-3. The salted rows are checkpointed to the shared checkpoint folder, then ``row_number``
-   runs per (key, salt) group (one full-row shuffle); the group sizes are prefix-summed
-   per block and per group on narrow key-only tables, and the offsets are joined back on
-   the same partitioning, so the rows are not shuffled again.
+3. ``row_number`` runs per (key, salt) group. The group sizes are prefix-summed per block,
+   the block sizes per group, and the offsets are joined back on the window's own
+   partitioning, so the numbered rows are shuffled once.
+
+The rows given are written to the checkpoint folder once, so pass keys and small columns and
+join the texts to the result (:mod:`corpusflow.sources.row_keys`).
 
 The per-block table has one row per block, i.e. rows / block width; it is the only table
 scanned by a window without a partition key when ``within`` is empty.
@@ -60,52 +62,46 @@ def dense_positions(
     ``blocks`` must be non-decreasing along ``order`` inside each group (default: the first
     order column). Rows equal in every order column get consecutive positions in any order.
     """
-    within = list(within)
-    order_cols = [_as_col(c) for c in order]
-    block_cols = [_as_col(c) for c in (blocks if blocks is not None else order[:1])]
-    keys = [f"__o{i}" for i in range(len(order_cols))]
-    bks = [f"__b{i}" for i in range(len(block_cols))]
+    groups = [F.col(c).alias(f"w{i}") for i, c in enumerate(within)]
+    order_cols = [_as_col(c).alias(f"o{i}") for i, c in enumerate(order)]
+    block_cols = [_as_col(c).alias(f"b{i}") for i, c in enumerate(order[:1] if blocks is None else blocks)]
 
+    # Structs are never null themselves and compare their nulls as equal, so plain equality
+    # joins them, and the join can use the window's partitioning.
     tagged = df.select(
         "*",
-        *[c.alias(k) for c, k in zip(order_cols, keys)],
-        *[c.alias(b) for c, b in zip(block_cols, bks)],
-        F.pmod(F.monotonically_increasing_id(), F.lit(salts)).alias("__salt"),
-    )
-    # The salt depends on the physical row order, which a recomputed shuffle need not
-    # repeat; a reliable checkpoint fixes it once (and survives lost executors). It also
-    # cuts the lineage, so numberings stacked on numberings keep a small plan.
+        F.struct(*groups, *order_cols).alias("__key"),
+        F.struct(*groups, *block_cols).alias("__block"),
+        F.monotonically_increasing_id().alias("__id"),
+    ).withColumn("__salt", F.pmod("__id", F.lit(salts)))
+    # The ids depend on the physical row order, which a recomputed shuffle need not repeat.
+    # A reliable checkpoint fixes them (and survives lost executors).
     checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
-    group = within + bks + keys + ["__salt"]
     numbered = tagged.withColumn(
-        "__rn",
-        F.row_number().over(Window.partitionBy(*within, *keys, "__salt").orderBy(*keys)) - 1,
+        "__rn", F.row_number().over(Window.partitionBy("__key", "__salt").orderBy("__id")) - 1
     )
-    # Group sizes come from the numbered rows themselves, so both branches read the same
-    # shuffle output and see the same salt assignment.
-    sizes = numbered.groupBy(*group).agg((F.max("__rn") + 1).alias("__cnt"))
 
-    before = Window.partitionBy(*within, *bks).orderBy(*keys, "__salt").rowsBetween(
-        Window.unboundedPreceding, -1
+    sizes = tagged.groupBy("__block", "__key", "__salt").agg(F.count("*").alias("__n"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = sizes.withColumn(
+        "__in", F.sum("__n").over(earlier.partitionBy("__block").orderBy("__key", "__salt"))
     )
-    in_block = sizes.withColumn("__in", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
-
-    block_sizes = sizes.groupBy(*within, *bks).agg(F.sum("__cnt").alias("__bc"))
-    prior_blocks = Window.partitionBy(*within).orderBy(*bks).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    block_off = block_sizes.withColumn(
-        "__boff", F.coalesce(F.sum("__bc").over(prior_blocks), F.lit(0))
-    ).drop("__bc")
-
-    starts = join_null_safe(in_block, block_off, [*within, *bks]).select(
-        *within, *keys, "__salt", (F.col("__boff") + F.col("__in")).alias("__start")
+    block_starts = (
+        tagged.groupBy("__block")
+        .agg(F.count("*").alias("__n"))
+        .select(
+            "__block",
+            F.sum("__n")
+            .over(earlier.partitionBy(*[f"__block.w{i}" for i in range(len(groups))]).orderBy("__block"))
+            .alias("__before"),
+        )
     )
-    joined = join_null_safe(numbered, starts, [*within, *keys, "__salt"])
-    return joined.withColumn(out, (F.col("__start") + F.col("__rn")).cast("long")).drop(
-        *keys, *bks, "__salt", "__rn", "__start"
+    starts = in_block.join(block_starts, "__block").select(
+        "__key", "__salt", (F.coalesce("__before", F.lit(0)) + F.coalesce("__in", F.lit(0))).alias("__start")
     )
+    placed = numbered.join(starts, ["__key", "__salt"])
+    return placed.select(*df.columns, (F.col("__start") + F.col("__rn")).cast("long").alias(out))
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:

@@ -145,10 +145,13 @@ class BpeEncoder:
                 self.cache[piece] = got
         return got
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str, limit: int | None = None) -> list[int]:
+        """The ids of ``text``, or its first ``limit`` ids; the rest is then not looked at."""
         out: list[int] = []
-        for piece in self.pattern.findall(text):
-            out.extend(self.piece_ids(piece))
+        for piece in self.pattern.finditer(text):
+            out.extend(self.piece_ids(piece.group()))
+            if limit is not None and len(out) >= limit:
+                return out[:limit]
         return out
 
 
@@ -198,8 +201,8 @@ def _cached(key, bc, build):
     return obj
 
 
-def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary):
-    """A pandas UDF text -> array<int> of BPE ids (no BOS/EOS added)."""
+def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary, limit: int | None = None):
+    """A pandas UDF text -> array<int> of BPE ids (no BOS/EOS added), the first ``limit`` if given."""
     ensure_importable(spark)
     bc = spark.sparkContext.broadcast(vocab)
     key = f"bpe-{uuid.uuid4()}"
@@ -207,7 +210,7 @@ def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary):
     @F.pandas_udf(ArrayType(IntegerType()))
     def bpe_ids(texts: pd.Series) -> pd.Series:
         enc = _cached(key, bc, BpeEncoder)
-        return pd.Series([None if t is None else np.asarray(enc.encode(t), dtype=np.int32) for t in texts])
+        return pd.Series([None if t is None else np.asarray(enc.encode(t, limit), dtype=np.int32) for t in texts])
 
     return bpe_ids
 

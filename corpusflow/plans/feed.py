@@ -1,5 +1,9 @@
 """The training feed over ``crawl_docs``: positions, shuffling, shards, batches, mixing,
-byte tokens, collation, next-token examples and their reports and exports."""
+byte tokens, collation, next-token examples and their reports and exports.
+
+Everything that orders, deals, batches or cuts the corpus works on row keys and text lengths;
+the texts are joined once, to the rows that are left. Reports need no texts at all.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions import tokens as K
 from corpusflow.operators import feed as FD
 from corpusflow.operators.vocab import BOS, PAD, special_id
+from corpusflow.sources.row_keys import ROW_KEY, read_keyed
 from corpusflow.sources.sinks import write_table
 from corpusflow.workspace import job_folder, read_table
 
@@ -20,6 +25,24 @@ def crawl(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_docs")
 
 
+def crawl_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The crawl's keys and order, with the lengths of the texts (null for null texts)."""
+    return read_keyed(spark, root, "crawl_docs").select(
+        *ROW_KEY,
+        "doc_id",
+        "source",
+        "shard",
+        "line_no",
+        F.octet_length("text").alias("n_bytes"),
+        F.length("text").alias("n_chars"),
+    )
+
+
+def with_text(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """Add the texts of the crawl rows that ``keys`` names."""
+    return keys.join(read_keyed(spark, root, "crawl_docs").select(*ROW_KEY, "text"), ROW_KEY)
+
+
 def _pad_id(spark, root) -> int:
     return special_id(read_table(spark, root, "vocab"), PAD)
 
@@ -32,24 +55,23 @@ def number_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def read_source_split(spark: SparkSession, root: str, split: str = "crawl_2023_06") -> DataFrame:
     """One source collection of the crawl, positioned in file order."""
-    df = crawl(spark, root).filter(F.col("source") == split).select("doc_id", "shard", "line_no", "text")
-    return FD.number_corpus(df).select("pos", "doc_id", "shard", "line_no", "text")
+    keys = crawl_keys(spark, root).filter(F.col("source") == split).select(*ROW_KEY, "doc_id", "shard", "line_no")
+    return with_text(spark, root, FD.number_corpus(keys)).select("pos", "doc_id", "shard", "line_no", "text")
 
 
 def shuffle_corpus(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """A reproducible permutation of the crawl keyed by MD5("seed:doc_id")."""
-    df = crawl(spark, root).select("doc_id", "text")
-    return FD.shuffle_positions(df, seed).select("pos", "doc_id", "text")
+    keys = crawl_keys(spark, root).select(*ROW_KEY, "doc_id")
+    return with_text(spark, root, FD.shuffle_positions(keys, seed)).select("pos", "doc_id", "text")
 
 
 def _sharded(spark, root, world_size):
-    df = crawl(spark, root).select("doc_id", "shard", "line_no", "text")
-    return FD.assign_shards(FD.number_corpus(df), world_size)
+    return FD.assign_shards(FD.number_corpus(crawl_keys(spark, root)), world_size, text="n_bytes")
 
 
 def assign_shards(spark: SparkSession, root: str, world_size: int = 4) -> DataFrame:
     """Round-robin ranks by corpus position; rows with null text dropped afterwards."""
-    return _sharded(spark, root, world_size).select("pos", "rank", "doc_id", "text")
+    return with_text(spark, root, _sharded(spark, root, world_size)).select("pos", "rank", "doc_id", "text")
 
 
 def _batched(spark, root, world_size, batch_size):
@@ -61,19 +83,20 @@ BATCH_COLUMNS = ["rank", "batch_id", "slot", "pos", "doc_id", "text"]
 
 def assign_batches(spark: SparkSession, root: str, world_size: int = 4, batch_size: int = 16) -> DataFrame:
     """Each rank's consecutive records grouped into batches; the last may be short."""
-    return _batched(spark, root, world_size, batch_size).select(*BATCH_COLUMNS)
+    return with_text(spark, root, _batched(spark, root, world_size, batch_size)).select(*BATCH_COLUMNS)
 
 
 def limit_epoch(
     spark: SparkSession, root: str, world_size: int = 4, batch_size: int = 16, steps: int = 10000, offset: int = 0
 ) -> DataFrame:
     """The batches of one epoch of every rank, as the trainer's steps limit cuts it."""
-    return FD.limit_epoch(_batched(spark, root, world_size, batch_size), steps, offset).select(*BATCH_COLUMNS)
+    epoch = FD.limit_epoch(_batched(spark, root, world_size, batch_size), steps, offset)
+    return with_text(spark, root, epoch).select(*BATCH_COLUMNS)
 
 
 def write_training_shards(spark: SparkSession, root: str, world_size: int = 4) -> DataFrame:
     """Write the sharded corpus as one folder per rank, rows in position order; read back."""
-    df = _sharded(spark, root, world_size).select("rank", "pos", "doc_id", "text")
+    df = with_text(spark, root, _sharded(spark, root, world_size)).select("rank", "pos", "doc_id", "text")
     return write_table(df, job_folder(spark, "training_shards", root, world_size=world_size), ["rank"], ["pos"])
 
 
@@ -82,9 +105,9 @@ def shard_balance_report(spark: SparkSession, root: str, world_size: int = 4, ba
     sh = _sharded(spark, root, world_size)
     agg = sh.groupBy("rank").agg(
         F.count("*").alias("rows"),
-        F.count(F.when(F.length("text") == 0, 1)).alias("empty_rows"),
-        F.sum(F.length("text").cast("long")).alias("chars"),
-        F.max(F.length("text").cast("long")).alias("max_chars"),
+        F.count(F.when(F.col("n_chars") == 0, 1)).alias("empty_rows"),
+        F.sum(F.col("n_chars").cast("long")).alias("chars"),
+        F.max(F.col("n_chars").cast("long")).alias("max_chars"),
     )
     ranks = spark.range(world_size).select(F.col("id").cast("int").alias("rank"))
     out = ranks.join(agg, "rank", "left")
@@ -99,17 +122,15 @@ def shard_balance_report(spark: SparkSession, root: str, world_size: int = 4, ba
 
 
 def _mixed(spark, root, sources=MIX_SOURCES, probabilities=MIX_PROBABILITIES, seed=42):
-    df = crawl(spark, root).filter(F.col("source").isin(list(sources))).select(
-        "doc_id", "source", "shard", "line_no", "text"
-    )
-    sizes = {r["source"]: r["count"] for r in df.groupBy("source").count().collect()}
-    numbered = FD.number_corpus(df, out="k", within=["source"])
+    keys = crawl_keys(spark, root).filter(F.col("source").isin(list(sources)))
+    sizes = {r["source"]: r["count"] for r in keys.groupBy("source").count().collect()}
+    numbered = FD.number_corpus(keys, out="k", within=["source"])
     return FD.interleave(spark, numbered, sources, probabilities, seed, sizes=sizes)
 
 
 def interleave_sources(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Mix three source collections by probabilities 0.2 / 0.3 / 0.5 until each was read."""
-    return _mixed(spark, root, seed=seed).select("pos", "source", "repeat", "doc_id", "text")
+    return with_text(spark, root, _mixed(spark, root, seed=seed)).select("pos", "source", "repeat", "doc_id", "text")
 
 
 def source_mix_report(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -138,13 +159,17 @@ def source_mix_report(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     )
 
 
+def _mixed_epoch(spark, root, world_size, batch_size, steps, seed):
+    mixed = FD.assign_shards(_mixed(spark, root, seed=seed), world_size, text="n_bytes")
+    return FD.limit_epoch(FD.assign_batches(mixed, batch_size), steps)
+
+
 def mix_and_shard_feed(
     spark: SparkSession, root: str, world_size: int = 4, batch_size: int = 16, steps: int = 10000, seed: int = 42
 ) -> DataFrame:
     """Mixed slots dealt to ranks by slot position, empty records dropped, batched, cut."""
-    mixed = FD.assign_shards(_mixed(spark, root, seed=seed), world_size)
-    batched = FD.limit_epoch(FD.assign_batches(mixed, batch_size), steps)
-    return batched.select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "text")
+    epoch = _mixed_epoch(spark, root, world_size, batch_size, steps, seed)
+    return with_text(spark, root, epoch).select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "text")
 
 
 def tokenize_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -173,21 +198,31 @@ def lookup_by_position(spark: SparkSession, root: str, positions=None, max_len:
     """Padded byte ids of the records at the requested corpus positions (default: every
     multiple of 1000)."""
     pad = _pad_id(spark, root)
-    numbered = FD.number_corpus(crawl(spark, root).select("doc_id", "shard", "line_no", "text"))
+    numbered = FD.number_corpus(crawl_keys(spark, root))
     if positions is None:
         wanted = numbered.filter(F.pmod("pos", F.lit(1000)) == 0)
     else:
         req = spark.createDataFrame([(int(p),) for p in set(positions)], "pos long")
         wanted = numbered.join(req, "pos", "left_semi")
     ids = K.pad_fixed(K.utf8_byte_ids("text", max_len), max_len, pad)
-    return wanted.select("pos", "doc_id", F.when(F.col("text").isNotNull(), ids).alias("ids"))
+    texts = with_text(spark, root, wanted)
+    return texts.select("pos", "doc_id", F.when(F.col("text").isNotNull(), ids).alias("ids"))
 
 
-def _collated(spark, root, world_size=4, batch_size=16, max_len=512):
-    pad = _pad_id(spark, root)
-    b = _batched(spark, root, world_size, batch_size)
-    b = b.withColumn("ids", K.utf8_byte_ids("text", max_len))
-    return FD.collate(b, pad, max_len)
+def batch_lengths(spark, root, world_size=4, batch_size=16, max_len=512):
+    """The batched keys with ``n_ids``, a row's byte ids up to ``max_len``, and ``width``, the most in its batch."""
+    lengths = _batched(spark, root, world_size, batch_size).withColumn("n_ids", F.least("n_bytes", F.lit(max_len)))
+    return lengths.withColumn("width", FD.batch_width("n_ids"))
+
+
+def collated_bytes(spark, root, lengths, max_len=512):
+    """Byte ids and masks of the rows in ``lengths``, padded to their batch's width."""
+    ids = with_text(spark, root, lengths).withColumn("ids", K.utf8_byte_ids("text", max_len))
+    return FD.pad_to_width(ids, "width", _pad_id(spark, root))
+
+
+def _collated(spark, root):
+    return collated_bytes(spark, root, batch_lengths(spark, root))
 
 
 def collate_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -210,24 +245,24 @@ def flatten_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def token_budget_report(spark: SparkSession, root: str, batch_size: int = 16, max_len: int = 512, accum: int = 16) -> DataFrame:
     """Per rank and optimizer step (16 batches): batches, rows, real, padded and nominal tokens."""
-    c = _collated(spark, root, batch_size=batch_size, max_len=max_len)
+    c = batch_lengths(spark, root, batch_size=batch_size, max_len=max_len)
     c = c.withColumn("opt_step", F.floor(F.col("batch_id") / accum).cast("long"))
     agg = c.groupBy("rank", "opt_step").agg(
         F.count_distinct("batch_id").alias("batches"),
         F.count("*").alias("rows"),
-        F.sum(F.aggregate("mask", F.lit(0).cast("long"), lambda a, m: a + m)).alias("real_tokens"),
-        F.sum(F.size("ids").cast("long")).alias("padded_tokens"),
+        F.sum(F.col("n_ids").cast("long")).alias("real_tokens"),
+        F.sum(F.col("width").cast("long")).alias("padded_tokens"),
     )
     return agg.withColumn("nominal_tokens", F.lit(accum * batch_size * max_len).cast("long"))
 
 
 def padding_waste_report(spark: SparkSession, root: str, max_len: int = 512) -> DataFrame:
     """Per rank: tokens wasted by padding to the batch's longest row versus to ``max_len``."""
-    c = _collated(spark, root, max_len=max_len)
+    c = batch_lengths(spark, root, max_len=max_len)
     agg = c.groupBy("rank").agg(
         F.count("*").alias("rows"),
-        F.sum(F.aggregate("mask", F.lit(0).cast("long"), lambda a, m: a + m)).alias("real_tokens"),
-        F.sum(F.size("ids").cast("long")).alias("batch_padded"),
+        F.sum(F.col("n_ids").cast("long")).alias("real_tokens"),
+        F.sum(F.col("width").cast("long")).alias("batch_padded"),
     )
     agg = agg.withColumn("fixed_padded", F.col("rows") * F.lit(max_len))
     return agg.select(
@@ -243,10 +278,8 @@ def padding_waste_report(spark: SparkSession, root: str, max_len: int = 512) ->
 
 def training_examples_export(spark: SparkSession, root: str, steps: int = 10000) -> DataFrame:
     """Write next-token examples of one epoch per rank, sorted by batch and slot; read back."""
-    pad = _pad_id(spark, root)
-    b = FD.limit_epoch(_batched(spark, root, 4, 16), steps)
-    b = b.withColumn("ids", K.utf8_byte_ids("text", 512))
-    s = FD.shift_targets(FD.collate(b, pad, 512))
+    epoch = FD.limit_epoch(batch_lengths(spark, root), steps)
+    s = FD.shift_targets(collated_bytes(spark, root, epoch))
     s = s.select("rank", "batch_id", "slot", "doc_id", "input", "target", "pad_mask")
     return write_table(s, job_folder(spark, "training_examples", root, steps=steps), ["rank"], ["batch_id", "slot"])
 
@@ -408,13 +441,14 @@ def training_feed_export(
     longest row, shift into next-token examples, and write one folder per rank sorted by
     batch and slot (a rerun replaces it). Returns the examples read back."""
     from corpusflow.operators import tokenize as TK
-    from corpusflow.operators.positions import spread_for_cpu
 
     voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
     pad = voc.ids[PAD]
-    mixed = FD.assign_shards(_mixed(spark, root, seed=seed), world_size)
-    batched = FD.limit_epoch(FD.assign_batches(mixed, batch_size), steps)
-    ids = spread_for_cpu(batched).withColumn("ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
+    epoch = _mixed_epoch(spark, root, world_size, batch_size, steps, seed)
+    # Each record is encoded once, however often the mix repeats it.
+    texts = read_keyed(spark, root, "crawl_docs").filter(F.col("source").isin(MIX_SOURCES) & F.col("text").isNotNull())
+    encoded = texts.select(*ROW_KEY, TK.bpe_ids_udf(spark, voc, max_len)(F.col("text")).alias("ids"))
+    ids = epoch.join(encoded, ROW_KEY)
     shifted = FD.shift_targets(FD.collate(ids, pad, max_len))
     out = shifted.select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "input", "target", "pad_mask")
     settings = dict(world_size=world_size, batch_size=batch_size, steps=steps, max_len=max_len, seed=seed)

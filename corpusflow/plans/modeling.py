@@ -18,6 +18,7 @@ from corpusflow.operators import quality as Q
 from corpusflow.operators import tokenize as TK
 from corpusflow.operators.positions import spread_for_cpu
 from corpusflow.operators.vocab import BOS, PAD, SEP, special_id
+from corpusflow.plans.feed import batch_lengths, collated_bytes
 from corpusflow.sources.sinks import write_table
 from corpusflow.workspace import job_folder, read_table
 
@@ -64,10 +65,7 @@ def cross_entropy_loss(spark: SparkSession, root: str, load_model=None, eps: flo
     """Per rank: mean smoothed loss over all non-padding targets of the shifted batches."""
     load_model = load_model or token_vector_model(spark, root)
     pad = special_id(read_table(spark, root, "vocab"), PAD)
-    crawl = read_table(spark, root, "crawl_docs").select("doc_id", "shard", "line_no", "text")
-    batched = FD.assign_batches(FD.assign_shards(FD.number_corpus(crawl), 4), 16)
-    batched = batched.withColumn("ids", K.utf8_byte_ids("text", 512))
-    shifted = FD.shift_targets(FD.collate(batched, pad, 512))
+    shifted = FD.shift_targets(collated_bytes(spark, root, batch_lengths(spark, root)))
     per_row = M.target_losses(shifted.select("rank", "input", "target"), load_model, pad, eps, keep=("rank",))
     agg = per_row.groupBy("rank").agg(F.sum("n_targets").alias("n_targets"), F.sum("loss_sum").alias("loss_sum"))
     return agg.select("rank", "n_targets", "loss_sum", F.try_divide("loss_sum", F.col("n_targets").cast("double")).alias("loss"))

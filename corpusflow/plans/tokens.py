@@ -76,7 +76,8 @@ def clean_tokenize_export(spark: SparkSession, root: str, max_len: int = 512) ->
     pad = voc.ids[PAD]
     crawl = read_table(spark, root, "crawl_docs").select("doc_id", "source", "text")
     kept = spread_for_cpu(Q.clean_and_gate(crawl))
-    ids = kept.withColumn("__ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
+    # One id more than is kept tells whether the text was longer.
+    ids = kept.withColumn("__ids", TK.bpe_ids_udf(spark, voc, max_len + 1)(F.col("text")))
     out = ids.select(
         "doc_id",
         "source",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -69,6 +71,24 @@ def test_hot_copy_group_is_split_and_numbered(spark):
     assert ordered == sorted(ordered)
 
 
+def test_texts_are_shuffled_once_at_most(spark, data_dir, capsys):
+    """Ordering, dealing and batching move keys; a text crosses the network in one exchange."""
+    for job in (feed.assign_batches, feed.mix_and_shard_feed, feed.collate_batches):
+        job(spark, f"{data_dir}/sf0.001").explain("formatted")
+        exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        assert exchanges
+        assert sum("text#" in columns for columns in exchanges) <= 1
+
+
+def test_equal_rows_keep_their_own_texts(spark, tables):
+    """Copies that agree in every ordering column get different positions, each with one text."""
+    n = 500
+    crawl = pd.DataFrame({"doc_id": [7] * n, "source": "s", "shard": "f", "line_no": [3] * n, "text": [f"t{i}" for i in range(n)]})
+    got = rows(feed.assign_batches(spark, tables(crawl_docs=crawl), 4, 16), "pos", "text")
+    assert [p for p, _ in got] == list(range(n))
+    assert sorted(t for _, t in got) == sorted(crawl.text)
+
+
 def test_shard_laws(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     sh = feed.assign_shards(spark, root)
