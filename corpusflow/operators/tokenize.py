@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL, PRETOKEN_PATTERN, SPACE_SYMBOL, SYMBOL_OF_BYTE
 from corpusflow.operators.vocab import UNK
+from corpusflow.worker_cache import built_once
 from corpusflow.workspace import ensure_importable
 
 MAX_VOCAB_ROWS = 2_000_000
@@ -189,18 +190,6 @@ class Decoder:
         return "".join(out)
 
 
-_WORKER_CACHE: dict[str, object] = {}
-
-
-def _cached(key, bc, build):
-    """One object per Python worker and broadcast vocabulary (workers are reused)."""
-    obj = _WORKER_CACHE.get(key)
-    if obj is None:
-        obj = build(bc.value)
-        _WORKER_CACHE[key] = obj
-    return obj
-
-
 def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary, limit: int | None = None):
     """A pandas UDF text -> array<int> of BPE ids (no BOS/EOS added), the first ``limit`` if given."""
     ensure_importable(spark)
@@ -209,7 +198,7 @@ def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary, limit: int | None = None
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def bpe_ids(texts: pd.Series) -> pd.Series:
-        enc = _cached(key, bc, BpeEncoder)
+        enc = built_once(key, lambda: BpeEncoder(bc.value))
         return pd.Series([None if t is None else np.asarray(enc.encode(t, limit), dtype=np.int32) for t in texts])
 
     return bpe_ids
@@ -223,7 +212,7 @@ def decode_udf(spark: SparkSession, vocab: Vocabulary):
 
     @F.pandas_udf(StringType())
     def decode(ids: pd.Series) -> pd.Series:
-        dec = _cached(key, bc, Decoder)
+        dec = built_once(key, lambda: Decoder(bc.value))
         return pd.Series([None if x is None else dec.decode(x) for x in ids], dtype=object)
 
     return decode

@@ -49,7 +49,8 @@ def score_sequences(spark: SparkSession, root: str, load_model=None, eps: float
 
 
 def corpus_perplexity(spark: SparkSession, root: str, load_model=None, max_len: int = 512) -> DataFrame:
-    """Per source: true per-token perplexity (no smoothing) of the texts the gate keeps."""
+    """Per source: true per-token perplexity (no smoothing) of the texts the gate keeps. A source
+    of which it keeps none has zero counts and null figures."""
     load_model = load_model or token_vector_model(spark, root)
     scored = M.score_sequences(_crawl_ids(spark, root, max_len, gated=True), load_model, 0.0, keep=("doc_id", "source"))
     agg = scored.groupBy("source").agg(
@@ -57,6 +58,8 @@ def corpus_perplexity(spark: SparkSession, root: str, load_model=None, max_len:
         F.sum("n_targets").alias("n_targets"),
         F.sum("loss_sum").alias("__loss"),
     )
+    sources = read_table(spark, root, "crawl_docs").select("source").distinct()
+    agg = sources.join(agg, "source", "left").fillna(0, ["docs", "n_targets"])
     mean = F.when(F.col("n_targets") > 0, F.col("__loss") / F.col("n_targets"))
     return agg.select("source", "docs", "n_targets", mean.alias("mean_loss"), F.exp(mean).alias("perplexity"))
 

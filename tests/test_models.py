@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+import pandas as pd
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from corpusflow.operators import models as M
 from corpusflow.operators import tokenize as TK
-from corpusflow.plans import modeling
+from corpusflow.plans import feed, modeling
 from corpusflow.workspace import read_table
 from tests.conftest import rows
 
@@ -111,3 +117,96 @@ def test_prompt_completion_job_replays_in_python(spark, data_dir):
         assert row.prompt == text
         assert list(row.ids) == s and list(row.new_ids) == s[start:]
         assert row.completion == dec.decode(s[start:])
+
+
+class PrefixSumLoader:
+    """Loads a model without shortcuts whose logits depend on all real tokens so far, so wrong
+    masks or lost context change its results. ``calls`` counts the batches it is given."""
+
+    def __init__(self, calls=None, max_context=None):
+        self.calls, self.max_context = calls, max_context
+
+    def __call__(self):
+        loader = self
+
+        class Model:
+            vocab_size = 11
+            max_context = loader.max_context
+
+            def logits(self, ids, pad_mask):
+                if loader.calls is not None:
+                    loader.calls.add(1)
+                seen = np.cumsum(np.where(pad_mask, 1000, ids + 1), axis=-1)
+                return np.sin(seen[..., None] * (1.0 + np.arange(self.vocab_size)))
+
+        return Model()
+
+
+def alone(ids):
+    ids = np.asarray(ids)[None, :]
+    return PrefixSumLoader()().logits(ids, np.zeros_like(ids, dtype=bool))[0]
+
+
+def test_plain_model_in_padded_batches(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rng = np.random.default_rng(5)
+    seqs = {k: rng.integers(0, 11, size=1 + k % 9).tolist() for k in range(60)}
+    df = spark.createDataFrame(list(seqs.items()), "prompt_id long, ids array<int>").coalesce(1)
+    calls = spark.sparkContext.accumulator(0)
+    load = PrefixSumLoader(calls)
+
+    scored = M.score_sequences(df, load, 0.01, keep=("prompt_id",)).collect()
+    assert 0 < calls.value < len(seqs) / 4
+    for k, loss, n in scored:
+        assert n == len(seqs[k]) - 1
+        assert np.isclose(loss, M.token_losses(alone(seqs[k])[:-1], np.array(seqs[k][1:], dtype=int), 0.01).sum())
+
+    none = np.array([], dtype=int)
+    for k, probs in M.next_token_probs(df, load).collect():
+        assert np.allclose(probs, M.softmax_next(alone(seqs[k])[-1:], none, 1.0)[0])
+
+    for k, ids, new in M.generate(df, load, steps=4).collect():
+        expected = list(seqs[k])
+        for _ in range(4):
+            expected.append(int(np.argmax(M.softmax_next(alone(expected)[-1:], none, 1.0)[0])))
+        assert ids == expected and new == expected[-4:]
+
+
+def test_longer_than_the_context_is_refused(spark):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    df = spark.createDataFrame([(1, [1, 2, 3, 4])], "prompt_id long, ids array<int>")
+    load = PrefixSumLoader(max_context=4)
+    assert M.next_token_probs(df, load).count() == 1
+    assert M.generate(df, load, steps=1).count() == 1
+    with pytest.raises(Exception, match="exceeds the model's context of 4"):
+        M.generate(df, load, steps=2).collect()
+
+
+def test_encoded_crawl_equals_prefix_means(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    vectors = M.collect_vectors(read_table(spark, root, "token_vectors"))
+    texts = read_table(spark, root, "crawl_docs").where("text is not null").dropDuplicates(["doc_id"]).limit(20)
+    ids = texts.selectExpr("doc_id", "text").toPandas()
+    wanted = {d: np.frombuffer(t.encode()[:512], dtype=np.uint8) for d, t in zip(ids.doc_id, ids.text)}
+    got = modeling.encode_sequences(spark, root).where(F.col("doc_id").isin([int(d) for d in wanted]))
+    for doc_id, pos, hidden in got.collect():
+        assert np.allclose(hidden, vectors[wanted[doc_id][: pos + 1]].mean(axis=0), atol=1e-4)
+
+
+def test_cross_entropy_counts_every_real_target(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    m = model(spark, root)
+    slots = feed.assign_batches(spark, root).toPandas()
+    for rank, n_targets, loss_sum, loss in rows(modeling.cross_entropy_loss(spark, root)):
+        seqs = [np.frombuffer(t.encode()[:512], dtype=np.uint8).astype(int) for t in slots.text[slots["rank"] == rank]]
+        losses = [M.token_losses(m.logits(s[None, :])[0, :-1], s[1:], 0.01).sum() for s in seqs if len(s) > 1]
+        assert n_targets == sum(max(len(s) - 1, 0) for s in seqs)
+        assert np.isclose(loss_sum, sum(losses)) and np.isclose(loss, sum(losses) / n_targets)
+
+
+def test_perplexity_lists_sources_without_kept_texts(spark, tables, data_dir):
+    crawl = pd.DataFrame({"doc_id": [1, 2], "source": ["good", "bad"], "text": ["plain words " * 40, "<div>"]})
+    vectors = pd.read_parquet(f"{data_dir}/sf0.001/token_vectors.parquet")
+    got = {r.source: r for r in modeling.corpus_perplexity(spark, tables(crawl_docs=crawl, token_vectors=vectors)).collect()}
+    assert got["good"].docs == 1 and got["good"].perplexity > 0
+    assert tuple(got["bad"]) == ("bad", 0, 0, None, None)
