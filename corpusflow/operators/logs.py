@@ -6,11 +6,12 @@ of :mod:`corpusflow.operators.ordered`, so one very long run is split over many
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions import logs as L
 from corpusflow.operators.ordered import carry_forward, number_within, trailing
+from corpusflow.operators.positions import BLOCK_WIDTH
 from corpusflow.operators.quality import bind
 
 STEP_COLUMNS = ["run_id", "line_no", "epoch", "step", "loss", "lr", "time_s"]
@@ -77,6 +78,36 @@ def loss_by_epoch(steps: DataFrame) -> DataFrame:
     return agg.withColumn("perplexity", F.exp("loss_mean"))
 
 
+def compare_loss_curves(steps: DataFrame, width: int = BLOCK_WIDTH) -> DataFrame:
+    """Every run's real loss at each step beside the lowest finite loss of all runs at that step.
+
+    A resumed run goes back and prints steps again, so a line counts only if every later line of its
+    run has a higher step. That is judged in blocks of ``width`` lines, with the lowest step of all
+    later blocks, so a long run is spread over many tasks.
+    """
+    blocked = steps.withColumn("__blk", F.floor(F.col("line_no") / width))
+    lowest = blocked.groupBy("run_id", "__blk").agg(F.min("step").alias("__low"))
+    # Negated order: what comes later in the run precedes the row, which Spark sums up in one pass.
+    later_blocks = Window.partitionBy("run_id").orderBy(-F.col("__blk")).rangeBetween(Window.unboundedPreceding, -1)
+    later_lines = Window.partitionBy("run_id", "__blk").orderBy(-F.col("line_no")).rangeBetween(Window.unboundedPreceding, -1)
+    after = lowest.select("run_id", "__blk", F.min("__low").over(later_blocks).alias("__after"))
+    judged = blocked.join(after, ["run_id", "__blk"]).withColumn(
+        "__next", F.least(F.min("step").over(later_lines), F.col("__after"))
+    )
+    kept = judged.where("__next is null or step < __next").dropDuplicates(["run_id", "step"])
+    at_step = Window.partitionBy("step")
+    finite = F.when(_finite(F.col("loss")), F.col("loss"))
+    return kept.select(
+        "run_id",
+        "step",
+        "epoch",
+        "loss",
+        F.count("*").over(at_step).alias("runs"),
+        F.min(finite).over(at_step).alias("best_loss"),
+        (finite - F.min(finite).over(at_step)).alias("gap"),
+    )
+
+
 def rolling_loss(steps: DataFrame, every: int = 100, n: int = 6) -> DataFrame:
     """The trainer's trailing loss: steps that are multiples of ``every``, each averaged with
     up to ``n - 1`` earlier kept steps of the run (ordered by line_no, across epochs)."""

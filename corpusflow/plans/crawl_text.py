@@ -171,8 +171,8 @@ FROM crawl_docs GROUP BY source
 
 
 def write_corpus_table(spark: SparkSession, root: str) -> DataFrame:
-    """The normalised, gated crawl written as a table partitioned by source (a rerun
-    replaces it) and read back."""
+    """The normalised, gated crawl written as a table partitioned by source
+    and read back."""
     from corpusflow.sources.sinks import write_table
     from corpusflow.workspace import job_folder
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions import tokens as K
 from corpusflow.operators import feed as FD
+from corpusflow.operators import tokenize as TK
 from corpusflow.operators.vocab import BOS, PAD, special_id
 from corpusflow.sources.row_keys import ROW_KEY, read_keyed
 from corpusflow.sources.sinks import write_table
@@ -172,6 +173,42 @@ def mix_and_shard_feed(
     return with_text(spark, root, epoch).select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "text")
 
 
+def epoch_coverage_report(
+    spark: SparkSession,
+    root: str,
+    world_size: int = 4,
+    batch_size: int = 16,
+    steps: int = 10000,
+    max_len: int = 512,
+    seed: int = 42,
+) -> DataFrame:
+    """Per mixed source: how many of its documents and BPE tokens an epoch trains on, as every epoch
+    repeats the same batches. A copied document counts once, except in ``tokens_trained``."""
+    voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
+    texts = read_keyed(spark, root, "crawl_docs").filter(F.col("source").isin(MIX_SOURCES) & F.col("text").isNotNull())
+    lengths = texts.select(*ROW_KEY, "source", "doc_id", F.size(TK.bpe_ids_udf(spark, voc)(F.col("text"))).alias("n"))
+    epoch = _mixed_epoch(spark, root, world_size, batch_size, steps, seed)
+    drawn = epoch.groupBy(*ROW_KEY).agg(F.count("*").alias("slots"))
+    per_doc = (
+        lengths.join(drawn, ROW_KEY, "left")
+        .groupBy("source", "doc_id")
+        .agg(F.max("n").cast("long").alias("n"), F.coalesce(F.sum("slots"), F.lit(0)).alias("slots"))
+        .withColumn("cut", F.least("n", F.lit(max_len)))
+    )
+    seen = F.col("slots") > 0
+    per_source = per_doc.groupBy("source").agg(
+        F.count("*").alias("docs"),
+        F.count(F.when(seen, 1)).alias("docs_seen"),
+        F.sum("n").alias("tokens"),
+        F.sum(F.when(seen, F.col("cut")).otherwise(0)).alias("tokens_seen"),
+        F.sum(F.col("cut") * F.col("slots")).alias("tokens_trained"),
+    )
+    sources = spark.createDataFrame([(s,) for s in MIX_SOURCES], "source string")
+    return sources.join(per_source, "source", "left").fillna(0).withColumn(
+        "coverage", F.try_divide(F.col("tokens_seen").cast("double"), F.col("tokens").cast("double"))
+    )
+
+
 def tokenize_bytes(spark: SparkSession, root: str) -> DataFrame:
     """UTF-8 byte ids of every crawl text (the default tokenizer), with their count."""
     df = crawl(spark, root).filter(F.col("text").isNotNull())
@@ -439,9 +476,7 @@ def training_feed_export(
     """The whole training feed: mix the sources by weight, deal slots to ranks, drop empty
     records, batch, cut the epoch, tokenise with the BPE vocabulary, pad to each batch's
     longest row, shift into next-token examples, and write one folder per rank sorted by
-    batch and slot (a rerun replaces it). Returns the examples read back."""
-    from corpusflow.operators import tokenize as TK
-
+    batch and slot. Returns the examples read back."""
     voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
     pad = voc.ids[PAD]
     epoch = _mixed_epoch(spark, root, world_size, batch_size, steps, seed)

@@ -7,6 +7,8 @@ model (a picklable loader returning an object with the same interface) can repla
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from corpusflow.operators import feed as FD
 from corpusflow.operators import models as M
 from corpusflow.operators import quality as Q
 from corpusflow.operators import tokenize as TK
+from corpusflow.operators.decoder import Decoder, collect_weights
 from corpusflow.operators.positions import spread_for_cpu
 from corpusflow.operators.vocab import BOS, PAD, SEP, special_id
 from corpusflow.plans.feed import batch_lengths, collated_bytes
@@ -64,6 +67,44 @@ def corpus_perplexity(spark: SparkSession, root: str, load_model=None, max_len:
     return agg.select("source", "docs", "n_targets", mean.alias("mean_loss"), F.exp(mean).alias("perplexity"))
 
 
+def compare_checkpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved checkpoint and source: the perplexity of held-out texts, to choose the checkpoint to keep.
+
+    A text is scored in windows as long as the model's context, each from position 0. Sources
+    without any target have null figures."""
+    weights = read_table(spark, root, "model_weights")
+    texts = read_table(spark, root, "heldout_docs").where("text is not null")
+    docs = texts.groupBy("source").agg(F.count("*").alias("docs"))
+    scored = []
+    for row in weights.select("checkpoint").distinct().orderBy("checkpoint").collect():
+        parameters = collect_weights(weights.where(F.col("checkpoint") == row.checkpoint))
+        context = Decoder(parameters).max_context
+        losses = M.target_losses(
+            _windows(texts, context), M.model_loader(spark, Decoder, parameters), pad_id=-1, eps=0.0, keep=("source",)
+        )
+        sums = losses.groupBy("source").agg(F.sum("n_targets").alias("n_targets"), F.sum("loss_sum").alias("loss_sum"))
+        scored.append(docs.join(sums, "source", "left").withColumn("checkpoint", F.lit(row.checkpoint)))
+    loss = F.try_divide("loss_sum", F.col("n_targets").cast("double"))
+    return reduce(DataFrame.unionByName, scored).select(
+        "checkpoint",
+        "source",
+        "docs",
+        F.coalesce("n_targets", F.lit(0)).alias("n_targets"),
+        loss.alias("loss"),
+        F.exp(loss).alias("perplexity"),
+    )
+
+
+def _windows(texts: DataFrame, length: int) -> DataFrame:
+    """source, input, target: the texts' byte ids in windows of ``length``; a target is the id after its input."""
+    ids = texts.select("source", K.utf8_byte_ids("text").alias("ids")).where(F.size("ids") > 1)
+    starts = ids.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("ids") - 1, F.lit(length))))
+    size = F.least(F.lit(length), F.size("ids") - F.col("start"))
+    return starts.select(
+        "source", F.slice("ids", F.col("start"), size).alias("input"), F.slice("ids", F.col("start") + 1, size).alias("target")
+    )
+
+
 def cross_entropy_loss(spark: SparkSession, root: str, load_model=None, eps: float = 0.01) -> DataFrame:
     """Per rank: mean smoothed loss over all non-padding targets of the shifted batches."""
     load_model = load_model or token_vector_model(spark, root)

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions import text as T
@@ -38,6 +38,20 @@ def tokenize_bpe(spark: SparkSession, root: str, tokenizer_path: str | None = No
     return df.select("doc_id", "ids", F.size("ids").alias("n_tokens"))
 
 
+def vocab_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often the crawl uses each vocabulary entry, and in how many documents, to find tokens
+    that a model could not learn. Unused entries are listed with zeros."""
+    _, df = _bpe(spark, root)
+    used = df.select("doc_id", F.explode("ids").alias("token_id"))
+    # Counting per document first spreads a token that is in every text over all tasks.
+    per_doc = used.groupBy("token_id", "doc_id").agg(F.count("*").alias("n"))
+    per_token = per_doc.groupBy("token_id").agg(F.sum("n").alias("occurrences"), F.count("*").alias("docs"))
+    vocab = read_table(spark, root, "vocab").select("token_id", "token")
+    listed = vocab.join(per_token, "token_id", "left").fillna(0, ["occurrences", "docs"])
+    total = F.sum("occurrences").over(Window.partitionBy())
+    return listed.withColumn("share", F.try_divide(F.col("occurrences").cast("double"), total.cast("double")))
+
+
 def detokenize(spark: SparkSession, root: str) -> DataFrame:
     """Text of [BOS] + BPE ids + [PAD]: byte symbols decoded, special tokens kept."""
     voc, df = _bpe(spark, root)

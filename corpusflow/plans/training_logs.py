@@ -28,6 +28,11 @@ def loss_by_epoch(spark: SparkSession, root: str) -> DataFrame:
     return L.loss_by_epoch(L.parse_training_log(run_logs(spark, root)))
 
 
+def compare_loss_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Runs compared at equal steps, without the steps that a resumed run printed again."""
+    return L.compare_loss_curves(L.parse_training_log(run_logs(spark, root)))
+
+
 def rolling_loss(spark: SparkSession, root: str, every: int = 100, n: int = 6) -> DataFrame:
     """Per run, the trainer's trailing mean of its kept losses."""
     return L.rolling_loss(L.parse_training_log(run_logs(spark, root)), every, n)
@@ -67,6 +72,16 @@ _STEPS = f"""steps AS (
   WHERE epoch IS NOT NULL AND step IS NOT NULL AND loss IS NOT NULL AND lr IS NOT NULL AND time_s IS NOT NULL)"""
 
 PARSE_TRAINING_LOGS_SQL = f"WITH {_STEPS} SELECT * FROM steps"
+COMPARE_LOSS_CURVES_SQL = f"""
+WITH {_STEPS},
+kept AS (
+  SELECT DISTINCT run_id, step, epoch, loss FROM steps s
+  WHERE NOT EXISTS (FROM steps l WHERE l.run_id = s.run_id AND l.line_no > s.line_no AND l.step <= s.step)),
+best AS (
+  SELECT step, count(*) AS runs, min(loss) FILTER (WHERE isfinite(loss)) AS best_loss FROM kept GROUP BY step)
+SELECT run_id, step, epoch, loss, runs, best_loss, CASE WHEN isfinite(loss) THEN loss - best_loss END AS gap
+FROM kept JOIN best USING (step)
+"""
 LOSS_SUMMARY_SQL = f"""
 WITH {_STEPS}, runs AS (SELECT DISTINCT run_id FROM run_logs)
 SELECT r.run_id, count(s.step) AS n, sum(s.loss) AS loss_sum, sum(s.loss) / count(s.step) AS loss_mean,

@@ -1,7 +1,8 @@
-"""Durable table sinks. Every write replaces the previous output of the same job."""
+"""Durable table sinks. Every write gets a folder of its own, so earlier results stay readable."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as Parquet under ``path`` (replacing it) and return the table read back.
+    """Write ``df`` as Parquet into a new folder under ``path`` and return the table read back.
 
     With ``sort_by``, rows are range-partitioned on (partition columns, sort columns) and
     sorted inside each task, so each partition folder holds files whose rows are in order
@@ -23,7 +24,8 @@ def write_table(
     if sort_by:
         keys = [*partition_by, *sort_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite")
+    path = f"{path}/{uuid.uuid4().hex}"
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -88,8 +88,8 @@ def stream_tokenize_shards(spark: SparkSession, root: str, world_size: int = 4,
 def stream_log_summary(spark: SparkSession, root: str) -> DataFrame:
     """A per-run summary of the step lines kept up to date as console lines arrive.
 
-    The running aggregate lives in the checkpointed state store; every micro-batch replaces
-    the summary table with the complete current result (idempotent per batch id).
+    The running aggregate lives in the checkpointed state store. Every micro-batch appends the
+    complete current result under its number; readers take the latest, once per run.
     """
     folder = job_folder(spark, "stream_log_summary", root)
     lines = _stream(spark, root, "run_logs")
@@ -104,7 +104,7 @@ def stream_log_summary(spark: SparkSession, root: str) -> DataFrame:
     table = f"{folder}/summary"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
     q = (
         summary.writeStream.outputMode("complete")
@@ -114,6 +114,8 @@ def stream_log_summary(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(table).select(
+    published = spark.read.parquet(table)
+    latest = published.join(F.broadcast(published.agg(F.max("batch_id").alias("batch_id"))), "batch_id")
+    return latest.dropDuplicates(["run_id"]).select(
         "run_id", "step_lines", "max_step", "min_loss", "last_loss", "last_logged_at"
     )

@@ -37,8 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str, **settings: object) -> str:
-    """A stable folder for one job over the given inputs with the given settings, so reruns replace
-    their own output and no other. Inputs named by a URI are taken as they are."""
+    """A stable folder for one job over the given inputs with the given settings: streams find their
+    checkpoints there again, and tables are kept apart. Inputs named by a URI are taken as they are."""
     places = [i if ":/" in i else os.path.abspath(i) for i in inputs]
     parts = [*places, *(f"{k}={settings[k]!r}" for k in sorted(settings))]
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:12]
