@@ -9,12 +9,15 @@ and cleaning job applies unchanged:
 * CSV, whole-file JSON and plain text cannot be split inside a file; they are read one file
   per row (``wholetext``) and parsed in parallel across files.
 
-``load_corpus`` picks the reader by suffix, case-sensitively, and ignores other suffixes.
+``load_corpus`` picks the reader by suffix, case-sensitively, and ignores other suffixes. All
+files of one kind are read by one job, however many paths are given. Paths name single files
+and are taken literally: spaces, brackets and stars mean themselves.
 The text source skips a UTF-8 byte-order mark at the start of a file.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,8 @@ from corpusflow.operators import quality as Q
 from corpusflow.operators.positions import BLOCK_WIDTH, dense_positions
 from corpusflow.sources import files as FS
 from corpusflow.sources import jsonl as J
+from corpusflow.sources.sinks import write_table
+from corpusflow.workspace import checkpoint_root
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -31,25 +36,37 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _check_exist(spark: SparkSession, paths: list[str]) -> None:
+def _locate(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Each path's full address as Spark reports it; raises ``FileNotFoundError`` for a missing file."""
     sc = spark.sparkContext
-    jvm = sc._jvm
+    found = {}
     for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if not hp.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hp):
+        hp = sc._jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(hp):
             raise FileNotFoundError(p)
+        found[p] = fs.makeQualified(hp).toUri().toString().replace(":///", ":/")
+    return found
 
 
-def jsonl_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(file, line_no, line): every physical line of the JSONL files, blank ones included."""
-    paths = _as_list(paths)
-    _check_exist(spark, paths)
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"),
+def _read_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+    """The files' text with ``file``, the path as it was given."""
+    located = _locate(spark, paths)
+    given = spark.createDataFrame([(u, p) for p, u in located.items()], "address string, file string")
+    literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in located]
+    text = spark.read.text(literal, **options).select(
+        F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/")).alias("address"),
         F.col("_metadata.file_block_start").alias("__split"),
         F.monotonically_increasing_id().alias("__read"),
-        F.col("value").alias("line"),
+        "value",
     )
+    # The list of paths comes from the caller's memory, so it can be broadcast.
+    return text.join(F.broadcast(given), "address").drop("address")
+
+
+def jsonl_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(file, line_no, line): every physical line of the JSONL files, blank ones included."""
+    raw = _read_text(spark, _as_list(paths)).withColumnRenamed("value", "line")
     numbered = dense_positions(
         raw, ["__split", "__read"], within=["file"], blocks=["__split"], out="line_no"
     )
@@ -58,10 +75,8 @@ def jsonl_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(file_id, path, body): one row per file, ``file_id`` the file's rank in path order."""
-    paths = _as_list(paths)
-    _check_exist(spark, paths)
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
+    files = _read_text(spark, _as_list(paths), wholetext=True).select(
+        F.col("file").alias("path"), F.col("value").alias("body")
     )
     return dense_positions(files, ["path"], out="file_id").select("file_id", "path", "body")
 
@@ -84,41 +99,36 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def load_corpus(
-    spark: SparkSession, paths: str | Sequence[str], on_missing_text: str = "raise"
+    spark: SparkSession, paths: str | Sequence[str], on_missing_text: str = "raise", set_aside_to: str | None = None
 ) -> DataFrame:
     """One cleaned corpus from JSONL, JSON and CSV files: normalised, empty texts dropped,
-    concatenated in argument order, then file order: (pos, path, record_no, text).
+    concatenated in argument order, then file order: (pos, path, record_no, text). A path given
+    twice is read twice.
 
     A missing path raises ``FileNotFoundError``. A JSON or CSV file without a ``text``
-    column raises ``ValueError`` (``on_missing_text="raise"``) or is skipped (``"skip"``).
+    column raises ``ValueError`` (``on_missing_text="raise"``) or is skipped (``"skip"``). The files
+    set aside are written, with their reasons, as a table under ``set_aside_to`` if that is given.
     """
     paths = _as_list(paths)
-    _check_exist(spark, paths)
-    parts = []
-    for arg_no, p in enumerate(paths):
-        if p.endswith(".jsonl"):
-            rows = read_jsonl(spark, p).select(
-                F.col("file").alias("path"), F.col("line_no").alias("record_no"), "text"
-            )
-        elif p.endswith(".json") or p.endswith(".csv"):
-            parsed = read_table_files(spark, p)
-            if on_missing_text == "raise":
-                bad = parsed.filter(F.col("set_aside").isNotNull()).select("path", "set_aside").first()
-                if bad is not None:
-                    raise ValueError(f"{bad['path']}: {bad['set_aside']}")
-            rows = parsed.filter(F.col("set_aside").isNull()).select("path", "record_no", "text")
-        else:
-            continue
-        parts.append(rows.withColumn("arg_no", F.lit(arg_no)))
-    if not parts:
-        return spark.createDataFrame([], "pos long, path string, record_no long, text string")
-    corpus = parts[0]
-    for other in parts[1:]:
-        corpus = corpus.unionByName(other)
-    cleaned = Q.drop_empty(corpus)
+    _locate(spark, paths)
+    lines = [p for p in paths if p.endswith(".jsonl")]
+    tables = [p for p in paths if p.endswith((".json", ".csv"))]
+    corpus = spark.createDataFrame([], "path string, record_no long, text string")
+    if lines:
+        corpus = corpus.unionByName(read_jsonl(spark, lines).select(F.col("file").alias("path"), F.col("line_no").alias("record_no"), "text"))
+    if tables:
+        checkpoint_root(spark)
+        parsed = read_table_files(spark, tables).checkpoint()  # parsed once for the listing and the rows
+        aside = parsed.filter(F.col("set_aside").isNotNull()).select("path", F.col("set_aside").alias("reason"))
+        if set_aside_to is not None:
+            write_table(aside, set_aside_to)
+        if on_missing_text == "raise" and (bad := aside.first()) is not None:
+            raise ValueError(f"{bad['path']}: {bad['reason']}")
+        corpus = corpus.unionByName(parsed.filter(F.col("set_aside").isNull()).select("path", "record_no", "text"))
+    order = spark.createDataFrame(list(enumerate(paths)), "arg_no long, path string")
     numbered = dense_positions(
-        cleaned,
-        ["arg_no", "path", "record_no"],
-        blocks=[F.col("arg_no"), F.col("path"), F.floor(F.col("record_no") / BLOCK_WIDTH)],
+        Q.drop_empty(corpus).join(F.broadcast(order), "path"),
+        ["arg_no", "record_no"],
+        blocks=["arg_no", F.floor(F.col("record_no") / BLOCK_WIDTH)],
     )
     return numbered.select("pos", "path", "record_no", "text")

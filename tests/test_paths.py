@@ -84,3 +84,19 @@ def test_load_corpus_errors(spark, folder):
     with pytest.raises(ValueError):
         P.load_corpus(spark, str(folder / "e.csv"))
     assert P.load_corpus(spark, str(folder / "e.csv"), on_missing_text="skip").count() == 0
+
+
+def test_paths_are_literal_and_may_repeat(spark, folder):
+    odd = folder / "set [1] *{a}% é.jsonl"
+    odd.write_text('{"text":"odd name"}\n', encoding="utf-8")
+    (folder / "set 1 x.jsonl").write_text('{"text":"not asked for"}\n', encoding="utf-8")
+    args = [str(odd), str(folder / "d.json"), str(odd)]
+    got = [tuple(r) for r in P.load_corpus(spark, args).orderBy("pos").collect()]
+    assert got == [(0, args[0], 0, "odd name"), (1, args[1], 0, "col zero"), (2, args[1], 2, "col two"), (3, args[0], 0, "odd name")]
+
+
+def test_set_aside_files_are_listed(spark, folder, tmp_path):
+    listing = str(tmp_path / "listing")
+    P.load_corpus(spark, [str(folder / "e.csv"), str(folder / "c.csv")], "skip", listing)
+    aside = spark.read.option("recursiveFileLookup", "true").parquet(listing).collect()
+    assert [r.path for r in aside] == [str(folder / "e.csv")] and aside[0].reason
