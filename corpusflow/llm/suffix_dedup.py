@@ -14,6 +14,8 @@ share theirs, so a text falls into short runs of strings with one anchor:
    anchor and its suffixes are sorted: multikey quicksort, eight bytes at a time, to a shallow
    depth, then blind tries for the groups that still agree. Strings that agree for all 200 bytes
    are repeats.
+3. A passage that stands in very many different texts has more runs than one task can sort. The
+   strings of such anchors are counted by their hashes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ LENGTH = 200
 ANCHOR = 32
 SHALLOW = 32
 SORTED_BYTES = 1 << 22
+#: Different runs of one anchor that are sorted together, at about 6 KB each.
+SORTED_RUNS = 20_000
 
 
 def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -55,6 +59,17 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, last, anchors[first], hashes[anchors[first]], hasher(first, last + LENGTH)
 
 
+def strings_at(data: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, anchor hash and own hash of every ``LENGTH``-byte string whose anchor is one of ``anchors``."""
+    first, last, _, anchor, _ = anchor_runs(data)
+    mine = np.isin(anchor, anchors)
+    sizes = (last - first + 1)[mine]
+    if not len(sizes):
+        return tuple(np.zeros(0, t) for t in ("i8", "u8", "u8"))
+    starts = np.arange(sizes.sum()) + np.repeat(first[mine] - np.cumsum(sizes) + sizes, sizes)
+    return starts, np.repeat(anchor[mine], sizes), ByteHasher(data)(starts, starts + LENGTH)
+
+
 def _split(order: np.ndarray, group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort suffixes by ``key`` within their group, divide groups by it, and drop groups of one.
 
@@ -125,7 +140,8 @@ def _sort_runs(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), as_text: bool = False
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), as_text: bool = False,
+    sorted_runs: int = SORTED_RUNS,
 ) -> DataFrame:
     """Every row's text without its repeated passages.
 
@@ -133,6 +149,7 @@ def remove_repeats(
     removed stretches) and ``kept``, the remaining bytes put together; with ``as_text`` as a string,
     without characters of which a part was removed. A null text counts as empty. Texts under 200
     bytes are kept whole. Repeated rows are copies of each other, so both lose what they share.
+    ``sorted_runs`` bounds the memory of a sort and does not change the result.
     """
     ensure_importable(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -155,7 +172,8 @@ def remove_repeats(
             })
 
     run_fields = "row_a long, row_b long, first int, last int, place int, anchor long, content long"
-    runs = rows.select("row_a", "row_b", "bytes").mapInPandas(find, run_fields)
+    hashed = rows.select("row_a", "row_b", "bytes")
+    runs = hashed.mapInPandas(find, run_fields)
     contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"))
     anchors = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n")).where("n > 1")
     # Written first: a join can split a hot anchor or run only if it does not share a stage with a sum.
@@ -166,8 +184,9 @@ def remove_repeats(
     candidates = spark.read.parquet(f"{path}/runs")
 
     whole = candidates.where("copies > 1")
-    alone = candidates.where("copies = 1").withColumn("stands_for_more", F.lit(False))
-    models = whole.where("kinds > 1").dropDuplicates(["anchor", "content"]).withColumn("stands_for_more", F.lit(True))
+    few = candidates.where(F.col("kinds") <= sorted_runs)
+    alone = few.where("copies = 1").withColumn("stands_for_more", F.lit(False))
+    models = few.where("copies > 1 and kinds > 1").dropDuplicates(["anchor", "content"]).withColumn("stands_for_more", F.lit(True))
     fields = ["first", "last", "place", "anchor", "stands_for_more"]
     wanted = alone.union(models).groupBy("row_a", "row_b").agg(F.collect_set(F.struct(*fields)).alias("runs"))
     cut = F.transform("runs", lambda r: F.struct(
@@ -197,7 +216,32 @@ def remove_repeats(
 
     span = "row_a long, row_b long, start int, end int"
     spans = whole.select("row_a", "row_b", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    spans = spans.union(texts.mapInPandas(sort, span)).groupBy("row_a", "row_b").agg(
+    spans = spans.union(texts.mapInPandas(sort, span))
+
+    # At most one anchor for every ``sorted_runs`` runs of the corpus.
+    many = spark.read.parquet(f"{path}/contents").where(F.col("kinds") > sorted_runs).select("anchor").distinct()
+    crowded = many.toPandas()["anchor"].to_numpy("i8").view("u8")
+
+    def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in few_rows(batches):
+            found = [strings_at(np.frombuffer(data, "u1"), crowded) for data in batch["bytes"]]
+            n = [len(f[0]) for f in found]
+            start, anchor, string = (np.concatenate(x) for x in zip(*found))
+            yield pd.DataFrame({
+                "row_a": np.repeat(batch["row_a"].to_numpy(), n), "row_b": np.repeat(batch["row_b"].to_numpy(), n),
+                "start": start, "anchor": anchor.view("i8"), "string": string.view("i8"),
+            })
+
+    if len(crowded):
+        fields = "row_a long, row_b long, start int, anchor long, string long"
+        hashed.mapInPandas(hash_strings, fields).write.parquet(f"{path}/strings")
+        strings = spark.read.parquet(f"{path}/strings")
+        # Written first, for the same reason as the counts of runs.
+        strings.groupBy("anchor", "string").count().where("count > 1").write.parquet(f"{path}/repeated")
+        repeated = strings.join(spark.read.parquet(f"{path}/repeated"), ["anchor", "string"], "left_semi")
+        spans = spans.union(repeated.select("row_a", "row_b", "start", (F.col("start") + LENGTH).alias("end")))
+
+    spans = spans.groupBy("row_a", "row_b").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
 

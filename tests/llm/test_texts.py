@@ -51,6 +51,17 @@ def test_repeated_passages_match_all_pairs_of_strings(odd_docs, no_docs):
     assert suffix_dedup.remove_repeats(no_docs, keep=["lang"]).count() == 0
 
 
+def test_passages_in_many_different_texts_are_found_without_one_large_sort(spark, odd_docs):
+    passage = " ".join(f"common{i}" for i in range(50))
+    texts = [f"{'left' * (i % 7)} {i * i} {passage} {i} {'right' * (i % 5)}" for i in range(60)]
+    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts, 100)), "doc_id long, text string"))
+    rows = [(i, (t or "").encode()) for i, t in texts_of(docs)]
+    want = [(i, np.frombuffer(t, "u1")[~mask].tobytes()) for (i, t), mask in zip(rows, covered([t for _, t in rows]))]
+    for sorted_runs in (1, 10):
+        got = suffix_dedup.remove_repeats(docs, sorted_runs=sorted_runs).select("doc_id", "kept").collect()
+        assert in_order((r[0], bytes(r[1])) for r in got) == in_order(want)
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.integers(0, 10**6), st.integers(1, 3))
 def test_suffix_sort_finds_equal_prefixes(seed, letters):
