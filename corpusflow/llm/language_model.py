@@ -1,16 +1,20 @@
-"""Scores of texts under a two-word Kneser-Ney model counted from the corpus.
+"""Scores of texts under a Kneser-Ney model of word sequences counted from the corpus.
 
-The model is interpolated and uses three discounts, for pairs seen once, twice and more often. A
-word's base probability comes from how many different words it follows. Tasks count the word pairs
-of their documents, Spark brings the pairs of a word together, and each group of words is written
-to the shared folder as arrays sorted by hash. Scoring tasks map these files into memory and look
-up whole batches at once, so no process loads the model.
+The model is interpolated over all lengths up to its order, by default three words, with three
+discounts for each, for sequences seen once, twice and more often. Only the longest sequences count
+by how often they occur; a shorter one counts by how many different words it follows.
+
+Tasks count the longest sequences of their documents. Those are dealt out by a hash of the whole
+sequence, so that no word or pair, however common, gathers in one task. Merging them gives partial
+sums for their contexts and for the sequences one word shorter, which are merged in turn. Each group
+is written to the shared folder as arrays sorted by hash. Scoring tasks map these files into memory
+and look up whole batches at once, so no process loads the model.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +28,8 @@ from corpusflow.llm.byte_hash import ByteHasher, mix
 from corpusflow.llm.shared_arrays import map_array, save_array
 from corpusflow.workspace import checkpoint_root, ensure_importable, read_table
 
+#: Words in the longest sequences: one word is predicted from the two before it.
+ORDER = 3
 START, END = np.uint64(1), np.uint64(2)
 GROUP_BYTES = 1 << 24
 
@@ -31,8 +37,9 @@ _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens of the texts, of the tokens before them, and the number of tokens per text.
+def tokens(texts: list[str | None], order: int = ORDER) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of all tokens of the texts, then of the tokens one, two and up to ``order - 1`` places
+    before them, and the number of tokens per text.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and one end per text.
     """
@@ -46,13 +53,16 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     counts = np.bincount(text, minlength=len(data)) + 1
     current = np.full(counts.sum(), END, "u8")
     current[np.arange(len(starts)) + text] = ByteHasher(codes)(starts, ends)
-    previous = np.concatenate([[START], current[:-1]])
-    previous[np.cumsum(counts)[:-1]] = START
-    return current, previous, counts
+    place = np.arange(len(current)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return [current, *(np.where(place >= back, np.roll(current, back), START) for back in range(1, order))], counts
 
 
-def pair_keys(current: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    return mix(current ^ mix(previous + np.uint64(0x9E3779B97F4A7C15)))
+def sequence_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash for every sequence; ``words`` has the last word of each first. A single word is its own."""
+    keys = words[-1]
+    for word in words[-2::-1]:
+        keys = mix(word ^ mix(keys + np.uint64(0x9E3779B97F4A7C15)))
+    return keys
 
 
 def _group_sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -78,11 +88,11 @@ class Model:
 
     folder: str
     groups: int
+    order: int
     train_tokens: int
     words: int
     pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    discounts: list[np.ndarray]  # by the length of the sequence, from one word
     word_left: float
 
 
@@ -101,15 +111,41 @@ def _unpack(packed: bytes, n: int, dtypes: tuple[str, ...]) -> list[np.ndarray]:
     return out
 
 
-def _by_group(groups: np.ndarray, arrays: tuple[np.ndarray, ...]) -> Iterator[tuple[int, int, bytes]]:
-    order = np.argsort(groups, kind="stable")
-    bounds = np.flatnonzero(np.diff(groups[order], prepend=-1))
-    for a, b in zip(bounds, [*bounds[1:], len(order)]):
-        yield int(groups[order[a]]), int(b - a), _pack(*(x[order[a:b]] for x in arrays))
+def _by_group(kind: str, groups: int, keys: np.ndarray, arrays: Sequence[np.ndarray]) -> pd.DataFrame:
+    """One row for each group of ``keys`` with its part of ``arrays``."""
+    group = (keys % np.uint64(groups)).astype("i8")
+    order = np.argsort(group, kind="stable")
+    bounds = np.flatnonzero(np.diff(group[order], prepend=-1))
+    rows = [
+        (kind, int(group[order[a]]), int(b - a), _pack(*(x[order[a:b]] for x in arrays)), None)
+        for a, b in zip(bounds, [*bounds[1:], len(order)])
+    ]
+    return pd.DataFrame(rows, columns=["kind", "group", "n", "packed", "figures"])
+
+
+def _save(folder: str, name: str, group: int, keys: np.ndarray, *counts: np.ndarray) -> None:
+    """Sorted ``keys`` and their counts, in the smallest type that holds them all."""
+    table = np.stack(counts, 1)
+    save_array(folder, f"{name}-{group}", keys)
+    save_array(folder, f"{name}-counts-{group}", table.astype(np.min_scalar_type(table.max(initial=0))))
+
+
+def _distinct(words: Sequence[np.ndarray], *sums: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Keys of the distinct sequences in order, their words, and the sums of each of ``sums``."""
+    keys = sequence_keys(words)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], [w[order[first]] for w in words], [np.add.reduceat(x[order], first) for x in sums]
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count a model over all rows of ``docs``. A null text counts as empty: one end token."""
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
+    """Count a model over all rows of ``docs``. A null text counts as empty: one end token.
+
+    ``order`` is the length of the longest sequences, two words or more.
+    """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
     ensure_importable(spark)
     folder = f"{checkpoint_root(spark)}/corpusflow/language_model/{uuid.uuid4().hex}"
@@ -121,67 +157,64 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
         held, rows = [], 0
 
         def counted() -> pd.DataFrame:
-            current, previous = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(pair_keys(current, previous))
-            current, previous = current[order], previous[order]
-            new = np.concatenate([[True], (current[1:] != current[:-1]) | (previous[1:] != previous[:-1])])
-            first = np.flatnonzero(new)
-            times = np.diff(first, append=len(current)).astype("u4")
-            current, previous = current[first], previous[first]
-            order = np.argsort(current, kind="stable")
-            arrays = current[order], previous[order], times[order]
-            packed = _by_group((arrays[0] % np.uint64(groups)).astype("i8"), arrays)
-            return pd.DataFrame(packed, columns=["group", "n", "packed"])
+            words = [np.concatenate(x) for x in zip(*held)]
+            keys, words, (times,) = _distinct(words, np.ones(len(words[0]), "u8"))
+            by = np.lexsort(words[::-1])  # equal words side by side compress better
+            return _by_group("sequences", groups, keys[by], [x[by] for x in (*words, times, times)])
 
         for batch in few_rows(batches):
-            current, previous, _ = tokens(list(batch["text"]))
-            held.append((current, previous))
-            rows += len(current)
+            words, _ = tokens(list(batch["text"]), order)
+            held.append(words)
+            rows += len(words[0])
             if rows >= 1 << 22:
                 yield counted()
                 held, rows = [], 0
         if held:
             yield counted()
 
-    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        arrays = [_unpack(p, n, ("u8", "u8", "u4")) for n, p in zip(parts["n"], parts["packed"])]
-        current, previous, times = (np.concatenate(x) for x in zip(*arrays))
-        order = np.lexsort((previous, current))
-        current, previous, times = current[order], previous[order], times[order].astype("u8")
-        first = np.flatnonzero(np.concatenate([[True], (current[1:] != current[:-1]) | (previous[1:] != previous[:-1])]))
-        current, previous, times = current[first], previous[first], np.add.reduceat(times, first)
-        pairs = pair_keys(current, previous)
-        order = np.argsort(pairs)
-        save_array(folder, f"pairs-{key[0]}", pairs[order])
-        save_array(folder, f"pair-counts-{key[0]}", np.minimum(times[order], 0xFFFFFFFF).astype("u4"))
-        words, seen, follows = _group_sums(current, times, np.ones(len(times), "u8"))
-        save_array(folder, f"words-{key[0]}", words)
-        save_array(folder, f"word-counts-{key[0]}", np.stack([seen, follows], 1))
-        # What each earlier word has seen here: its pairs of count 1, 2 and more, and all its tokens.
-        kinds = [(times == 1), (times == 2), (times > 2)]
-        before, *sums = _group_sums(previous, times, *(k.astype("u8") for k in kinds))
-        out = pd.DataFrame(_by_group((before % np.uint64(groups)).astype("i8"), (before, *sums)), columns=["group", "n", "packed"])
-        figures = [seen.sum(), len(words), len(pairs), *(np.sum(times == r) for r in (1, 2, 3, 4)), *(np.sum(follows == r) for r in (1, 2, 3, 4))]
-        out.loc[len(out)] = (-1, 0, b"")
-        out["figures"] = [None] * (len(out) - 1) + [np.array(figures, "i8")]
-        return out
-
-    def contexts(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        arrays = [_unpack(p, n, ("u8",) * 5) for n, p in zip(parts["n"], parts["packed"])]
-        words, *sums = _group_sums(*(np.concatenate(x) for x in zip(*arrays)))
-        save_array(folder, f"contexts-{key[0]}", words)
-        save_array(folder, f"context-counts-{key[0]}", np.stack(sums, 1))
-        return pd.DataFrame({"group": [key[0]]})
-
-    packed = "group long, n long, packed binary"
-    merged = texts.mapInPandas(count, packed).groupBy("group").applyInPandas(merge, f"{packed}, figures array<long>").checkpoint()
-    merged.where("group >= 0").groupBy("group").applyInPandas(contexts, "group long").write.format("noop").mode("overwrite").save()
-    sums = [F.sum(F.col("figures")[i]) for i in range(11)]
-    figures = [x or 0 for x in merged.where("group < 0").agg(*sums).first()]
-    word_discounts = discounts(figures[7:])
-    ones, twos = figures[7], figures[8]
-    left = word_discounts @ [0, ones, twos, figures[1] - ones - twos]
-    return Model(folder, groups, *figures[:3], discounts(figures[3:7]), word_discounts, left / max(1, figures[2]))
+    def merge_sequences(length: int, group: int, parts: pd.DataFrame) -> pd.DataFrame:
+        arrays = [_unpack(p, n, ("u8",) * (length + 2)) for n, p in zip(parts["n"], parts["packed"])]
+        *words, times, seen = (np.concatenate(x) for x in zip(*arrays))
+        keys, words, (times, seen) = _distinct(words, times, seen)
+        _save(folder, f"sequences-{length}", group, keys, times, *([seen] if length == 1 else []))
+        figures = np.zeros((order, 6), "i8")
+        figures[length - 1] = [seen.sum(), len(keys), *(np.sum(times == r) for r in (1, 2, 3, 4))]
+        out = [pd.DataFrame({"kind": ["figures"], "group": [group], "n": [0], "packed": [b""], "figures": [figures.ravel()]})]
+        if length > 1:
+            # What each context has seen here: all its tokens, and its sequences of count 1, 2 and more.
+            kinds = [(times == 1), (times == 2), (times > 2)]
+            before, *sums = _group_sums(sequence_keys(words[1:]), times, *(k.astype("u8") for k in kinds))
+            out.append(_by_group("contexts", groups, before, (before, *sums)))
+            # Nothing but the start comes before the start, so such sequences keep their own count.
+            follows = np.where(words[-2] == START, times, np.uint64(1))
+            keys, words, sums = _distinct(words[:-1], follows, seen)
+            out.append(_by_group("sequences", groups, keys, (*words, *sums)))
+        return pd.concat(out)
+
+    def merge(length: int):
+        def run(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+            kind, group = key
+            if kind == "sequences":
+                return merge_sequences(length, group, parts)
+            if kind == "contexts":
+                arrays = [_unpack(p, n, ("u8",) * 5) for n, p in zip(parts["n"], parts["packed"])]
+                _save(folder, f"contexts-{length}", group, *_group_sums(*(np.concatenate(x) for x in zip(*arrays))))
+                return parts.iloc[:0]
+            return parts.iloc[:1].assign(figures=[np.sum(np.stack(parts["figures"]), axis=0)])
+
+        return run
+
+    packed = "kind string, group long, n long, packed binary, figures array<long>"
+    merged = texts.mapInPandas(count, packed)
+    for length in range(order, 0, -1):
+        merged = merged.groupBy("kind", "group").applyInPandas(merge(length), packed)
+    sums = merged.where("kind = 'figures'").agg(*[F.sum(F.col("figures")[i]) for i in range(6 * order)]).first()
+    figures = np.array([x or 0 for x in sums]).reshape(order, 6)
+    by_length = [discounts(f[2:]) for f in figures]
+    tokens_seen, words, ones, twos = (int(x) for x in figures[0, :4])
+    left = by_length[0] @ [0, ones, twos, words - ones - twos]
+    pairs = int(figures[1, 1])
+    return Model(folder, groups, order, tokens_seen, words, pairs, by_length, left / max(1, pairs))
 
 
 class ModelReader:
@@ -199,40 +232,42 @@ class ModelReader:
                 self._files[name] = np.zeros(0, dtype)
         return self._files[name]
 
-    def find(self, kind: str, counts: str, groups: np.ndarray, keys: np.ndarray, dtype: str, width: int) -> np.ndarray:
+    def find(self, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
         """The row of counts of every key, zeros where it is unknown."""
         out = np.zeros((len(keys), width), "f8")
+        groups = (keys % np.uint64(self.model.groups)).astype("i8")
         order = np.lexsort((keys, groups))
         bounds = np.flatnonzero(np.diff(groups[order], prepend=-1))
         for a, b in zip(bounds, [*bounds[1:], len(order)]):
             mine = order[a:b]
-            known, values = (self._file(f"{n}-{groups[mine[0]]}", t) for n, t in ((kind, "u8"), (counts, dtype)))
+            known, counts = (self._file(f"{n}-{groups[mine[0]]}", t) for n, t in ((kind, "u8"), (f"{kind}-counts", "u1")))
             if len(known):
+                values = counts.view(f"u{len(counts) // (len(known) * width)}").reshape(-1, width)
                 at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
                 hit = known[at] == keys[mine]
-                out[mine[hit]] = values.reshape(-1, width)[at[hit]]
+                out[mine[hit]] = values[at[hit]]
         return out
 
     def _look_up(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """Tokens of each text, and every token's count in training, base chance and chance."""
-        m, (current, previous, counts) = self.model, tokens(texts)
-        words, word_at = np.unique(current, return_inverse=True)
-        before, before_at = np.unique(previous, return_inverse=True)
-        group = lambda keys: (keys % np.uint64(m.groups)).astype("i8")
-        seen, follows = self.find("words", "word-counts", group(words), words, "u8", 2).T
-        context = self.find("contexts", "context-counts", group(before), before, "u8", 4)
-        pairs = self.find("pairs", "pair-counts", group(current), pair_keys(current, previous), "u4", 1)[:, 0]
-
+        m = self.model
+        words, counts = tokens(texts, m.order)
         off = lambda values, by: values - by[np.minimum(values, 3).astype("i8")]
-        word = off(follows, m.word_discounts) / max(1, m.pairs) + (m.word_left if m.pairs else 1) / (m.words + 1)
-        total = np.maximum(context[:, 0], 1)
-        rest = np.where(context[:, 0] > 0, context[:, 1:] @ m.pair_discounts[1:] / total, 1)
-        chance = off(pairs, m.pair_discounts) / total[before_at] + rest[before_at] * word[word_at]
+        known, at = np.unique(words[0], return_inverse=True)
+        follows, seen = self.find("sequences-1", known, 2).T
+        chance = (off(follows, m.discounts[0]) / max(1, m.pairs) + (m.word_left if m.pairs else 1) / (m.words + 1))[at]
+        for length in range(2, m.order + 1):
+            times = self.find(f"sequences-{length}", sequence_keys(words[:length]), 1)[:, 0]
+            before, before_at = np.unique(sequence_keys(words[1:length]), return_inverse=True)
+            context = self.find(f"contexts-{length - 1}", before, 4)
+            total = np.maximum(context[:, 0], 1)
+            rest = np.where(context[:, 0] > 0, context[:, 1:] @ m.discounts[length - 1][1:] / total, 1)
+            chance = off(times, m.discounts[length - 1]) / total[before_at] + rest[before_at] * chance
         base = (seen + 0.5) / (m.train_tokens + 0.5 * (m.words + 1))
-        return counts, seen[word_at], base[word_at], chance
+        return counts, seen[at], base[at], chance
 
     def chances(self, texts: list[str | None]) -> np.ndarray:
-        """Probability of every token of the texts given the one before it."""
+        """Probability of every token of the texts given those before it."""
         return self._look_up(texts)[3]
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:

@@ -154,6 +154,45 @@ def test_model_probabilities_sum_to_one(spark, no_docs):
     assert len(empty) == 4 and all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in empty)
 
 
+def test_model_uses_more_than_one_word_before(spark):
+    docs = spark.createDataFrame([("x b c",), ("y b d",)] * 5, "text string").repartition(3)
+    reader = language_model.ModelReader(language_model.train(docs))
+    after = lambda before: {w: reader.chances([f"{before} {w}"])[2] for w in ("x", "y", "b", "c", "d", "neverseen")}
+    for before, likely, other in (("x b", "c", "d"), ("y b", "d", "c")):
+        assert after(before)[likely] > 5 * after(before)[other]
+        assert math.isclose(sum(after(before).values()) + reader.chances([before])[2], 1, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_model_matches_plain_counts(spark, order):
+    texts = ["the cat sat on the mat", "the cat ran", "a cat sat on the hat", "the the the cat", "", "on the mat the cat sat"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), order=order)
+    counts = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        words = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        counts[order].update(tuple(words[i : i + order]) for i in range(len(words) - order + 1))
+    for n in range(order, 1, -1):
+        for words, times in counts[n].items():
+            counts[n - 1][words[1:]] += times if words[1] == "<s>" else 1
+    off = [None] + [language_model.discounts([sum(c == r for c in counts[n].values()) for r in (1, 2, 3, 4)]) for n in range(1, order + 1)]
+
+    def chance(words):
+        n = len(words)
+        if not n:
+            return 1 / (len(counts[1]) + 1)
+        seen = {w: c for w, c in counts[n].items() if w[:-1] == words[:-1]}
+        if not seen:
+            return chance(words[1:])
+        cut = lambda c: off[n][min(c, 3)]
+        own = seen.get(words, 0)
+        return (own - cut(own) + sum(map(cut, seen.values())) * chance(words[1:])) / sum(seen.values())
+
+    for text in [*texts, "a cat ran on the new mat"]:
+        words = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        want = [chance(tuple(words[i : i + order])) for i in range(len(words) - order + 1)]
+        assert np.allclose(language_model.ModelReader(model).chances([text]), want, rtol=1e-9)
+
+
 def test_held_out_texts_score_above_word_frequencies(spark, data_dir):
     scores = language_model.score_documents(spark, f"{data_dir}/sf0.01")
     held, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
