@@ -193,6 +193,17 @@ def test_model_matches_plain_counts(spark, order):
         assert np.allclose(language_model.ModelReader(model).chances([text]), want, rtol=1e-9)
 
 
+def test_sequences_of_a_common_word_are_spread_over_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 4000)
+    docs = spark.createDataFrame([(" ".join(f"w{i}x{j} common" for j in range(50)),) for i in range(60)], "text string")
+    model = language_model.train(docs)
+    reader = language_model.ModelReader(model)
+    assert model.groups > 5
+    for length in (2, 3):
+        sizes = [len(reader._file(f"sequences-{length}-{g}", "u8")) for g in range(model.groups)]
+        assert sum(sizes) > 5900 and max(sizes) < 1.5 * sum(sizes) / model.groups
+
+
 def test_held_out_texts_score_above_word_frequencies(spark, data_dir):
     scores = language_model.score_documents(spark, f"{data_dir}/sf0.01")
     held, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
