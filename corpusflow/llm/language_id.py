@@ -21,7 +21,8 @@ from corpusflow.workspace import ensure_importable, read_table
 
 DIMENSIONS = 1024
 SYMBOLS = 256
-TRAIN_ROWS = 100_000
+#: Different texts that a language is learned from.
+TRAIN_TEXTS = 5_000
 UNKNOWN = "und"
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -65,16 +66,19 @@ class Profiler:
         return total / max(np.linalg.norm(total), 1e-9)
 
 
-def train_prototypes(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> dict[str, np.ndarray]:
+def train_prototypes(labelled: DataFrame, train_texts: int = TRAIN_TEXTS) -> dict[str, np.ndarray]:
     """A prototype for each ``lang`` of ``labelled`` (``text, lang``); rows lacking either are left out.
 
-    Learns from about ``train_rows`` rows drawn by a hash of the text, or from all if there are
-    fewer. The result has one vector for each language.
+    Each language is learned from about ``train_texts`` different texts drawn by their hash, or from
+    all if it has fewer, so a rare language is known however large the table is. Copies of a text
+    count once. The result has one vector for each language.
     """
     ensure_importable(labelled.sparkSession)
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, train_rows / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    texts = labelled.select("lang", "hash").distinct().groupBy("lang").count()  # one row for each language
+    shares = texts.select("lang", (F.lit(float(train_texts)) / F.col("count")).alias("share"))
+    chosen = F.pmod("hash", F.lit(1 << 40)) < F.col("share") * float(1 << 40)
+    drawn = labelled.join(F.broadcast(shares), "lang").where(chosen).dropDuplicates(["lang", "hash"]).select("text", "lang")
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

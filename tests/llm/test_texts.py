@@ -141,6 +141,15 @@ def test_languages_of_held_out_texts(spark, data_dir, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language_id.predict_language(odd_docs, {}).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    common = [(f"the common words of text number {'abcdefghij'[i % 10] * (i // 10 + 1)}", "en") for i in range(400)]
+    rare = [(f"zwölf größere Füchse {x}", "de") for x in ("über", "für")]
+    learn = lambda rows, n: language_id.train_prototypes(spark.createDataFrame(rows, "text string, lang string"), n)
+    assert set(learn(common + rare, 10)) == {"en", "de"}
+    once, copied = learn(common + rare, 1000), learn(common + rare + [rare[0]] * 300, 1000)
+    assert all(np.allclose(once[x], copied[x]) for x in ("en", "de"))
+
+
 def test_model_probabilities_sum_to_one(spark, no_docs):
     docs = spark.createDataFrame([("a b a b c",), ("a c a b",), ("D d",), (None,)], "text string")
     model = language_model.train(docs)
