@@ -121,7 +121,8 @@ def predict_language(df: DataFrame, prototypes: dict[str, np.ndarray], text_col:
                     rows.append((langs[best], min(1.0, max(0.0, float(cosines[best])))))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    found = df.withColumn("_found", predict(F.col(text_col)))
+    # Otherwise a later filter on the language would predict every text a second time.
+    found = df.withColumn("_found", predict.asNondeterministic()(F.col(text_col)))
     return found.select(*[F.col(f"`{c}`") for c in df.columns], "_found.lang_pred", "_found.score")
 
 

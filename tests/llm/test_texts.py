@@ -141,6 +141,12 @@ def test_languages_of_held_out_texts(spark, data_dir, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language_id.predict_language(odd_docs, {}).collect()} == {"und"}
 
 
+def test_texts_are_predicted_once_when_filtered_by_language(odd_docs, capsys):
+    found = language_id.predict_language(odd_docs, language_id.train_prototypes(odd_docs))
+    found.where("lang_pred != 'und'").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     common = [(f"the common words of text number {'abcdefghij'[i % 10] * (i // 10 + 1)}", "en") for i in range(400)]
     rare = [(f"zwölf größere Füchse {x}", "de") for x in ("über", "für")]
