@@ -30,7 +30,8 @@ from corpusflow.worker_cache import built_once
 from corpusflow.workspace import checkpoint_root, ensure_importable, read_table
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, links binary"
-KEPT_TOKENS = 8_000_000  # ids in the windows that a worker remembers
+ALIGNED_ROWS = 100
+KEPT_WINDOWS = 300_000  # that a worker remembers
 COUNTED_PAIRS = 1_000_000  # pairs that a task adds up before it passes them on
 IDS_A_PART = 1024
 
@@ -70,28 +71,8 @@ class PieceTokens:
             return bytes([int(piece[1:-1], 16)])
         return piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, "u4") for ids in self._model.encode(texts, num_threads=1)]
-
-
-def align_window(a: list[int], b: list[int], sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[list[str], list[tuple[int, int]]]:
-    """The groups ``a1,a2|b1`` between places where both sides end, and all linked pairs, in order."""
-    groups, links, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-    ahead = int(sizes_a[a[0]]) - int(sizes_b[b[0]])  # how much further the first side has come
-    while True:
-        links.append((a[i], b[j]))
-        if ahead == 0:
-            groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j : j + 1]))}")
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(a):
-                return groups, links
-        move_a, move_b = ahead <= 0, ahead >= 0
-        if move_a:
-            i += 1
-            ahead += int(sizes_a[a[i]])
-        if move_b:
-            j += 1
-            ahead -= int(sizes_b[b[j]])
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
 
 
 class Aligner:
@@ -102,24 +83,46 @@ class Aligner:
         self._sizes_a, self._sizes_b = _sizes(self.a.tokens), _sizes(self.b.tokens)
         self._spaced_a, self._spaced_b = (np.array([t.startswith(b" ") for t in x.tokens]) for x in (self.a, self.b))
         self.code_type = np.min_scalar_type(len(self.a.tokens) * len(self.b.tokens)).str
+        # An id is written with what follows it: another of its side, or the end of its side of a group.
+        self._written = [
+            f"{i}{mark}" for tokens, end in ((self.a.tokens, "|"), (self.b.tokens, ";")) for mark in (",", end) for i in range(len(tokens))
+        ]
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[tuple[bytes, bytes], int] = {}
-        self._groups, self._n_groups, self._codes, self._ends = [], array("q"), array("Q"), array("q", [0])
-
-    def _learn(self, window: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, "u4").tolist() for ids in window)
-        groups, links = align_window(a, b, self._sizes_a, self._sizes_b)
-        self._groups.append(";".join(groups))
-        self._n_groups.append(len(groups))
-        self._codes.extend([x * len(self.b.tokens) + y for x, y in links])
-        self._ends.append(len(self._codes))
-        number = self._known[window] = len(self._known)
-        return number
-
-    def _windows(self, ids_a: np.ndarray, ids_b: np.ndarray, n_bytes: int) -> list[int]:
-        """Numbers of the text's windows in order."""
+        self._known: dict[bytes, int] = {}
+        self._groups, self._n_groups, self._codes, self._ends = [], array("q"), array("q"), array("q", [0])
+
+    def _learn(self, windows: list[bytes]) -> None:
+        """Align new windows, all in one pass as if they were one text."""
+        size_a, size_b = len(self.a.tokens), len(self.b.tokens)
+        tokens = np.frombuffer(b"".join(windows), "u4").astype("i8")
+        widths = np.array([len(w) // 4 for w in windows])
+        second = tokens >= size_a
+        a, b = tokens[~second], tokens[second] - size_a
+        window = np.repeat(np.arange(len(windows)), widths)[~second]
+        end_a, end_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        # Each token of the first side is linked to those of the second from `first` on that overlap it.
+        first = np.searchsorted(end_b, end_a - self._sizes_a[a], "right")
+        last = np.searchsorted(end_b, end_a, "left")
+        links = last - first + 1
+        other = np.arange(links.sum()) + np.repeat(first - np.cumsum(links) + links, links)
+        self._codes.extend((np.repeat(a, links) * size_b + b[other]).tolist())
+        self._ends.extend((self._ends[-1] + np.cumsum(np.bincount(window, links, len(windows)).astype("i8"))).tolist())
+
+        closes_a = end_b[last] == end_a
+        closes_b = np.zeros(len(b), bool)
+        closes_b[last[closes_a]] = True
+        self._n_groups.extend(np.bincount(window, closes_a, len(windows)).astype("i8").tolist())
+        group = np.concatenate([2 * (np.cumsum(c) - c) + side for side, c in enumerate((closes_a, closes_b))])
+        place = np.concatenate([a + size_a * closes_a, 2 * size_a + b + size_b * closes_b])
+        written = list(map(self._written.__getitem__, place[np.argsort(group, kind="stable")].tolist()))
+        ends = np.cumsum(widths).tolist()
+        self._groups.extend("".join(written[s:e]) for s, e in zip([0, *ends], ends))
+        self._known.update(zip(windows, range(len(self._known), len(self._groups))))
+
+    def _windows(self, ids_a: np.ndarray, ids_b: np.ndarray, n_bytes: int) -> list[bytes]:
+        """The text's windows in order: the ids of the first side, then those of the second, raised."""
         starts_a = np.cumsum(self._sizes_a[ids_a]) - self._sizes_a[ids_a]
         starts_b = np.cumsum(self._sizes_b[ids_b]) - self._sizes_b[ids_b]
         place = np.full(n_bytes, -1, "i4")  # the token of the first side that starts at a byte
@@ -127,48 +130,53 @@ class Aligner:
         place[starts_a[spaced]] = spaced
         cuts_b = np.flatnonzero(self._spaced_b[ids_b])
         cuts_a = place[starts_b[cuts_b]]
-        shared = cuts_a >= 0
-        # Both sides begin at the space before the text.
-        cuts_a = (4 * cuts_a[shared]).tolist() + [4 * len(ids_a)]
-        cuts_b = (4 * cuts_b[shared]).tolist() + [4 * len(ids_b)]
-        raw_a, raw_b, known = ids_a.tobytes(), ids_b.tobytes(), self._known.get
-        windows = [
-            (raw_a[s:e], raw_b[t:f]) for s, e, t, f in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-        ]
-        numbers = list(map(known, windows))
-        if None in numbers:
-            for i, number in enumerate(numbers):
-                if number is None:
-                    numbers[i] = n if (n := known(windows[i])) is not None else self._learn(windows[i])
-        return numbers
+        # Both sides begin with the space before the text, so the first cut is at its start.
+        cuts_a, cuts_b = np.append(cuts_a[cuts_a >= 0], len(ids_a)), np.append(cuts_b[cuts_a >= 0], len(ids_b))
+        joined = np.empty(len(ids_a) + len(ids_b), "u4")
+        joined[np.arange(len(ids_a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = ids_a
+        joined[np.arange(len(ids_b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = ids_b + np.uint32(len(self.a.tokens))
+        raw, cuts = joined.tobytes(), (4 * (cuts_a + cuts_b)).tolist()
+        return [raw[s:e] for s, e in zip(cuts, cuts[1:])]
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """One row of ``ALIGNED`` a text: sizes, the groups, its distinct pairs and their numbers of links."""
-        if len(self._codes) > KEPT_TOKENS:
+        if len(self._known) > KEPT_WINDOWS:
             self._forget()
-        texts, rows = [t or "" for t in texts], []
+        texts, sizes, windows, ends = [t or "" for t in texts], [], [], [0]
         for text, ids_a, ids_b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
             whole = (" " + text).encode()
-            exact = text and all(
-                b"".join(map(x.tokens.__getitem__, ids.tolist())) == whole for x, ids in ((self.a, ids_a), (self.b, ids_b))
-            )
-            if not exact:
-                rows.append((0, 0, 0, 0, "", b"", b""))
-                continue
-            numbers = self._windows(ids_a, ids_b, len(whole))
-            windows, times = np.unique(np.array(numbers), return_counts=True)
-            ends = np.frombuffer(self._ends, "i8")
-            sizes = ends[windows + 1] - ends[windows]
-            at = np.arange(sizes.sum()) + np.repeat(ends[windows] - np.cumsum(sizes) + sizes, sizes)
-            pairs, which = np.unique(np.frombuffer(self._codes, "u8")[at], return_inverse=True)
-            links = np.bincount(which, np.repeat(times, sizes)).astype("u4")
-            n_groups = int(np.frombuffer(self._n_groups, "i8")[windows] @ times)
-            groups = ";".join(map(self._groups.__getitem__, numbers))
-            del ends
-            rows.append((
-                len(ids_a), len(ids_b), n_groups, int(links.sum()), groups, pairs.astype(self.code_type).tobytes(), links.tobytes()
-            ))
-        return rows
+            # The first side splits the bytes as they are; the second may have changed characters.
+            if text and self._sizes_a[ids_a].sum() == len(whole) and b"".join(map(self.b.tokens.__getitem__, ids_b)) == whole:
+                windows += self._windows(ids_a, np.frombuffer(array("I", ids_b), "u4"), len(whole))
+                sizes.append((len(ids_a), len(ids_b)))
+            else:
+                sizes.append((0, 0))
+            ends.append(len(windows))
+        numbers = list(map(self._known.get, windows))
+        if None in numbers:
+            self._learn(list(dict.fromkeys(w for w, n in zip(windows, numbers) if n is None)))
+            numbers = list(map(self._known.__getitem__, windows))
+        del windows
+        groups = ["".join(map(self._groups.__getitem__, numbers[s:e]))[:-1] for s, e in zip(ends, ends[1:])]
+
+        # Each text's different windows, then its different pairs.
+        texts_of = np.repeat(np.arange(len(texts)), np.diff(ends))
+        distinct, times = np.unique(texts_of * len(self._known) + np.array(numbers, "i8"), return_counts=True)
+        text, window = np.divmod(distinct, max(len(self._known), 1))
+        n_groups = np.bincount(text, np.frombuffer(self._n_groups, "i8")[window] * times, len(texts)).astype("i8")
+        bounds = np.frombuffer(self._ends, "i8")
+        counts = bounds[window + 1] - bounds[window]
+        at = np.arange(counts.sum()) + np.repeat(bounds[window] - np.cumsum(counts) + counts, counts)
+        del bounds  # arrays can't grow while they are in use elsewhere
+        codes = len(self.a.tokens) * len(self.b.tokens)
+        pairs, which = np.unique(np.repeat(text, counts) * codes + np.frombuffer(self._codes, "i8")[at], return_inverse=True)
+        links = np.bincount(which, np.repeat(times, counts)).astype("u4")
+        splits = np.searchsorted(pairs, np.arange(len(texts) + 1) * codes).tolist()
+        pairs = (pairs % codes).astype(self.code_type)
+        return [
+            (*sizes[i], int(n_groups[i]), int(links[s:e].sum()), groups[i], pairs[s:e].tobytes(), links[s:e].tobytes())
+            for i, (s, e) in enumerate(zip(splits, splits[1:]))
+        ]
 
 
 def _aligner(path_a: str, path_b: str) -> Aligner:
@@ -191,7 +199,7 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str, *, text_col: str = "t
         aligner = _aligner(path_a, path_b)
         names = [field.split()[0] for field in ALIGNED.split(", ")]
         for texts in batches:
-            for few in few_rows([texts.to_frame()]):
+            for few in few_rows([texts.to_frame()], ALIGNED_ROWS):
                 yield pd.DataFrame(aligner.align(few.iloc[:, 0].tolist()), columns=names)
 
     return docs.withColumn(into, align(text_col))
