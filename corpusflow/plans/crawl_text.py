@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,8 @@ from corpusflow.functions import text as T
 from corpusflow.operators import quality as Q
 from corpusflow.operators import reports as R
 from corpusflow.operators.positions import spread_for_cpu
-from corpusflow.workspace import read_table
+from corpusflow.sources.sinks import read_written, write_part, write_table
+from corpusflow.workspace import job_folder, read_table
 
 
 def crawl(spark: SparkSession, root: str) -> DataFrame:
@@ -170,15 +174,46 @@ FROM crawl_docs GROUP BY source
 """
 
 
+def _gated_corpus(df: DataFrame) -> DataFrame:
+    kept = Q.clean_and_gate(df.select("doc_id", "source", "shard", "line_no", "text"))
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def write_corpus_table(spark: SparkSession, root: str) -> DataFrame:
     """The normalised, gated crawl written as a table partitioned by source
     and read back."""
-    from corpusflow.sources.sinks import write_table
-    from corpusflow.workspace import job_folder
+    return write_table(_gated_corpus(crawl(spark, root)), job_folder(spark, "corpus_table", root), ["source"])
+
+
+def publish_corpus_month(spark: SparkSession, root: str, path: str, month: datetime.date) -> DataFrame:
+    """Add the gated records ingested in one UTC month to the corpus published at ``path``.
+
+    Returns the month's rows. Earlier months are not written again, and publishing a month a second
+    time replaces its rows. Trainers read the path with ``sinks.read_written``.
+    """
+    following = (month.replace(day=1) + datetime.timedelta(days=32)).replace(day=1)
+    start, end = (F.timestamp_seconds(F.lit(calendar.timegm(d.timetuple()))) for d in (month.replace(day=1), following))
+    arrived = crawl(spark, root).where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+    return write_part(_gated_corpus(arrived), path, f"{month:%Y-%m}", ["source"])
+
+
+def publish_corpus_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the corpus month by month at one path, and report what readers find after each step:
+    per version and source, its rows, those new in that month, and characters."""
+    path = job_folder(spark, "published_corpus", root)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    months = crawl(spark, root).select(F.trunc(day, "month").alias("month")).where("month is not null").distinct()
+    versions = [r["month"] for r in months.orderBy("month").collect()]  # twelve a year
+    reports = spark.createDataFrame([], "version string, source string, docs long, new_docs long, chars long")
+    for i, month in enumerate(versions):
+        new = publish_corpus_month(spark, root, path, month)
+        # A run over a path that has later months already shows each version as it was.
+        current = read_written(spark, path, [f"{m:%Y-%m}" for m in versions[: i + 1]])
+        rows = current.groupBy("source").agg(F.count("*").alias("docs"), F.sum("n_chars").alias("chars"))
+        rows = rows.join(new.groupBy("source").agg(F.count("*").alias("new_docs")), "source", "left").fillna(0, ["new_docs"])
+        reports = reports.union(rows.select(F.lit(f"{month:%Y-%m}"), "source", "docs", "new_docs", "chars"))
+    return reports
 
-    df = crawl(spark, root).select("doc_id", "source", "shard", "line_no", "text")
-    kept = Q.clean_and_gate(df).withColumn("n_chars", F.length("text").cast("long"))
-    return write_table(kept, job_folder(spark, "corpus_table", root), ["source"])
 
 _KEPT = f"""kept AS (
   SELECT *, {_NORM} AS t FROM crawl_docs WHERE text IS NOT NULL),
@@ -190,3 +225,11 @@ STREAM_CLEAN_CORPUS_SQL = f"WITH {_KEPT} SELECT doc_id, source, t AS text, inges
 STREAM_SHARD_CORPUS_SQL = """
 SELECT doc_id, (doc_id % 4)::INT AS rank, text FROM crawl_docs WHERE length(text) >= 200
 """
+PUBLISH_CORPUS_MONTHLY_SQL = f"""
+WITH m AS (SELECT *, strftime(ingested_at, '%Y-%m') AS month FROM crawl_docs),
+n AS (SELECT source, month, {_NORM} AS t FROM m WHERE text IS NOT NULL),
+g AS (SELECT source, month, length(t) AS chars FROM n WHERE length(t) > 0 AND {_verdict_sql('t')} = 'keep')
+SELECT v.month AS version, g.source, count(*) AS docs, count(*) FILTER (WHERE g.month = v.month) AS new_docs,
+       sum(g.chars)::BIGINT AS chars
+FROM (SELECT DISTINCT month FROM m) v JOIN g ON g.month <= v.month GROUP BY v.month, g.source
+"""
