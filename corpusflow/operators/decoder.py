@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import uuid
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from corpusflow.operators.models import MAX_MODEL_FLOATS, layer_norm
+from corpusflow.operators.models import layer_norm
+from corpusflow.sources.shared_files import map_array, write_file
+from corpusflow.workspace import checkpoint_root, ensure_importable
 
 ERF_STEPS = 512  # grid points per unit; erf is 1 to double precision beyond 6
 _GRID = np.arange(-6 * ERF_STEPS, 6 * ERF_STEPS + 1) / ERF_STEPS
@@ -29,7 +34,7 @@ class Decoder:
     """Pre-norm causal transformer with learned positions and an output layer tied to the token
     embedding. ``weights`` maps parameter names to arrays, as a saved checkpoint does."""
 
-    def __init__(self, weights: dict[str, np.ndarray], heads: int = 4):
+    def __init__(self, weights: Mapping[str, np.ndarray], heads: int = 4):
         self.w, self.heads = weights, heads
         self.vocab_size, self.width = weights["tok_emb.weight"].shape
         self.positions = weights["pos_emb"].reshape(-1, self.width)
@@ -64,11 +69,54 @@ class Decoder:
         return self._norm(x, "ln_f") @ self.w["tok_emb.weight"].T
 
 
-def collect_weights(parameters: DataFrame, max_floats: int = MAX_MODEL_FLOATS) -> dict[str, np.ndarray]:
-    """One checkpoint's parameters (name, shape, weights) by name. More than ``max_floats`` values
-    are refused before anything is collected."""
-    size = parameters.agg(F.sum(F.size("weights"))).first()[0]
-    if size > max_floats:
-        raise ValueError(f"{size} values exceed max_floats = {max_floats}")
-    rows = parameters.select("name", "shape", "weights").toLocalIterator()
-    return {r["name"]: np.array(r["weights"], dtype=np.float64).reshape(r["shape"]) for r in rows}
+class SavedWeights(Mapping):
+    """A checkpoint's parameters by name, mapped from the files they were saved in.
+
+    Only names and shapes travel with it, so models of any size reach the tasks that apply them."""
+
+    def __init__(self, files: dict[str, tuple[str, tuple[int, ...]]]):
+        self.files, self._mapped = files, {}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        if name not in self._mapped:
+            path, shape = self.files[name]
+            self._mapped[name] = map_array(path, "f8", shape)
+        return self._mapped[name]
+
+    def __iter__(self):
+        return iter(self.files)
+
+    def __len__(self) -> int:
+        return len(self.files)
+
+    def __reduce__(self):
+        return SavedWeights, (self.files,)
+
+    def outline(self) -> dict[str, np.ndarray]:
+        """Arrays of the right shapes that hold nothing, to read a model's sizes from."""
+        return {name: np.broadcast_to(0.0, shape) for name, (_, shape) in self.files.items()}
+
+
+def save_weights(parameters: DataFrame) -> dict[str, SavedWeights]:
+    """Save the tensors of all checkpoints (checkpoint, name, shape, weights) from the tasks that read
+    them, one file each in the shared folder, as doubles. Returns each checkpoint's parameters."""
+    spark = parameters.sparkSession
+    ensure_importable(spark)
+    folder = f"{checkpoint_root(spark)}/corpusflow/weights/{uuid.uuid4().hex}"
+
+    def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            paths = []
+            for row in batch.itertuples():
+                name = hashlib.sha1(f"{row.checkpoint}\x00{row.name}".encode()).hexdigest()
+                write_file(f"{folder}/{name}", np.asarray(row.weights, "f8").data)
+                paths.append(f"{folder}/{name}")
+            yield batch[["checkpoint", "name", "shape"]].assign(path=paths)
+
+    saved = parameters.select("checkpoint", "name", "shape", "weights").mapInPandas(
+        save, "checkpoint string, name string, shape array<int>, path string"
+    )
+    found: dict[str, dict] = {}
+    for r in saved.collect():  # a few hundred names a checkpoint
+        found.setdefault(r["checkpoint"], {})[r["name"]] = (r["path"], tuple(r["shape"]))
+    return {checkpoint: SavedWeights(files) for checkpoint, files in sorted(found.items())}

@@ -18,7 +18,7 @@ from corpusflow.operators import feed as FD
 from corpusflow.operators import models as M
 from corpusflow.operators import quality as Q
 from corpusflow.operators import tokenize as TK
-from corpusflow.operators.decoder import Decoder, collect_weights
+from corpusflow.operators.decoder import Decoder, save_weights
 from corpusflow.operators.positions import spread_for_cpu
 from corpusflow.operators.vocab import BOS, PAD, SEP, special_id
 from corpusflow.plans.feed import batch_lengths, collated_bytes
@@ -72,18 +72,14 @@ def compare_checkpoints(spark: SparkSession, root: str) -> DataFrame:
 
     A text is scored in windows as long as the model's context, each from position 0. Sources
     without any target have null figures."""
-    weights = read_table(spark, root, "model_weights")
     texts = read_table(spark, root, "heldout_docs").where("text is not null")
     docs = texts.groupBy("source").agg(F.count("*").alias("docs"))
     scored = []
-    for row in weights.select("checkpoint").distinct().orderBy("checkpoint").collect():
-        parameters = collect_weights(weights.where(F.col("checkpoint") == row.checkpoint))
-        context = Decoder(parameters).max_context
-        losses = M.target_losses(
-            _windows(texts, context), M.model_loader(spark, Decoder, parameters), pad_id=-1, eps=0.0, keep=("source",)
-        )
+    for checkpoint, weights in save_weights(read_table(spark, root, "model_weights")).items():
+        windows = spread_for_cpu(_windows(texts, Decoder(weights.outline()).max_context))
+        losses = M.target_losses(windows, M.model_loader(spark, Decoder, weights), pad_id=-1, eps=0.0, keep=("source",))
         sums = losses.groupBy("source").agg(F.sum("n_targets").alias("n_targets"), F.sum("loss_sum").alias("loss_sum"))
-        scored.append(docs.join(sums, "source", "left").withColumn("checkpoint", F.lit(row.checkpoint)))
+        scored.append(docs.join(sums, "source", "left").withColumn("checkpoint", F.lit(checkpoint)))
     loss = F.try_divide("loss_sum", F.col("n_targets").cast("double"))
     return reduce(DataFrame.unionByName, scored).select(
         "checkpoint",

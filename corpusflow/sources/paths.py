@@ -3,9 +3,9 @@
 These readers turn files into the same row shapes as the upload tables, so every parser
 and cleaning job applies unchanged:
 
-* JSON Lines are read with the text source, which splits large files across tasks. Each
-  line gets its 0-based line number inside its file from the file, the split's start offset
-  and the read order within the split, numbered by ``dense_positions`` (no single task).
+* JSON Lines are read with the text source, which splits large files across tasks. An index of
+  the lines in each split gives every line its number in the file; the lines stay in their tasks
+  (:mod:`corpusflow.operators.in_place`).
 * CSV, whole-file JSON and plain text cannot be split inside a file; they are read one file
   per row (``wholetext``) and parsed in parallel across files.
 
@@ -23,13 +23,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.operators import quality as Q
-from corpusflow.operators.positions import BLOCK_WIDTH, dense_positions
+from corpusflow.functions import text as T
+from corpusflow.operators import in_place as I
+from corpusflow.operators.positions import dense_positions
 from corpusflow.sources import files as FS
 from corpusflow.sources import jsonl as J
 from corpusflow.sources.sinks import write_table
 from corpusflow.workspace import checkpoint_root
 
+# What a task reads of a file in one go.
+SPLIT = ["split_start", "split_length"]
+
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
     # A single string is one path, not a sequence of one-character paths.
@@ -56,21 +60,26 @@ def _read_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFram
     literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in located]
     text = spark.read.text(literal, **options).select(
         F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/")).alias("address"),
-        F.col("_metadata.file_block_start").alias("__split"),
-        F.monotonically_increasing_id().alias("__read"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
         "value",
     )
     # The list of paths comes from the caller's memory, so it can be broadcast.
     return text.join(F.broadcast(given), "address").drop("address")
 
 
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' lines with ``file, line_no, line`` and their split."""
+    raw = _read_text(spark, paths).withColumnRenamed("value", "line")
+    piece = ["file", *SPLIT]
+    counts = raw.groupBy(*piece).agg(F.count("*").alias("n"))
+    starts = I.piece_starts(counts, ["split_start"], ["file"]).drop("n")
+    return I.number_rows(raw, starts, piece, "line_no")
+
+
 def jsonl_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(file, line_no, line): every physical line of the JSONL files, blank ones included."""
-    raw = _read_text(spark, _as_list(paths)).withColumnRenamed("value", "line")
-    numbered = dense_positions(
-        raw, ["__split", "__read"], within=["file"], blocks=["__split"], out="line_no"
-    )
-    return numbered.select("file", "line_no", "line")
+    return _numbered_lines(spark, _as_list(paths)).select("file", "line_no", "line")
 
 
 def whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -113,22 +122,28 @@ def load_corpus(
     _locate(spark, paths)
     lines = [p for p in paths if p.endswith(".jsonl")]
     tables = [p for p in paths if p.endswith((".json", ".csv"))]
-    corpus = spark.createDataFrame([], "path string, record_no long, text string")
+    columns = ["path", *SPLIT, "record_no", "text", "set_aside"]
+    records = spark.createDataFrame([], "path string, split_start long, split_length long, record_no long, text string, set_aside string")
     if lines:
-        corpus = corpus.unionByName(read_jsonl(spark, lines).select(F.col("file").alias("path"), F.col("line_no").alias("record_no"), "text"))
+        read = J.object_text(_numbered_lines(spark, lines)).withColumn("set_aside", F.lit(None).cast("string"))
+        records = records.union(read.withColumnsRenamed({"file": "path", "line_no": "record_no"}).select(*columns))
     if tables:
-        checkpoint_root(spark)
-        parsed = read_table_files(spark, tables).checkpoint()  # parsed once for the listing and the rows
-        aside = parsed.filter(F.col("set_aside").isNotNull()).select("path", F.col("set_aside").alias("reason"))
-        if set_aside_to is not None:
-            write_table(aside, set_aside_to)
-        if on_missing_text == "raise" and (bad := aside.first()) is not None:
-            raise ValueError(f"{bad['path']}: {bad['reason']}")
-        corpus = corpus.unionByName(parsed.filter(F.col("set_aside").isNull()).select("path", "record_no", "text"))
+        # A whole file is read in one piece, so its path alone tells it apart.
+        files = _read_text(spark, tables, wholetext=True).select(F.lit(0).alias("file_id"), F.col("file").alias("path"), F.col("value").alias("body"))
+        parsed = FS.parse_table_files(files).withColumns({c: F.lit(0).cast("long") for c in SPLIT})
+        records = records.union(parsed.select(*columns))
+    clean = records.where(F.col("set_aside").isNotNull() | F.col("text").rlike(T.NON_WHITESPACE))
+
+    # Only counts and reasons are kept of the first reading; the second one numbers the texts in place.
+    checkpoint_root(spark)
+    index = clean.groupBy("path", *SPLIT).agg(F.count("text").alias("n"), F.max("set_aside").alias("reason")).checkpoint()
+    aside = index.where(F.col("reason").isNotNull()).select("path", "reason")
+    if set_aside_to is not None:
+        write_table(aside, set_aside_to)
+    if on_missing_text == "raise" and (bad := aside.first()) is not None:
+        raise ValueError(f"{bad['path']}: {bad['reason']}")
     order = spark.createDataFrame(list(enumerate(paths)), "arg_no long, path string")
-    numbered = dense_positions(
-        Q.drop_empty(corpus).join(F.broadcast(order), "path"),
-        ["arg_no", "record_no"],
-        blocks=["arg_no", F.floor(F.col("record_no") / BLOCK_WIDTH)],
-    )
-    return numbered.select("pos", "path", "record_no", "text")
+    starts = I.piece_starts(index.join(F.broadcast(order), "path"), ["arg_no", "split_start"])
+    kept = clean.where(F.col("text").isNotNull())
+    numbered = I.number_rows(kept, starts.select("path", *SPLIT, "start"), ["path", *SPLIT], "pos")
+    return numbered.select("pos", "path", "record_no", T.normalize_whitespace("text").alias("text"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from corpusflow.operators.decoder import Decoder, collect_weights, erf
+from corpusflow.operators.decoder import Decoder, erf, save_weights
 from corpusflow.plans import feed, modeling, tokens
 from corpusflow.workspace import read_table
 
@@ -80,7 +81,7 @@ def test_checkpoints_on_held_out_texts(spark, data_dir):
     assert len(names) == table.select("checkpoint").distinct().count()
     assert len(got) == len(names) * len({t.source for t in texts})
 
-    w = collect_weights(table.where(table["checkpoint"] == names[0]))
+    w = {r["name"]: np.array(r["weights"]).reshape(r["shape"]) for r in table.where(table["checkpoint"] == names[0]).collect()}
     short = list(b"some words")
     by_hand = decode_by_hand(w, short)
     z = Decoder(w).logits(np.array([short + [0, 0]]))[0, : len(short)]
@@ -96,3 +97,15 @@ def test_checkpoints_on_held_out_texts(spark, data_dir):
     row = got[names[0], source]
     assert row.docs == sum(t.source == source for t in texts) and row.n_targets == len(losses)
     assert math.isclose(row.loss, np.mean(losses), rel_tol=1e-9) and math.isclose(row.perplexity, math.exp(row.loss))
+
+
+def test_saved_weights_travel_as_names_only(spark):
+    sizes = [(3, 400_000), (7,), (0, 4)]
+    rows = [("step 1", f"part.{i}", list(shape), np.arange(np.prod(shape), dtype="f8").tolist()) for i, shape in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "checkpoint string, name string, shape array<int>, weights array<float>")
+    (saved,) = save_weights(table).values()
+    carried = pickle.dumps(saved)
+    assert len(carried) < 2000
+    for i, shape in enumerate(sizes):
+        assert saved.outline()[f"part.{i}"].shape == shape
+        assert np.array_equal(pickle.loads(carried)[f"part.{i}"], np.arange(np.prod(shape)).reshape(shape))
