@@ -8,6 +8,7 @@ a group come from :func:`corpusflow.operators.positions.dense_positions`.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -116,6 +117,14 @@ def flatten_targets(shifted: DataFrame, pad_id: int) -> DataFrame:
     )
 
 
+def pick_source(u: Column, probabilities: Sequence[float]) -> Column:
+    """Number of the first source whose cumulative probability exceeds the draw ``u``."""
+    bounds = list(itertools.accumulate(probabilities))
+    pick = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= u))
+    # A draw can only exceed every cumulative bound through rounding; it goes to the last.
+    return F.least(pick, F.lit(len(bounds) - 1))
+
+
 def interleave(
     spark: SparkSession,
     numbered: DataFrame,
@@ -151,17 +160,6 @@ def interleave(
     empty = [s for s in sources if not counts.get(s)]
     if empty:
         raise ValueError(f"empty sources: {empty}")
-    cum, acc = [], 0.0
-    for p in probabilities:
-        acc += p
-        cum.append(acc)
-    pick = None
-    for i in reversed(range(len(sources))):
-        pick = F.when(F.col("__u") < F.lit(cum[i]), F.lit(i)) if pick is None else F.when(
-            F.col("__u") < F.lit(cum[i]), F.lit(i)
-        ).otherwise(pick)
-    # A draw can only exceed every cumulative bound through rounding; it goes to the last.
-    pick = F.coalesce(pick, F.lit(len(sources) - 1))
     n_of = F.element_at(F.array(*[F.lit(counts[s]) for s in sources]), F.col("__src") + 1)
     name_of = F.element_at(F.array(*[F.lit(s) for s in sources]), F.col("__src") + 1)
 
@@ -170,11 +168,10 @@ def interleave(
         slots = (
             spark.range(n_slots)
             .withColumnRenamed("id", "pos")
-            .withColumn("__u", draws.uniform(seed, F.col("pos")))
-            .withColumn("__src", pick)
+            .withColumn("__src", pick_source(draws.uniform(seed, F.col("pos")), probabilities))
         )
         slots = dense_positions(
-            slots.drop("__u"),
+            slots,
             ["pos"],
             within=["__src"],
             blocks=[F.floor(F.col("pos") / BLOCK_WIDTH)],

@@ -66,6 +66,15 @@ def _finite(c):
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def loss_breakdowns(steps: DataFrame) -> DataFrame:
+    """Step lines whose loss is NaN or infinite while that of the run's previous step line was finite,
+    or there is none."""
+    numbered = number_within(steps, ["run_id"], "line_no", "__i")
+    before = trailing(numbered, ["run_id"], "__i", 1, {"__before": lambda spec: F.lag("loss").over(spec)})
+    turned = ~_finite(F.col("loss")) & (F.col("__before").isNull() | _finite(F.col("__before")))
+    return before.where(turned).select(*STEP_COLUMNS)
+
+
 def loss_by_epoch(steps: DataFrame) -> DataFrame:
     """Per (run, epoch) with a finite loss: n, min, max, mean and exp(mean) of finite losses."""
     fin = steps.filter(_finite(F.col("loss")))

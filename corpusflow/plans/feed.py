@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corpusflow.functions import draws
 from corpusflow.functions import tokens as K
 from corpusflow.operators import feed as FD
+from corpusflow.operators import logs as L
 from corpusflow.operators import tokenize as TK
+from corpusflow.operators.endless_mix import EndlessMix
 from corpusflow.operators.vocab import BOS, PAD, special_id
+from corpusflow.plans.training_logs import PARSE_TRAINING_LOGS_SQL
 from corpusflow.sources.row_keys import ROW_KEY, read_keyed
 from corpusflow.sources.sinks import write_table
 from corpusflow.workspace import job_folder, read_table
@@ -173,6 +177,97 @@ def mix_and_shard_feed(
     return with_text(spark, root, epoch).select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "text")
 
 
+def _endless_mix(spark, root, world_size, seed):
+    keys = crawl_keys(spark, root).filter(F.col("source").isin(MIX_SOURCES))
+    numbered = FD.number_corpus(keys, out="k", within=["source"]).checkpoint()
+    return EndlessMix(spark, numbered, MIX_SOURCES, MIX_PROBABILITIES, world_size, seed)
+
+
+def resume_training_feed(
+    spark: SparkSession,
+    root: str,
+    start: int = 19500,
+    end: int = 20000,
+    world_size: int = 4,
+    batch_size: int = 16,
+    seed: int = 42,
+) -> DataFrame:
+    """The batches ``start <= batch_id < end`` of the mixed feed, for a run that goes on where it stopped.
+
+    The feed is that of ``mix_and_shard_feed``, but each source begins again whenever it was read."""
+    steps = _endless_mix(spark, root, world_size, seed).steps(start, end, batch_size)
+    return with_text(spark, root, steps).select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "text")
+
+
+def trace_loss_breakdowns(
+    spark: SparkSession,
+    root: str,
+    every: int = 100,
+    steps: int = 10000,
+    world_size: int = 4,
+    batch_size: int = 16,
+    seed: int = 42,
+) -> DataFrame:
+    """Documents that runs trained on in the ``every`` steps up to a loss that turned NaN or infinite.
+
+    Per document: the breakdowns that it preceded, and how often it was drawn for them. Every epoch
+    repeats the same ``steps`` batches. No texts are read."""
+    logged = L.parse_training_log(read_table(spark, root, "run_logs"))
+    broken = L.loss_breakdowns(logged).select(F.xxhash64("run_id", "line_no").alias("breakdown"), "step")
+    first = F.greatest(F.col("step") - every + 1, F.lit(0))
+    suspected = broken.select("breakdown", F.explode(F.sequence(first, "step")).alias("step"))
+    suspected = suspected.groupBy("breakdown", F.pmod("step", F.lit(steps)).alias("batch_id")).agg(F.count("*").alias("times"))
+    fed = _endless_mix(spark, root, world_size, seed).steps(0, steps, batch_size).select("batch_id", "doc_id", "source")
+    # Documents of a batch first, so that a batch that many breakdowns share is not multiplied by its rows twice.
+    fed = fed.groupBy("batch_id", "doc_id", "source").agg(F.count("*").alias("rows"))
+    drawn = fed.join(suspected, "batch_id").groupBy("doc_id", "source", "breakdown").agg(
+        F.sum(F.col("rows") * F.col("times")).alias("draws")
+    )
+    return drawn.groupBy("doc_id", "source").agg(F.count("*").alias("breakdowns"), F.sum("draws").alias("draws"))
+
+
+def length_grouped_feed(
+    spark: SparkSession,
+    root: str,
+    stretch: int = 6400,
+    world_size: int = 4,
+    batch_size: int = 16,
+    max_len: int = 512,
+    seed: int = 42,
+) -> DataFrame:
+    """Batches of texts of similar length, in reproducible random order, padded to their longest row.
+
+    The shuffled corpus is cut into stretches. Each is sorted by token count and cut into training steps
+    of one batch a rank, which are then shuffled within the stretch."""
+    per_step = world_size * batch_size
+    if stretch % per_step:
+        raise ValueError("a stretch holds whole steps")
+    voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
+    keys = crawl_keys(spark, root).where("n_bytes is not null").select(*ROW_KEY, "doc_id")
+    shuffled = FD.shuffle_positions(keys, seed, out="p")
+    texts = with_text(spark, root, shuffled).withColumn("ids", TK.bpe_ids_udf(spark, voc, max_len)(F.col("text")))
+    rows = texts.select("p", "doc_id", "ids", F.size("ids").alias("n_real"), F.floor(F.col("p") / stretch).alias("s"))
+    by_length = Window.partitionBy("s").orderBy("n_real", "p")
+    rows = rows.withColumn("place", F.row_number().over(by_length) - 1)
+    rows = rows.withColumn("g", F.floor(F.col("place") / per_step)).withColumn("of_step", F.pmod("place", F.lit(per_step)))
+    # Only the last step of the last stretch can be short; it comes last.
+    short = (F.col("g") + 1) * per_step > F.count("*").over(Window.partitionBy("s"))
+    order = F.struct(short.alias("short"), draws.hash_key(seed, F.col("s"), F.col("g")).alias("draw"))
+    turn = F.dense_rank().over(Window.partitionBy("s").orderBy("order")) - 1
+    rows = rows.withColumn("order", order).withColumn("step", F.col("s") * (stretch // per_step) + turn)
+    rows = rows.withColumn("rank", F.floor(F.col("of_step") / batch_size).cast("int"))
+    # A stretch is in one task already, so its steps are padded there.
+    width = F.max("n_real").over(Window.partitionBy("s", "step", "rank"))
+    return rows.withColumn("width", width).select(
+        "step",
+        "rank",
+        F.pmod("of_step", F.lit(batch_size)).cast("int").alias("slot"),
+        "doc_id",
+        "n_real",
+        K.right_pad("ids", F.col("width"), voc.ids[PAD]).alias("ids"),
+    )
+
+
 def epoch_coverage_report(
     spark: SparkSession,
     root: str,
@@ -480,11 +575,44 @@ def training_feed_export(
     voc = TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
     pad = voc.ids[PAD]
     epoch = _mixed_epoch(spark, root, world_size, batch_size, steps, seed)
-    # Each record is encoded once, however often the mix repeats it.
-    texts = read_keyed(spark, root, "crawl_docs").filter(F.col("source").isin(MIX_SOURCES) & F.col("text").isNotNull())
+    # Only records that the epoch uses are encoded, and once each, however often the mix repeats them.
+    texts = with_text(spark, root, epoch.select(*ROW_KEY).distinct())
     encoded = texts.select(*ROW_KEY, TK.bpe_ids_udf(spark, voc, max_len)(F.col("text")).alias("ids"))
     ids = epoch.join(encoded, ROW_KEY)
     shifted = FD.shift_targets(FD.collate(ids, pad, max_len))
     out = shifted.select("rank", "batch_id", "slot", "pos", "source", "repeat", "doc_id", "input", "target", "pad_mask")
     settings = dict(world_size=world_size, batch_size=batch_size, steps=steps, max_len=max_len, seed=seed)
     return write_table(out, job_folder(spark, "training_feed", root, **settings), ["rank"], ["batch_id", "slot"])
+
+
+# The endless mix up to step 20,000, which takes fewer slots than this unless a seventh of all texts is null.
+_ENDLESS = """sizes AS (SELECT source, count(*) AS n FROM crawl_docs GROUP BY source),
+src AS (
+  SELECT source, row_number() OVER (PARTITION BY source ORDER BY shard, line_no, doc_id) - 1 AS k, doc_id, rowid AS r,
+         text IS NOT NULL AS filled
+  FROM crawl WHERE source IN ('crawl_2023_06', 'crawl_2020_05', 'webtext_a')),
+draws AS (SELECT range AS pos, ('0x' || substr(md5('42:' || range), 1, 8))::UBIGINT / 4294967296.0 AS u FROM range(1500000)),
+slots AS (
+  SELECT pos, CASE WHEN u < 0.2 THEN 'crawl_2023_06' WHEN u < 0.5 THEN 'crawl_2020_05' ELSE 'webtext_a' END AS source FROM draws),
+turns AS (SELECT pos, source, row_number() OVER (PARTITION BY source ORDER BY pos) - 1 AS j FROM slots),
+filled AS (
+  SELECT t.pos, (t.pos % 4)::INT AS rank, t.source, (t.j // n)::INT AS repeat, src.doc_id, src.r
+  FROM turns t JOIN sizes USING (source) JOIN src ON src.source = t.source AND src.k = t.j % n WHERE src.filled),
+fed AS (SELECT *, row_number() OVER (PARTITION BY rank ORDER BY pos) - 1 AS i FROM filled)"""
+_WITH_ROWS = "crawl AS MATERIALIZED (SELECT row_number() OVER () AS rowid, * FROM crawl_docs)"
+RESUME_TRAINING_FEED_SQL = f"""
+WITH {_WITH_ROWS}, {_ENDLESS}
+SELECT f.rank, (i // 16)::BIGINT AS batch_id, (i % 16)::INT AS slot, f.pos, f.source, f.repeat, f.doc_id, c.text
+FROM fed f JOIN crawl c ON c.rowid = f.r WHERE i // 16 BETWEEN 19500 AND 19999
+"""
+TRACE_LOSS_BREAKDOWNS_SQL = f"""
+WITH {_WITH_ROWS}, {_ENDLESS},
+parsed AS ({PARSE_TRAINING_LOGS_SQL}),
+ordered AS (SELECT *, lag(loss) OVER (PARTITION BY run_id ORDER BY line_no) AS before FROM parsed),
+broken AS (
+  SELECT run_id, line_no, step FROM ordered
+  WHERE NOT isfinite(loss) AND (before IS NULL OR isfinite(before))),
+suspected AS (SELECT run_id, line_no, unnest(range(greatest(step - 99, 0), step + 1)) % 10000 AS batch_id FROM broken)
+SELECT doc_id, source, count(DISTINCT (run_id, line_no)) AS breakdowns, count(*) AS draws
+FROM suspected s JOIN fed f ON f.i // 16 = s.batch_id GROUP BY doc_id, source
+"""
