@@ -75,6 +75,29 @@ def loss_breakdowns(steps: DataFrame) -> DataFrame:
     return before.where(turned).select(*STEP_COLUMNS)
 
 
+def printing_stretches(summaries: DataFrame, gap_micros: int) -> DataFrame:
+    """Join the summaries of a run's intervals to stretches without a silence longer than ``gap_micros``.
+
+    Of several summaries of an interval the one of the highest ``version`` counts. A run has few
+    intervals (six an hour if they take ten minutes), however many lines it prints."""
+    fields = ["started_at", "ended_at", "lines", "last_step", "finished"]
+    latest = summaries.groupBy("run_id", "interval").agg(F.max_by(F.struct(*fields), "version").alias("s")).select("run_id", "s.*")
+    in_order = Window.partitionBy("run_id").orderBy("started_at")
+    silence = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    marked = latest.withColumn("new", F.coalesce(silence > gap_micros, F.lit(True)).cast("int"))
+    stretches = marked.withColumn("stretch", F.sum("new").over(in_order)).groupBy("run_id", "stretch").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("lines").alias("lines"),
+        F.max("last_step").alias("last_step"),
+        F.max("finished").alias("finished"),
+    )
+    until = F.unix_micros(F.lead("started_at").over(in_order)) - F.unix_micros("ended_at")
+    return stretches.select(
+        "run_id", "started_at", "ended_at", "lines", "last_step", (until / 1_000_000).alias("silent_s"), "finished"
+    )
+
+
 def loss_by_epoch(steps: DataFrame) -> DataFrame:
     """Per (run, epoch) with a finite loss: n, min, max, mean and exp(mean) of finite losses."""
     fin = steps.filter(_finite(F.col("loss")))

@@ -137,3 +137,18 @@ SELECT run_id, count(*) AS step_lines, max(step) AS max_step, min(loss) FILTER (
        arg_max(loss, line_no) AS last_loss, max(logged_at) AS last_logged_at
 FROM t GROUP BY run_id
 """
+STREAM_STALLED_RUNS_SQL = f"""
+WITH {_STEPS.replace('run_logs', 'live_logs')},
+l AS (SELECT DISTINCT run_id, line_no, logged_at, starts_with(line, 'Training done.') AS done FROM live_logs),
+g AS (SELECT *, logged_at - lag(logged_at) OVER (PARTITION BY run_id ORDER BY logged_at) > INTERVAL 10 MINUTE AS new FROM l),
+n AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY run_id ORDER BY logged_at) AS stretch FROM g),
+h AS (SELECT run_id, line_no, max(step) AS step FROM steps GROUP BY run_id, line_no),
+s AS (
+  SELECT run_id, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS lines, max(step) AS last_step,
+         bool_or(done) AS finished
+  FROM n LEFT JOIN h USING (run_id, line_no) GROUP BY run_id, stretch)
+SELECT run_id, started_at, ended_at, lines, last_step,
+       (epoch_us(lead(started_at) OVER (PARTITION BY run_id ORDER BY started_at)) - epoch_us(ended_at)) / 1000000 AS silent_s,
+       finished
+FROM s
+"""

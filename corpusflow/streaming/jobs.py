@@ -17,7 +17,9 @@ from corpusflow.functions import logs as LP
 from corpusflow.functions import tokens as K
 from corpusflow.operators import logs as L
 from corpusflow.operators import quality as Q
+from corpusflow.operators.positions import BLOCK_WIDTH, dense_positions
 from corpusflow.operators.vocab import PAD, special_id
+from corpusflow.sources.sinks import read_written, write_part, written_parts
 from corpusflow.workspace import job_folder, read_table
 
 
@@ -56,6 +58,12 @@ def _run_to_files(df: DataFrame, folder: str, partition_by=()) -> None:
     q.awaitTermination()
 
 
+def _run_batches(df: DataFrame, handle, checkpoint: str, mode: str = "append") -> None:
+    """Hand each micro-batch and its number to ``handle`` until all that has arrived is done."""
+    q = df.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    q.trigger(availableNow=True).start().awaitTermination()
+
+
 def stream_shard_corpus(spark: SparkSession, root: str, world_size: int = 4, min_len: int = 200) -> DataFrame:
     """Crawl records with text of at least ``min_len`` code points, dealt to ranks by
     ``doc_id mod world_size``, appended to a rank-partitioned file sink."""
@@ -106,16 +114,79 @@ def stream_log_summary(spark: SparkSession, root: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
-    q = (
-        summary.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    _run_batches(summary, publish, f"{folder}/checkpoint", "complete")
     published = spark.read.parquet(table)
     latest = published.join(F.broadcast(published.agg(F.max("batch_id").alias("batch_id"))), "batch_id")
     return latest.dropDuplicates(["run_id"]).select(
         "run_id", "step_lines", "max_step", "min_loss", "last_loss", "last_logged_at"
     )
+
+
+def stream_training_batches(spark: SparkSession, root: str, world_size: int = 4, batch_size: int = 16) -> DataFrame:
+    """Arriving crawl records with text, dealt to ranks by ``doc_id mod world_size`` and numbered there:
+    rank, batch_id, slot, doc_id, text.
+
+    A rank's batches follow on each other without gaps, so later records first fill a batch left short,
+    and a written row keeps its place. Each micro-batch is one part of the sink. How many rows the
+    ranks have so far is kept beside it, one small part a micro-batch as well.
+    """
+    folder = job_folder(spark, "stream_training_batches", root, world_size=world_size, batch_size=batch_size)
+    sink, dealt = f"{folder}/batches", f"{folder}/dealt"
+    rank = F.pmod("doc_id", F.lit(world_size)).cast("int").alias("rank")
+    arriving = _stream(spark, root, "crawl_docs").where("text is not null").select(
+        F.unhex(F.md5("_metadata.file_path")).alias("row_file"), F.col("_metadata.row_index").alias("row_no"), "doc_id", rank, "text"
+    )
+
+    def deal(batch: DataFrame, number: int) -> None:
+        here, part = batch.sparkSession, f"{number:012d}"
+        # A micro-batch that is repeated after an interruption keeps what it has written.
+        if part not in written_parts(here, sink):
+            blocks = ["row_file", F.floor(F.col("row_no") / BLOCK_WIDTH)]
+            places = dense_positions(batch.drop("text", "doc_id"), ["row_file", "row_no"], within=["rank"], blocks=blocks, out="j")
+            if written_parts(here, dealt):
+                before = read_written(here, dealt).groupBy("rank").agg(F.sum("rows").alias("before"))
+                places = places.join(F.broadcast(before), "rank", "left")  # one row a rank
+                places = places.withColumn("j", F.col("j") + F.coalesce("before", F.lit(0)))
+            rows = batch.drop("rank").join(places, ["row_file", "row_no"])
+            write_part(rows.select(
+                "rank",
+                F.floor(F.col("j") / batch_size).alias("batch_id"),
+                F.pmod("j", F.lit(batch_size)).cast("int").alias("slot"),
+                "doc_id",
+                "text",
+            ), sink, part, ["rank"])
+        if part not in written_parts(here, dealt):
+            write_part(read_written(here, sink, [part]).groupBy("rank").agg(F.count("*").alias("rows")), dealt, part)
+
+    _run_batches(arriving, deal, f"{folder}/checkpoint")
+    return read_written(spark, sink)
+
+
+def stream_stalled_runs(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Stretches in which each training run was printing, and how long it then fell silent.
+
+    A silence of more than ``minutes`` ends a stretch. The stream keeps one small summary for every run
+    and interval of that length, since lines within one never divide. A line counts where it was
+    logged, however late it arrives, and once however often; so summaries are never closed. The few
+    summaries of a run are joined into stretches when the result is read.
+    """
+    folder = job_folder(spark, "stream_stalled_runs", root, minutes=minutes)
+    gap = minutes * 60_000_000
+    lines = _stream(spark, root, "live_logs").select("run_id", "line_no", "logged_at", "line")
+    summaries = (
+        L.with_step_fields(lines)
+        .groupBy("run_id", F.floor(F.unix_micros("logged_at") / gap).alias("interval"))
+        .agg(
+            F.min("logged_at").alias("started_at"),
+            F.max("logged_at").alias("ended_at"),
+            F.size(F.collect_set("line_no")).cast("long").alias("lines"),
+            F.max("step").alias("last_step"),
+            F.max(F.col("line").startswith("Training done.")).alias("finished"),
+        )
+    )
+
+    def publish(batch: DataFrame, number: int) -> None:
+        write_part(batch.withColumn("version", F.lit(number).cast("long")), f"{folder}/summaries", f"{number:012d}")
+
+    _run_batches(summaries, publish, f"{folder}/checkpoint", "update")
+    return L.printing_stretches(read_written(spark, f"{folder}/summaries"), gap)
