@@ -26,7 +26,11 @@ WINDOW = 16
 CHUNK_BYTES = 1024
 MAX_CHUNKS = 20_000
 
-_WORD = re.compile(r"\s*\S+")
+# White space as tokenizers see it: Python's own also holds four control characters.
+_SPACE, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_WORD = re.compile(f"{_SPACE}*{_SOLID}+")
+_WORD_START = re.compile(f"{_SPACE}|$")
+_WORD_END = re.compile(f"{_SPACE}{_SOLID}*$|$")
 
 
 def cut_points(data: bytes, chunk_bytes: int = CHUNK_BYTES) -> list[int]:
@@ -98,13 +102,13 @@ class ChunkEncoder:
 def _tail(data: bytes, size: int) -> str:
     """The last ``size`` bytes or so, from the start of a word on."""
     text = data[-size:].decode(errors="ignore")
-    return data.decode() if len(data) <= size else text[re.search(r"\s|$", text).start() :]
+    return data.decode() if len(data) <= size else text[_WORD_START.search(text).start() :]
 
 
 def _head(data: bytes, size: int) -> str:
     """The first ``size`` bytes or so, up to the end of a word."""
     text = data[:size].decode(errors="ignore")
-    return data.decode() if len(data) <= size else text[: re.search(r"\s\S*$|$", text).start()]
+    return data.decode() if len(data) <= size else text[: _WORD_END.search(text).start()]
 
 
 _encoders: dict[str, ChunkEncoder] = {}

@@ -10,6 +10,7 @@ has the highest cosine with its profile.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,11 @@ SYMBOLS = 256
 TRAIN_TEXTS = 5_000
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+# Signs such as ½ and ② count as word characters, but they are numbers.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_NO_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
+#: Run vectors that are added up at once.
+PIECE_RUNS = 4096
 
 
 class Profiler:
@@ -62,7 +67,9 @@ class Profiler:
         # Letters share SYMBOLS vectors by their code; those of one alphabet keep apart.
         codes = np.frombuffer(f" {words} ".encode("utf-32-le"), "u4").astype("i8") % SYMBOLS
         runs, counts = np.unique((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], return_counts=True)
-        total = counts.astype("f4") @ self._rows(runs)
+        # A long text can have more different runs than are kept; whole numbers add up alike in any pieces.
+        pieces = range(0, len(runs), PIECE_RUNS)
+        total = sum(counts[i : i + PIECE_RUNS].astype("f4") @ self._rows(runs[i : i + PIECE_RUNS]) for i in pieces)
         return total / max(np.linalg.norm(total), 1e-9)
 
 

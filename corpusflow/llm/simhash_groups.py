@@ -48,17 +48,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``simhash`` (long) of every row."""
+    """``doc_id``, ``simhash`` and ``text_hash`` (both long) of every row."""
     ensure_importable(docs.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in few_rows(batches):
             values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], "u8").view("i8")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "simhash": values})
+            yield batch[["doc_id", "text_hash"]].assign(simhash=values)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"doc_id {kind}, simhash long"
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")).mapInPandas(
+        run, f"doc_id {kind}, text_hash long, simhash long"
     )
 
 
@@ -96,6 +96,18 @@ def close_fingerprints(values: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id, text_hash, simhash, root, component_id`` of every row; ``root`` names its group."""
+    checkpoint_root(docs.sparkSession)
+    marked = fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words).checkpoint()
+    classes = marked.groupBy("simhash").agg(F.min("doc_id").alias("least"))
+    roots = components(close_fingerprints(classes.select("simhash"))).withColumnRenamed("node", "simhash")
+    classes = classes.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = classes.join(named, "root").select("simhash", "root", "component_id")
+    return marked.join(named, "simhash")
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -105,25 +117,20 @@ def near_duplicate_groups(
     row's own included. Equal fingerprints are linked, zero among them. It is null if only
     rows without an id are reachable. An empty table gives no rows.
     """
-    checkpoint_root(docs.sparkSession)
-    marked = fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words).checkpoint()
-    classes = marked.groupBy("simhash").agg(F.min("doc_id").alias("least"))
-    roots = components(close_fingerprints(classes.select("simhash"))).withColumnRenamed("node", "simhash")
-    classes = classes.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-    named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = classes.join(named, "root").select("simhash", "component_id")
-    return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words).select("doc_id", "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each near-duplicate group: that of the smallest id.
 
-    Of several rows with this id one is kept. Rows without an id can't be told apart and all stay.
+    Of several such rows one is kept; different texts under one id belong each to its own group.
+    Rows without an id can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.select(docs.columns).union(docs.where(F.col(id_col).isNull()))
+    first = _grouped(docs, id_col, text_col).where("doc_id = component_id")
+    first = first.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    kept = rows.join(first, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return kept.select("row.*").union(docs.where(F.col(id_col).isNull()))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

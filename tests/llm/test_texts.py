@@ -115,6 +115,17 @@ def test_ids_equal_the_library(tokenizer_dir, odd_docs, file):
     same()
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_long_texts_with_control_characters_encode_as_the_library(tokenizer_dir, file):
+    tokenizer = load_tokenizer(f"{tokenizer_dir}/{file}")
+    chunked = ChunkEncoder(PieceEncoder(tokenizer))
+    letters = [*map(chr, range(0x180)), *"some words, 12 marks! " * 30, *"中é́\u3000\u200b😀Σς"]
+    draw = np.random.default_rng(4)
+    for size in draw.integers(1500, 6000, 200):
+        text = "".join(draw.choice(letters, size))
+        assert chunked.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_encoded_documents_decode_as_the_library(tokenizer_dir, odd_docs, no_docs):
     path = f"{tokenizer_dir}/{FILES[1]}"
     tokenizer = load_tokenizer(path)
@@ -141,6 +152,26 @@ def test_languages_of_held_out_texts(spark, data_dir, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language_id.predict_language(odd_docs, {}).collect()} == {"und"}
 
 
+def test_profiles_equal_plain_sums():
+    draw = np.random.default_rng(2)
+    profiler = language_id.Profiler(dimensions=64)
+    long_text = "".join(map(chr, draw.integers(0x4E00, 0x9FA5, 100_000)))
+    for text in ("abc", "Ein kurzer Satz.", long_text, "½ ② ¾", "12 !", "一 二"):
+        letters = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+        profile = profiler.profile(text)
+        if not letters:
+            assert profile is None
+            continue
+        codes = np.array([ord(c) % 256 for c in f" {' '.join(letters)} "])
+        v = profiler.letters.astype(int)
+        total = np.zeros(64, int)
+        for i in range(0, len(codes) - 2, 10_000):
+            a, b, c = (v[codes[i + k : min(i + 10_000, len(codes) - 2) + k]] for k in range(3))
+            total += (np.roll(a, 2, axis=1) * np.roll(b, 1, axis=1) * c).sum(axis=0)
+        assert np.allclose(profile, total / np.linalg.norm(total), atol=1e-5)
+    assert profiler._used <= profiler.max_runs
+
+
 def test_texts_are_predicted_once_when_filtered_by_language(odd_docs, capsys):
     found = language_id.predict_language(odd_docs, language_id.train_prototypes(odd_docs))
     found.where("lang_pred != 'und'").explain()
