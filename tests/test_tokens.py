@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pandas as pd
+import pytest
 import regex
 
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL, PRETOKEN_PATTERN, SYMBOL_OF_BYTE
@@ -80,27 +81,21 @@ def naive_train(counts, rounds):
     return out
 
 
-def test_train_small_word_table(spark):
+@pytest.mark.parametrize("suggesting", [1, 5])
+def test_train_small_word_table(spark, suggesting):
     counts = {"low": 5, "lower": 2, "newest": 6, "widest": 3, "aaa": 1}
-    df = spark.createDataFrame(list(counts.items()), "piece string, n long")
-    got = rows(bpe_train.learn_merges(df, 4, tasks=3))
+    df = spark.createDataFrame(list(counts.items()), "piece string, n long").repartition(3)
+    got = rows(bpe_train.learn_merges(df, 4, suggesting))
     assert got == [(0, "e", "s", 9, "es"), (1, "es", "t", 9, "est"), (2, "l", "o", 7, "lo"), (3, "lo", "w", 7, "low")]
+    assert rows(bpe_train.learn_merges(df, 100, suggesting)) == naive_train(counts, 100)
+    assert rows(bpe_train.learn_merges(df.limit(0), 4, suggesting)) == []
 
 
-def test_train_on_corpus_equals_sequential(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    pieces = tokens.pretoken_counts(spark, root)
-    counts = dict(rows(pieces))
-    got = rows(bpe_train.learn_merges(pieces, 300, tasks=4))
-    assert got == naive_train(counts, 300)
-
-
-def test_train_sized_to_one_task_equals_sequential(spark, data_dir):
-    # a small piece table gets one barrier task, which skips the exchange of counts
+@pytest.mark.parametrize("suggesting", [100, 1000, 200_000])
+def test_train_on_corpus_equals_sequential(spark, data_dir, suggesting):
     pieces = tokens.pretoken_counts(spark, f"{data_dir}/sf0.001")
     counts = dict(rows(pieces))
-    got = rows(bpe_train.learn_merges(pieces, 300))
-    assert got == naive_train(counts, 300)
+    assert rows(bpe_train.learn_merges(pieces, 300, suggesting)) == naive_train(counts, 300)
 
 
 def test_vocab_lookup_unknown(spark, tables, data_dir):
