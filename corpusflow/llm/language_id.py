@@ -10,7 +10,6 @@ has the highest cosine with its profile.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +25,7 @@ SYMBOLS = 256
 TRAIN_TEXTS = 5_000
 UNKNOWN = "und"
 
-# Signs such as ½ and ② count as word characters, but they are numbers.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_NO_LETTERS = re.compile(rf"[\W\d_{_NUMBER_SIGNS}]+")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 #: Run vectors that are added up at once.
 PIECE_RUNS = 4096
 
@@ -62,6 +59,9 @@ class Profiler:
     def profile(self, text: str | None) -> np.ndarray | None:
         """The text's profile scaled to length one; None if the text is null or has no letter."""
         words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+        if not words.replace(" ", "").isalpha():
+            # Signs such as ½ and ② count as word characters, but they are numbers.
+            words = " ".join("".join(c if c.isalpha() else " " for c in words).split())
         if not words:
             return None
         # Letters share SYMBOLS vectors by their code; those of one alphabet keep apart.
