@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from corpusflow.functions import text as T
 from corpusflow.plans import crawl_text as _CT
 from corpusflow.functions import tokens as K
+from corpusflow.functions.bytesyms import SYMBOL_OF_BYTE
 from corpusflow.operators import quality as Q
 from corpusflow.operators import tokenize as TK
 from corpusflow.operators.positions import spread_for_cpu
-from corpusflow.operators.vocab import BOS, PAD, UNK, special_id
+from corpusflow.operators.vocab import BOS, PAD, SPECIALS, UNK, special_id
+from corpusflow.operators.vocab_sizes import token_costs
 from corpusflow.sources.sinks import write_table
 from corpusflow.workspace import job_folder, read_table
 
@@ -52,6 +54,24 @@ def vocab_usage_report(spark: SparkSession, root: str) -> DataFrame:
     return listed.withColumn("share", F.try_divide(F.col("occurrences").cast("double"), total.cast("double")))
 
 
+def vocab_size_sweep(spark: SparkSession, root: str, every: int = 250, max_len: int = 512) -> DataFrame:
+    """For growing vocabularies, cut from one list of merges: tokens that the crawl takes, bytes a token, and
+    how much text fits the training length, to choose the vocabulary size."""
+    voc = _vocabulary(spark, root)
+    ranks = sorted(r["rank"] for r in read_table(spark, root, "merges").select("rank").collect())
+    steps = [(m, ranks[m]) for m in range(0, len(ranks), every)] + [(len(ranks), ranks[-1] + 1 if ranks else 0)]
+    texts = spread_for_cpu(read_table(spark, root, "crawl_docs").select("text"))
+    costs = token_costs(texts, voc, steps, max_len)
+    return costs.select(
+        F.col("merges_used").cast("int").alias("merges_used"),
+        (F.col("merges_used") + len(SYMBOL_OF_BYTE) + len(SPECIALS)).cast("int").alias("vocab_size"),
+        "tokens",
+        F.try_divide(F.col("bytes").cast("double"), F.col("tokens").cast("double")).alias("bytes_per_token"),
+        "texts_cut",
+        "bytes_seen",
+    )
+
+
 def detokenize(spark: SparkSession, root: str) -> DataFrame:
     """Text of [BOS] + BPE ids + [PAD]: byte symbols decoded, special tokens kept."""
     voc, df = _bpe(spark, root)
@@ -70,7 +90,6 @@ def train_bpe_vocab(spark: SparkSession, root: str, vocab_size: int = 2000) -> D
     """Ranked merge rules of a byte-level BPE vocabulary of ``vocab_size`` entries (256 byte
     symbols, the merges and six special tokens) learned from the normalised crawl."""
     from corpusflow.operators.bpe_train import learn_merges
-    from corpusflow.operators.vocab import SPECIALS
 
     rounds = vocab_size - 256 - len(SPECIALS)
     return learn_merges(pretoken_counts(spark, root), rounds)
