@@ -75,3 +75,17 @@ def test_length_groups_waste_less_padding(spark, data_dir):
     fed = feed.length_grouped_feed(spark, f"{data_dir}/sf0.01").selectExpr("sum(n_real)", "sum(size(ids))").first()
     plain = feed.padding_waste_report(spark, f"{data_dir}/sf0.01").selectExpr("sum(real_tokens)", "sum(batch_padded)").first()
     assert 1 - fed[0] / fed[1] < 0.5 * (1 - plain[0] / plain[1])
+
+
+def test_export_encodes_only_what_the_epoch_uses(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(feed, "write_table", lambda df, *args: df)
+    examples = feed.training_feed_export(spark, f"{data_dir}/sf0.001", steps=1)
+    plan = examples._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    encoder = next(i for i, line in enumerate(plan) if "ArrowEvalPython" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    below = []
+    for line in plan[encoder + 1 :]:
+        if depth(line) <= depth(plan[encoder]):
+            break
+        below.append(line)
+    assert any("Join" in line and "row_no" in line for line in below)
