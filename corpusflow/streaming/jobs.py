@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.functions import text as T
 from corpusflow.functions import logs as LP
 from corpusflow.functions import tokens as K
 from corpusflow.operators import logs as L
