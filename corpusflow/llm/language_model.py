@@ -4,11 +4,12 @@ The model is interpolated over all lengths up to its order, by default three wor
 discounts for each, for sequences seen once, twice and more often. Only the longest sequences count
 by how often they occur; a shorter one counts by how many different words it follows.
 
-Tasks count the longest sequences of their documents. Those are dealt out by a hash of the whole
-sequence, so that no word or pair, however common, gathers in one task. Merging them gives partial
-sums for their contexts and for the sequences one word shorter, which are merged in turn. Each group
-is written to the shared folder as arrays sorted by hash. Scoring tasks map these files into memory
-and look up whole batches at once, so no process loads the model.
+First every word gets a number, small for common words, so that sequences take little room when they
+move. Tasks then count the longest sequences of their documents and deal them out by all words but
+the first. So one task sees all that precedes a shorter sequence and counts that one as well, while
+no single word, however common, gathers in one task. What follows each context is summed up in a
+second exchange. The results are tables sorted by hash in the shared folder. Scoring tasks map these
+files into memory and look up whole batches at once, so no process loads the model.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,21 +27,22 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.batches import few_rows
 from corpusflow.llm.byte_hash import ByteHasher, mix
-from corpusflow.llm.shared_arrays import map_array, save_array
+from corpusflow.llm.hash_tables import HashTable, distinct_rows, save_table
 from corpusflow.workspace import checkpoint_root, ensure_importable, read_table
 
 #: Words in the longest sequences: one word is predicted from the two before it.
 ORDER = 3
-START, END = np.uint64(1), np.uint64(2)
-GROUP_BYTES = 1 << 24
+#: Text for each group of tables, tokens counted at a time, and files that a task keeps open.
+GROUP_BYTES, BLOCK_TOKENS, OPEN_FILES = 1 << 24, 1 << 22, 256
+#: The hash of a text's end, and the numbers of what lies before a text and of words never seen.
+END, START, UNKNOWN = np.uint64(2), np.uint64(0), np.uint64(2**64 - 1)
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 
 
-def tokens(texts: list[str | None], order: int = ORDER) -> tuple[list[np.ndarray], np.ndarray]:
-    """Hashes of all tokens of the texts, then of the tokens one, two and up to ``order - 1`` places
-    before them, and the number of tokens per text.
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of the texts, and the number of tokens per text.
 
     Tokens are the words between ASCII white space, A-Z lower-cased, and one end per text.
     """
@@ -51,20 +54,30 @@ def tokens(texts: list[str | None], order: int = ORDER) -> tuple[list[np.ndarray
     starts, ends = edges[::2], edges[1::2]
     text = np.searchsorted(np.cumsum(sizes), starts, side="right")
     counts = np.bincount(text, minlength=len(data)) + 1
-    current = np.full(counts.sum(), END, "u8")
-    current[np.arange(len(starts)) + text] = ByteHasher(codes)(starts, ends)
-    place = np.arange(len(current)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return [current, *(np.where(place >= back, np.roll(current, back), START) for back in range(1, order))], counts
+    hashes = np.full(counts.sum(), END, "u8")
+    hashes[np.arange(len(starts)) + text] = ByteHasher(codes)(starts, ends)
+    return hashes, counts
+
+
+def sequences(words: np.ndarray, counts: np.ndarray, order: int) -> list[np.ndarray]:
+    """The numbers of all tokens, then of the tokens one, two and up to ``order - 1`` places before them."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return [words, *(np.where(place >= back, np.roll(words, back), START) for back in range(1, order))]
 
 
 def sequence_keys(words: Sequence[np.ndarray]) -> np.ndarray:
-    """A hash for every sequence; ``words`` has the last word of each first. A single word is its own."""
-    keys = words[-1]
-    for word in words[-2::-1]:
+    """A hash for every sequence; ``words`` has the last word of each first."""
+    keys = np.zeros(len(words[0]), "u8")
+    for word in words[::-1]:
         keys = mix(word ^ mix(keys + np.uint64(0x9E3779B97F4A7C15)))
     return keys
 
 
+def dealing_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """What decides a sequence's group: all its words but the first, of two words both."""
+    return sequence_keys(words[:-1] if len(words) > 2 else words)
+
+
 def _group_sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct ``keys`` in order, and the sums of each of ``values`` over them."""
     order = np.argsort(keys, kind="stable")
@@ -112,9 +125,9 @@ def _unpack(packed: bytes, n: int, dtypes: tuple[str, ...]) -> list[np.ndarray]:
 
 
 def _by_group(kind: str, groups: int, keys: np.ndarray, arrays: Sequence[np.ndarray]) -> pd.DataFrame:
-    """One row for each group of ``keys`` with its part of ``arrays``."""
+    """One row for each group of ``keys`` with its part of ``arrays``, in the order of the first two."""
     group = (keys % np.uint64(groups)).astype("i8")
-    order = np.argsort(group, kind="stable")
+    order = np.lexsort((*arrays[1::-1], group))  # equal words side by side compress better
     bounds = np.flatnonzero(np.diff(group[order], prepend=-1))
     rows = [
         (kind, int(group[order[a]]), int(b - a), _pack(*(x[order[a:b]] for x in arrays)), None)
@@ -123,20 +136,68 @@ def _by_group(kind: str, groups: int, keys: np.ndarray, arrays: Sequence[np.ndar
     return pd.DataFrame(rows, columns=["kind", "group", "n", "packed", "figures"])
 
 
-def _save(folder: str, name: str, group: int, keys: np.ndarray, *counts: np.ndarray) -> None:
-    """Sorted ``keys`` and their counts, in the smallest type that holds them all."""
-    table = np.stack(counts, 1)
-    save_array(folder, f"{name}-{group}", keys)
-    save_array(folder, f"{name}-counts-{group}", table.astype(np.min_scalar_type(table.max(initial=0))))
+def _joined(parts: pd.DataFrame, columns: int) -> list[np.ndarray]:
+    """The arrays of all ``parts``, each one put together."""
+    arrays = [_unpack(p, n, ("u8",) * columns) for n, p in zip(parts["n"], parts["packed"])]
+    return [np.concatenate(x) for x in zip(*arrays)]
+
 
+def _figures(group: int, figures: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"kind": ["figures"], "group": [group], "n": [0], "packed": [b""], "figures": [figures.ravel()]})
 
-def _distinct(words: Sequence[np.ndarray], *sums: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Keys of the distinct sequences in order, their words, and the sums of each of ``sums``."""
+
+def _distinct(words: Sequence[np.ndarray], times: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Keys of the distinct sequences in order, their words, and the sums of ``times``."""
     keys = sequence_keys(words)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], [w[order[first]] for w in words], [np.add.reduceat(x[order], first) for x in sums]
+    return keys[first], [w[order[first]] for w in words], np.add.reduceat(times[order], first)
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``tokens`` of many texts at a time."""
+    held, size = [], 0
+    for batch in few_rows(batches):
+        held.append(tokens(list(batch["text"])))
+        size += len(held[-1][0])
+        if size >= BLOCK_TOKENS:
+            yield tuple(np.concatenate(x) for x in zip(*held))
+            held, size = [], 0
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def _steps(order: int) -> list[tuple[int, ...]]:
+    """Lengths of the sequences that are counted after each exchange."""
+    steps = []
+    while order:
+        steps.append((order, order - 1) if order > 2 else (order,))
+        order -= len(steps[-1])
+    return steps
+
+
+_PACKED = "kind string, group long, n long, packed binary, figures array<long>"
+
+
+def _number_words(texts: DataFrame, folder: str, groups: int) -> tuple[int, int]:
+    """Write a table of all words with their numbers and counts; return the number of tokens and of words."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for hashes, _ in _blocks(batches):
+            words, times = np.unique(hashes, return_counts=True)
+            yield _by_group("words", groups, words, (words, times.astype("u8")))
+
+    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        words, times = _group_sums(*_joined(parts, 2))
+        common = np.argsort(-times.astype("i8"), kind="stable")
+        codes = np.empty(len(words), "i8")
+        codes[common] = np.arange(len(words))
+        save_table(folder, f"words-{key[0]}", words, codes, times[common, None])
+        return _figures(key[0], np.array([times.sum(), len(words)], "i8"))
+
+    numbered = texts.mapInPandas(count, _PACKED).groupBy("group").applyInPandas(merge, _PACKED)
+    return tuple(x or 0 for x in numbered.agg(*[F.sum(F.col("figures")[i]) for i in range(2)]).first())
 
 
 def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
@@ -152,114 +213,121 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
+    train_tokens, words = _number_words(texts, folder, groups)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
-
-        def counted() -> pd.DataFrame:
-            words = [np.concatenate(x) for x in zip(*held)]
-            keys, words, (times,) = _distinct(words, np.ones(len(words[0]), "u8"))
-            by = np.lexsort(words[::-1])  # equal words side by side compress better
-            return _by_group("sequences", groups, keys[by], [x[by] for x in (*words, times, times)])
-
-        for batch in few_rows(batches):
-            words, _ = tokens(list(batch["text"]), order)
-            held.append(words)
-            rows += len(words[0])
-            if rows >= 1 << 22:
-                yield counted()
-                held, rows = [], 0
-        if held:
-            yield counted()
-
-    def merge_sequences(length: int, group: int, parts: pd.DataFrame) -> pd.DataFrame:
-        arrays = [_unpack(p, n, ("u8",) * (length + 2)) for n, p in zip(parts["n"], parts["packed"])]
-        *words, times, seen = (np.concatenate(x) for x in zip(*arrays))
-        keys, words, (times, seen) = _distinct(words, times, seen)
-        _save(folder, f"sequences-{length}", group, keys, times, *([seen] if length == 1 else []))
-        figures = np.zeros((order, 6), "i8")
-        figures[length - 1] = [seen.sum(), len(keys), *(np.sum(times == r) for r in (1, 2, 3, 4))]
-        out = [pd.DataFrame({"kind": ["figures"], "group": [group], "n": [0], "packed": [b""], "figures": [figures.ravel()]})]
+        tables = Tables(folder, groups)
+        for hashes, counts in _blocks(batches):
+            known, at = np.unique(hashes, return_inverse=True)
+            found = sequences(tables.words(known)[0][at], counts, order)
+            _, found, times = _distinct(found, np.ones(len(hashes), "u8"))
+            yield _by_group("sequences", groups, dealing_keys(found), (*found, times))
+
+    def merge_sequences(lengths: tuple[int, ...], group: int, parts: pd.DataFrame) -> pd.DataFrame:
+        *found, times = _joined(parts, lengths[0] + 1)
+        figures, out = np.zeros((order, 5), "i8"), []
+        for length in lengths:
+            keys, found, times = _distinct(found, times)
+            save_table(folder, f"sequences-{length}-{group}", keys, *distinct_rows(times))
+            figures[length - 1] = [len(keys), *(np.sum(times == r) for r in (1, 2, 3, 4))]
+            if length > 1:
+                # What each context has seen here: all its tokens, and its sequences of count 1, 2 and more.
+                kinds = [(times == 1), (times == 2), (times > 2)]
+                before = sequence_keys(found[1:])
+                _, first = np.unique(before, return_index=True)
+                before, *sums = _group_sums(before, times, *(k.astype("u8") for k in kinds))
+                out.append(_by_group(f"contexts-{length - 1}", groups, before, (*(w[first] for w in found[1:]), *sums)))
+                # Nothing but the start comes before the start, so such sequences keep their own count.
+                times = np.where(found[-2] == START, times, np.uint64(1))
+                found = found[:-1]
         if length > 1:
-            # What each context has seen here: all its tokens, and its sequences of count 1, 2 and more.
-            kinds = [(times == 1), (times == 2), (times > 2)]
-            before, *sums = _group_sums(sequence_keys(words[1:]), times, *(k.astype("u8") for k in kinds))
-            out.append(_by_group("contexts", groups, before, (before, *sums)))
-            # Nothing but the start comes before the start, so such sequences keep their own count.
-            follows = np.where(words[-2] == START, times, np.uint64(1))
-            keys, words, sums = _distinct(words[:-1], follows, seen)
-            out.append(_by_group("sequences", groups, keys, (*words, *sums)))
-        return pd.concat(out)
-
-    def merge(length: int):
+            _, found, times = _distinct(found, times)
+            out.append(_by_group("sequences", groups, dealing_keys(found), (*found, times)))
+        return pd.concat([_figures(group, figures), *out])
+
+    def merge(lengths: tuple[int, ...]):
         def run(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
             kind, group = key
             if kind == "sequences":
-                return merge_sequences(length, group, parts)
-            if kind == "contexts":
-                arrays = [_unpack(p, n, ("u8",) * 5) for n, p in zip(parts["n"], parts["packed"])]
-                _save(folder, f"contexts-{length}", group, *_group_sums(*(np.concatenate(x) for x in zip(*arrays))))
-                return parts.iloc[:0]
-            return parts.iloc[:1].assign(figures=[np.sum(np.stack(parts["figures"]), axis=0)])
+                return merge_sequences(lengths, group, parts)
+            if kind == "figures":
+                return parts.iloc[:1].assign(figures=[np.sum(np.stack(parts["figures"]), axis=0)])
+            length = int(kind.removeprefix("contexts-"))
+            arrays = _joined(parts, length + 4)
+            keys, *sums = _group_sums(sequence_keys(arrays[:length]), *arrays[length:])
+            save_table(folder, f"{kind}-{group}", keys, *distinct_rows(*sums))
+            return parts.iloc[:0]
 
         return run
 
-    packed = "kind string, group long, n long, packed binary, figures array<long>"
-    merged = texts.mapInPandas(count, packed)
-    for length in range(order, 0, -1):
-        merged = merged.groupBy("kind", "group").applyInPandas(merge(length), packed)
-    sums = merged.where("kind = 'figures'").agg(*[F.sum(F.col("figures")[i]) for i in range(6 * order)]).first()
-    figures = np.array([x or 0 for x in sums]).reshape(order, 6)
-    by_length = [discounts(f[2:]) for f in figures]
-    tokens_seen, words, ones, twos = (int(x) for x in figures[0, :4])
+    merged = texts.mapInPandas(count, _PACKED)
+    for lengths in _steps(order):
+        merged = merged.groupBy("kind", "group").applyInPandas(merge(lengths), _PACKED)
+    sums = merged.where("kind = 'figures'").agg(*[F.sum(F.col("figures")[i]) for i in range(5 * order)]).first()
+    figures = np.array([x or 0 for x in sums]).reshape(order, 5)
+    by_length = [discounts(f[1:]) for f in figures]
+    ones, twos = (int(x) for x in figures[0, 1:3])
     left = by_length[0] @ [0, ones, twos, words - ones - twos]
-    pairs = int(figures[1, 1])
-    return Model(folder, groups, order, tokens_seen, words, pairs, by_length, left / max(1, pairs))
+    pairs = int(figures[1, 0])
+    return Model(folder, groups, order, train_tokens, words, pairs, by_length, left / max(1, pairs))
 
 
-class ModelReader:
-    """Looks up the mapped arrays of a model."""
+class Tables:
+    """The tables of a model, of which a bounded number is open at a time."""
 
-    def __init__(self, model: Model):
-        self.model = model
-        self._files: dict[str, np.ndarray] = {}
-
-    def _file(self, name: str, dtype: str) -> np.ndarray:
-        if name not in self._files:
-            try:
-                self._files[name] = map_array(self.model.folder, name, dtype)
-            except FileNotFoundError:  # no word of the corpus falls into this group
-                self._files[name] = np.zeros(0, dtype)
-        return self._files[name]
-
-    def find(self, kind: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """The row of counts of every key, zeros where it is unknown."""
-        out = np.zeros((len(keys), width), "f8")
-        groups = (keys % np.uint64(self.model.groups)).astype("i8")
-        order = np.lexsort((keys, groups))
+    def __init__(self, folder: str, groups: int):
+        self.groups = groups
+        self.table = lru_cache(OPEN_FILES)(lambda kind, group: HashTable(folder, f"{kind}-{group}"))
+
+    def _parts(self, kind: str, dealt: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, HashTable, np.ndarray, np.ndarray]]:
+        """Every group with its table, the places of the keys it knows, and their codes."""
+        groups = (dealt % np.uint64(self.groups)).astype("i8")
+        order = np.argsort(groups, kind="stable")
         bounds = np.flatnonzero(np.diff(groups[order], prepend=-1))
         for a, b in zip(bounds, [*bounds[1:], len(order)]):
-            mine = order[a:b]
-            known, counts = (self._file(f"{n}-{groups[mine[0]]}", t) for n, t in ((kind, "u8"), (f"{kind}-counts", "u1")))
-            if len(known):
-                values = counts.view(f"u{len(counts) // (len(known) * width)}").reshape(-1, width)
-                at = np.minimum(np.searchsorted(known, keys[mine]), len(known) - 1)
-                hit = known[at] == keys[mine]
-                out[mine[hit]] = values[at[hit]]
+            group = int(groups[order[a]])
+            table = self.table(kind, group)
+            known, codes = table.find(keys[order[a:b]])
+            yield group, table, order[a:b][known], codes
+
+    def find(self, kind: str, dealt: np.ndarray, keys: np.ndarray, width: int = 1) -> np.ndarray:
+        """The row of counts of every key, zeros where it is unknown; ``dealt`` decides its group."""
+        out = np.zeros((len(keys), width), "f8")
+        for _, table, known, codes in self._parts(kind, dealt, keys):
+            out[known] = table.rows[codes]
         return out
 
+    def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the count of every word."""
+        numbers, counts = np.full(len(hashes), UNKNOWN), np.zeros(len(hashes))
+        for group, table, known, codes in self._parts("words", hashes, hashes):
+            numbers[known] = codes * self.groups + group + 1
+            counts[known] = table.rows[codes, 0]
+        return numbers, counts
+
+
+class ModelReader:
+    """Chances and scores of texts under a model."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.tables = Tables(model.folder, model.groups)
+
     def _look_up(self, texts: list[str | None]) -> tuple[np.ndarray, ...]:
         """Tokens of each text, and every token's count in training, base chance and chance."""
-        m = self.model
-        words, counts = tokens(texts, m.order)
+        m, tables = self.model, self.tables
+        hashes, counts = tokens(texts)
         off = lambda values, by: values - by[np.minimum(values, 3).astype("i8")]
-        known, at = np.unique(words[0], return_inverse=True)
-        follows, seen = self.find("sequences-1", known, 2).T
+        known, at = np.unique(hashes, return_inverse=True)
+        numbers, seen = tables.words(known)
+        keys = sequence_keys([numbers])
+        follows = tables.find("sequences-1", keys, keys)[:, 0]
         chance = (off(follows, m.discounts[0]) / max(1, m.pairs) + (m.word_left if m.pairs else 1) / (m.words + 1))[at]
+        words = sequences(numbers[at], counts, m.order)
         for length in range(2, m.order + 1):
-            times = self.find(f"sequences-{length}", sequence_keys(words[:length]), 1)[:, 0]
+            times = tables.find(f"sequences-{length}", dealing_keys(words[:length]), sequence_keys(words[:length]))[:, 0]
             before, before_at = np.unique(sequence_keys(words[1:length]), return_inverse=True)
-            context = self.find(f"contexts-{length - 1}", before, 4)
+            context = tables.find(f"contexts-{length - 1}", before, before, 4)
             total = np.maximum(context[:, 0], 1)
             rest = np.where(context[:, 0] > 0, context[:, 1:] @ m.discounts[length - 1][1:] / total, 1)
             chance = off(times, m.discounts[length - 1]) / total[before_at] + rest[before_at] * chance

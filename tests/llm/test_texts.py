@@ -246,7 +246,7 @@ def test_sequences_of_a_common_word_are_spread_over_all_groups(spark, monkeypatc
     reader = language_model.ModelReader(model)
     assert model.groups > 5
     for length in (2, 3):
-        sizes = [len(reader._file(f"sequences-{length}-{g}", "u8")) for g in range(model.groups)]
+        sizes = [reader.tables.table(f"sequences-{length}", g).size for g in range(model.groups)]
         assert sum(sizes) > 5900 and max(sizes) < 1.5 * sum(sizes) / model.groups
 
 
