@@ -39,8 +39,11 @@ def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     one = table[:, 0].copy()
     for column in columns[1:]:
         one = one * np.uint64(0x9E3779B97F4A7C15) + column
-    _, first, codes = np.unique(one, return_index=True, return_inverse=True)
-    return codes, table[first]
+    values = np.unique(one)
+    codes = np.searchsorted(values, one)
+    rows = np.empty((len(values), len(columns)), "u8")
+    rows[codes] = table
+    return codes, rows
 
 
 class HashTable:
@@ -67,11 +70,12 @@ class HashTable:
         if not self.size:
             return np.zeros(0, "i8"), np.zeros(0, "i8")
         bucket, low = _split(keys, self._bits)
-        at, end = self._starts[bucket].astype("i8"), self._starts[bucket + 1].astype("i8")
-        last = end
-        for _ in range(int((end - at).max(initial=0)).bit_length()):
-            middle = (at + end) >> 1
-            right = (at < end) & (self._low[np.minimum(middle, self.size - 1)] < low)
-            at, end = np.where(right, middle + 1, at), np.where(right, end, middle)
-        known = np.flatnonzero((at < last) & (self._low[np.minimum(at, self.size - 1)] == low))
+        start, end = self._starts[bucket].astype("i8"), self._starts[bucket + 1].astype("i8")
+        at = start - 1  # the last place in the bucket that lies before the key
+        for step in range(int((end - start).max(initial=0)).bit_length() - 1, -1, -1):
+            ahead = at + (1 << step)
+            before = (ahead < end) & (self._low.take(ahead, mode="clip") < low)
+            at += before.astype("i8") << step
+        at += 1
+        known = np.flatnonzero((at < end) & (self._low.take(at, mode="clip") == low))
         return known, self._codes[at[known]].astype("i8")

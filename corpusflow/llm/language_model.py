@@ -78,9 +78,21 @@ def dealing_keys(words: Sequence[np.ndarray]) -> np.ndarray:
     return sequence_keys(words[:-1] if len(words) > 2 else words)
 
 
+def _in_order(keys: np.ndarray) -> np.ndarray:
+    """The places of ``keys`` in ascending order.
+
+    Sorting values is much faster than sorting places, so each place is put into the last bits of its
+    key. The few keys that differ only in those bits are set right by a sort that is fast on sorted data.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    places = keys >> bits << bits | np.arange(len(keys), dtype="u8")
+    order = (np.sort(places) & ((np.uint64(1) << bits) - np.uint64(1))).astype("i8")
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def _group_sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct ``keys`` in order, and the sums of each of ``values`` over them."""
-    order = np.argsort(keys, kind="stable")
+    order = _in_order(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, "i8")
     return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
@@ -110,24 +122,31 @@ class Model:
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of one length, each in the smallest type that holds it."""
+    small = [a.astype(np.min_scalar_type(a.max(initial=0))) for a in arrays]
     # Bytes of equal weight side by side compress better.
-    planes = [np.ascontiguousarray(a.view("u1").reshape(len(a), -1).T).tobytes() for a in arrays]
-    return zstandard.compress(b"".join(planes), 1)
+    planes = [np.ascontiguousarray(a.view("u1").reshape(len(a), -1).T).tobytes() for a in small]
+    return zstandard.compress(bytes(a.itemsize for a in small) + b"".join(planes), 1)
 
 
-def _unpack(packed: bytes, n: int, dtypes: tuple[str, ...]) -> list[np.ndarray]:
-    data, at, out = np.frombuffer(zstandard.decompress(packed), "u1"), 0, []
-    for dtype in dtypes:
-        size = n * np.dtype(dtype).itemsize
-        out.append(np.ascontiguousarray(data[at : at + size].reshape(-1, n).T).view(dtype).reshape(-1))
-        at += size
+def _unpack(packed: bytes, n: int, columns: int) -> list[np.ndarray]:
+    data, at, out = np.frombuffer(zstandard.decompress(packed), "u1"), columns, []
+    for size in data[:columns].tolist():
+        planes = data[at : at + n * size].reshape(size, n)
+        out.append(np.ascontiguousarray(planes.T).view(f"u{size}").reshape(-1).astype("u8"))
+        at += n * size
     return out
 
 
 def _by_group(kind: str, groups: int, keys: np.ndarray, arrays: Sequence[np.ndarray]) -> pd.DataFrame:
     """One row for each group of ``keys`` with its part of ``arrays``, in the order of the first two."""
     group = (keys % np.uint64(groups)).astype("i8")
-    order = np.lexsort((*arrays[1::-1], group))  # equal words side by side compress better
+    # Equal words side by side compress better. Numbers above 2**18 may stay in any order.
+    first, second = (np.minimum(a, np.uint64((1 << 18) - 1)) for a in arrays[:2])
+    place = np.arange(len(keys), dtype="u8")
+    order = np.sort(first << np.uint64(46) | second << np.uint64(28) | place) & np.uint64((1 << 28) - 1)
+    order = order.astype("i8")
+    order = order[np.argsort(group[order].astype(np.min_scalar_type(groups)), kind="stable")]
     bounds = np.flatnonzero(np.diff(group[order], prepend=-1))
     rows = [
         (kind, int(group[order[a]]), int(b - a), _pack(*(x[order[a:b]] for x in arrays)), None)
@@ -138,7 +157,7 @@ def _by_group(kind: str, groups: int, keys: np.ndarray, arrays: Sequence[np.ndar
 
 def _joined(parts: pd.DataFrame, columns: int) -> list[np.ndarray]:
     """The arrays of all ``parts``, each one put together."""
-    arrays = [_unpack(p, n, ("u8",) * columns) for n, p in zip(parts["n"], parts["packed"])]
+    arrays = [_unpack(p, n, columns) for n, p in zip(parts["n"], parts["packed"])]
     return [np.concatenate(x) for x in zip(*arrays)]
 
 
@@ -146,13 +165,13 @@ def _figures(group: int, figures: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"kind": ["figures"], "group": [group], "n": [0], "packed": [b""], "figures": [figures.ravel()]})
 
 
-def _distinct(words: Sequence[np.ndarray], times: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Keys of the distinct sequences in order, their words, and the sums of ``times``."""
+def _distinct(words: Sequence[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Keys of the distinct sequences in order, their words, and the sums of each of ``values``."""
     keys = sequence_keys(words)
-    order = np.argsort(keys, kind="stable")
+    order = _in_order(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], [w[order[first]] for w in words], np.add.reduceat(times[order], first)
+    return keys[first], [w[order[first]] for w in words], [np.add.reduceat(v[order], first) for v in values]
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -185,8 +204,8 @@ def _number_words(texts: DataFrame, folder: str, groups: int) -> tuple[int, int]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for hashes, _ in _blocks(batches):
-            words, times = np.unique(hashes, return_counts=True)
-            yield _by_group("words", groups, words, (words, times.astype("u8")))
+            at, words = pd.factorize(hashes)
+            yield _by_group("words", groups, words, (words, np.bincount(at).astype("u8")))
 
     def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         words, times = _group_sums(*_joined(parts, 2))
@@ -218,30 +237,28 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tables = Tables(folder, groups)
         for hashes, counts in _blocks(batches):
-            known, at = np.unique(hashes, return_inverse=True)
+            at, known = pd.factorize(hashes)
             found = sequences(tables.words(known)[0][at], counts, order)
-            _, found, times = _distinct(found, np.ones(len(hashes), "u8"))
+            _, found, (times,) = _distinct(found, np.ones(len(hashes), "u8"))
             yield _by_group("sequences", groups, dealing_keys(found), (*found, times))
 
     def merge_sequences(lengths: tuple[int, ...], group: int, parts: pd.DataFrame) -> pd.DataFrame:
         *found, times = _joined(parts, lengths[0] + 1)
         figures, out = np.zeros((order, 5), "i8"), []
         for length in lengths:
-            keys, found, times = _distinct(found, times)
+            keys, found, (times,) = _distinct(found, times)
             save_table(folder, f"sequences-{length}-{group}", keys, *distinct_rows(times))
             figures[length - 1] = [len(keys), *(np.sum(times == r) for r in (1, 2, 3, 4))]
             if length > 1:
                 # What each context has seen here: all its tokens, and its sequences of count 1, 2 and more.
                 kinds = [(times == 1), (times == 2), (times > 2)]
-                before = sequence_keys(found[1:])
-                _, first = np.unique(before, return_index=True)
-                before, *sums = _group_sums(before, times, *(k.astype("u8") for k in kinds))
-                out.append(_by_group(f"contexts-{length - 1}", groups, before, (*(w[first] for w in found[1:]), *sums)))
+                before, context, sums = _distinct(found[1:], times, *(k.astype("u8") for k in kinds))
+                out.append(_by_group(f"contexts-{length - 1}", groups, before, (*context, *sums)))
                 # Nothing but the start comes before the start, so such sequences keep their own count.
                 times = np.where(found[-2] == START, times, np.uint64(1))
                 found = found[:-1]
         if length > 1:
-            _, found, times = _distinct(found, times)
+            _, found, (times,) = _distinct(found, times)
             out.append(_by_group("sequences", groups, dealing_keys(found), (*found, times)))
         return pd.concat([_figures(group, figures), *out])
 
@@ -281,9 +298,9 @@ class Tables:
 
     def _parts(self, kind: str, dealt: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, HashTable, np.ndarray, np.ndarray]]:
         """Every group with its table, the places of the keys it knows, and their codes."""
-        groups = (dealt % np.uint64(self.groups)).astype("i8")
+        groups = (dealt % np.uint64(self.groups)).astype(np.min_scalar_type(self.groups))
         order = np.argsort(groups, kind="stable")
-        bounds = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        bounds = np.flatnonzero(np.diff(groups[order].astype("i8"), prepend=-1))
         for a, b in zip(bounds, [*bounds[1:], len(order)]):
             group = int(groups[order[a]])
             table = self.table(kind, group)
@@ -318,7 +335,7 @@ class ModelReader:
         m, tables = self.model, self.tables
         hashes, counts = tokens(texts)
         off = lambda values, by: values - by[np.minimum(values, 3).astype("i8")]
-        known, at = np.unique(hashes, return_inverse=True)
+        at, known = pd.factorize(hashes)
         numbers, seen = tables.words(known)
         keys = sequence_keys([numbers])
         follows = tables.find("sequences-1", keys, keys)[:, 0]
@@ -326,7 +343,7 @@ class ModelReader:
         words = sequences(numbers[at], counts, m.order)
         for length in range(2, m.order + 1):
             times = tables.find(f"sequences-{length}", dealing_keys(words[:length]), sequence_keys(words[:length]))[:, 0]
-            before, before_at = np.unique(sequence_keys(words[1:length]), return_inverse=True)
+            before_at, before = pd.factorize(sequence_keys(words[1:length]))
             context = tables.find(f"contexts-{length - 1}", before, before, 4)
             total = np.maximum(context[:, 0], 1)
             rest = np.where(context[:, 0] > 0, context[:, 1:] @ m.discounts[length - 1][1:] / total, 1)
