@@ -16,7 +16,7 @@ def _stars(links: DataFrame, upward: bool) -> DataFrame:
     else:
         links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    linked = links.join(least, "a")
+    linked = links.join(least.hint("merge"), "a")  # both grow with the graph
     if upward:
         moved = linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

@@ -8,6 +8,9 @@ Only distinct fingerprints are compared, so copies cost nothing. Where many fing
 form, they are not compared in pairs: each is entered under itself and under every fingerprint
 one bit away that keeps the form. Those entered under the same one differ in two bits at most,
 and any two that do meet under one.
+
+The tables of fingerprints grow with the corpus, so they are joined by sorting. None of them is
+sent through the driver, which would have to hold several at once.
 """
 
 from __future__ import annotations
@@ -64,20 +67,20 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
 
 def close_fingerprints(values: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect any two distinct values of ``simhash`` which differ in two bits at most."""
+    checkpoint_root(values.sparkSession)
     # Each row becomes 64, so small partitions are not merged before that.
     values = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bit = F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")
-    # Without its low or high half a fingerprint keeps the half that holds `bit`, less that bit.
-    half = F.when(F.col("bit") < 32, F.lit(0xFFFFFFFF).cast("long")).otherwise(F.lit(-(1 << 32)).cast("long"))
-    flip = F.expr("shiftleft(1L, bit)")
-    forms = values.select("simhash", bit).select(
-        "simhash", "bit", F.col("simhash").bitwiseAND(half).bitwiseAND(F.bitwise_not(flip)).alias("form")
-    )
-    shared = forms.groupBy("bit", "form").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = forms.join(shared, ["bit", "form"])
+    # A form is the half that holds `bit`, less that bit; the number of the bit goes before it.
+    rest = F.col("simhash").bitwiseAND(F.bitwise_not(F.expr("shiftleft(1L, bit)")))
+    half = F.when(F.col("bit") < 32, rest.bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(F.shiftrightunsigned(rest, 32))
+    form = F.shiftleft(F.col("bit").cast("long"), 32).bitwiseOR(half).alias("form")
+    forms = values.select("simhash", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select("simhash", form)
+    shared = forms.groupBy("form").agg(F.count("*").alias("n")).where("n > 1")
+    # Most forms stand alone, so what is left is small; it is written once for both ways below.
+    candidates = forms.join(shared.hint("merge"), "form").checkpoint()
 
     few = candidates.where(F.col("n") <= PAIRED_FINGERPRINTS)
-    group = few.groupBy("bit", "form").agg(F.sort_array(F.collect_list("simhash")).alias("group"))
+    group = few.groupBy("form").agg(F.sort_array(F.collect_list("simhash")).alias("group"))
     close = F.expr(
         "flatten(transform(group, (x, i) -> transform(filter(slice(group, i + 2, size(group)),"
         f" y -> bit_count(x ^ y) <= {MAX_BITS}), y -> struct(x as a, y as b))))"
@@ -86,13 +89,14 @@ def close_fingerprints(values: DataFrame) -> DataFrame:
 
     many = candidates.where(F.col("n") > PAIRED_FINGERPRINTS)
     # The bits that a form leaves free: the other half and the one left out.
+    bit = F.shiftright("form", 32).cast("int").alias("bit")
     free = F.expr("concat(array(bit), sequence(if(bit < 32, 32, 0), if(bit < 32, 63, 31)))")
     moved = F.expr(
         "explode(concat(array(simhash), transform(free, k -> simhash ^ shiftleft(1L, k))))"
     ).alias("centre")
-    entered = many.withColumn("free", free).select("simhash", moved).distinct()
+    entered = many.select("simhash", bit).withColumn("free", free).select("simhash", moved).distinct()
     least = entered.groupBy("centre").agg(F.min("simhash").alias("least"), F.count("*").alias("n")).where("n > 1")
-    stars = entered.join(least, "centre").where("simhash != least").select(F.col("simhash").alias("a"), F.col("least").alias("b"))
+    stars = entered.join(least.hint("merge"), "centre").where("simhash != least").select(F.col("simhash").alias("a"), F.col("least").alias("b"))
     return pairs.union(stars).distinct()
 
 
@@ -102,10 +106,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = S
     marked = fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words).checkpoint()
     classes = marked.groupBy("simhash").agg(F.min("doc_id").alias("least"))
     roots = components(close_fingerprints(classes.select("simhash"))).withColumnRenamed("node", "simhash")
-    classes = classes.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    classes = classes.join(roots.hint("merge"), "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     named = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = classes.join(named, "root").select("simhash", "root", "component_id")
-    return marked.join(named, "simhash")
+    named = classes.join(named.hint("merge"), "root").select("simhash", "root", "component_id")
+    return marked.join(named.hint("merge"), "simhash")
 
 
 def near_duplicate_groups(

@@ -88,6 +88,12 @@ def test_near_duplicate_groups_match_pairwise_comparison(spark, odd_docs, no_doc
     assert kept.count(8) == 0 and kept.count(6) == 1 and kept.count(None) == 2
 
 
+def test_near_duplicates_are_joined_without_the_driver(odd_docs):
+    groups = simhash_groups.near_duplicate_groups(odd_docs)
+    groups.collect()
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_groups_of_close_fingerprints_stay_linked(spark):
     # Every value differs from zero in two bits of the upper half: more than are compared in pairs.
     values = [0, *((1 << a | 1 << b) - (1 << 64) * (b == 63) for a in range(40, 63) for b in range(a + 1, 64))]
