@@ -133,7 +133,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     first = _grouped(docs, id_col, text_col).where("doc_id = component_id")
     first = first.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
-    kept = rows.join(first, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    kept = rows.join(first.hint("merge"), ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
     return kept.select("row.*").union(docs.where(F.col(id_col).isNull()))
 
 

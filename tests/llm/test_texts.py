@@ -89,9 +89,10 @@ def test_near_duplicate_groups_match_pairwise_comparison(spark, odd_docs, no_doc
 
 
 def test_near_duplicates_are_joined_without_the_driver(odd_docs):
-    groups = simhash_groups.near_duplicate_groups(odd_docs)
-    groups.collect()
-    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+    for step in (simhash_groups.near_duplicate_groups, simhash_groups.drop_near_duplicates):
+        found = step(odd_docs)
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_large_groups_of_close_fingerprints_stay_linked(spark):
