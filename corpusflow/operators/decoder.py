@@ -20,14 +20,29 @@ _GRID = np.arange(-6 * ERF_STEPS, 6 * ERF_STEPS + 1) / ERF_STEPS
 _GRID_ERF = np.array([math.erf(x) for x in _GRID])
 _GRID_SLOPE = 2 / math.sqrt(math.pi) * np.exp(-(_GRID**2))
 
+QUERY_BLOCK = 64  # positions whose attention is worked out together
+
 
 def erf(x: np.ndarray) -> np.ndarray:
     """The error function to 12 places: a cubic Taylor step from the nearest grid point."""
     x = np.clip(x, -6, 6)
-    i = np.rint(x * ERF_STEPS).astype(np.int64) + 6 * ERF_STEPS
-    at = _GRID[i]
-    d = x - at
-    return _GRID_ERF[i] + _GRID_SLOPE[i] * d * (1 - at * d + (2 * at * at - 1) / 3 * d * d)
+    i = np.rint(x * ERF_STEPS)
+    at = i / ERF_STEPS
+    x -= at
+    i = i.astype(np.int32) + 6 * ERF_STEPS
+    # 1 - at * d + (2 * at^2 - 1) / 3 * d^2 for a step d, times the slope
+    step = at * at
+    step *= 2
+    step -= 1
+    step *= x
+    step /= 3
+    step -= at
+    step *= x
+    step += 1
+    step *= x
+    step *= _GRID_SLOPE.take(i)
+    step += _GRID_ERF.take(i)
+    return step
 
 
 class Decoder:
@@ -40,6 +55,7 @@ class Decoder:
         self.positions = weights["pos_emb"].reshape(-1, self.width)
         self.max_context = len(self.positions)
         self.blocks = len({name.split(".")[1] for name in weights if name.startswith("blocks.")})
+        self._later = np.triu(np.full((QUERY_BLOCK, QUERY_BLOCK), -np.inf), 1)
         # Attention holds one score per head and position, often more than there are logits.
         self.floats_per_token = max(self.vocab_size, heads * self.max_context)
 
@@ -53,10 +69,16 @@ class Decoder:
         rows, length, width = x.shape
         qkv = self._linear(x, f"{name}.in_proj", "_").reshape(rows, length, 3, self.heads, -1)
         q, k, v = qkv.transpose(2, 0, 3, 1, 4)
-        scores = q @ k.transpose(0, 1, 3, 2) / math.sqrt(width // self.heads)
-        scores[..., np.triu(np.ones((length, length), dtype=bool), 1)] = -np.inf
-        share = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        mixed = share / share.sum(axis=-1, keepdims=True) @ v
+        q, k = q / math.sqrt(width // self.heads), k.transpose(0, 1, 3, 2)
+        mixed = np.empty(v.shape)
+        for a in range(0, length, QUERY_BLOCK):
+            b = min(a + QUERY_BLOCK, length)
+            # These queries see nothing after ``b``, and of their own block only what is not ``later``.
+            share = q[:, :, a:b] @ k[..., :b]
+            share[..., a:] += self._later[: b - a, : b - a]
+            share -= share.max(axis=-1, keepdims=True)
+            np.exp(share, out=share)
+            mixed[:, :, a:b] = share @ v[:, :, :b] / share.sum(axis=-1, keepdims=True)
         return self._linear(mixed.transpose(0, 2, 1, 3).reshape(x.shape), f"{name}.out_proj")
 
     def logits(self, ids: np.ndarray, pad_mask: np.ndarray | None = None) -> np.ndarray:

@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from corpusflow.operators import decoder
 from corpusflow.operators import models as M
 from corpusflow.operators import tokenize as TK
 from corpusflow.plans import feed, modeling
@@ -210,3 +211,34 @@ def test_perplexity_lists_sources_without_kept_texts(spark, tables, data_dir):
     got = {r.source: r for r in modeling.corpus_perplexity(spark, tables(crawl_docs=crawl, token_vectors=vectors)).collect()}
     assert got["good"].docs == 1 and got["good"].perplexity > 0
     assert tuple(got["bad"]) == ("bad", 0, 0, None, None)
+
+
+def test_held_out_windows_are_dealt_to_all_tasks(spark, tmp_path):
+    texts = pd.DataFrame({"source": "a", "text": [f"made up text {i}" for i in range(400)]})
+    texts.to_parquet(tmp_path / "t.parquet", index=False)  # one row group, so one task reads all
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        windows = modeling._windows(spark.read.parquet(str(tmp_path / "t.parquet")), 4)
+        used = windows.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert used >= spark.sparkContext.defaultParallelism
+
+
+def test_attention_in_blocks_equals_whole_attention(monkeypatch):
+    rng, d = np.random.default_rng(3), 8
+    shapes = {"tok_emb.weight": (20, d), "pos_emb": (1, 30, d), "ln_f.weight": (d,), "ln_f.bias": (d,)}
+    for name, shape in {
+        "ln1.weight": (d,), "ln1.bias": (d,), "ln2.weight": (d,), "ln2.bias": (d,), "attn.in_proj_weight": (3 * d, d),
+        "attn.in_proj_bias": (3 * d,), "attn.out_proj.weight": (d, d), "attn.out_proj.bias": (d,),
+        "mlp.0.weight": (16, d), "mlp.0.bias": (16,), "mlp.2.weight": (d, 16), "mlp.2.bias": (d,),
+    }.items():
+        shapes[f"blocks.0.{name}"] = shape
+    weights = {name: rng.normal(size=shape) for name, shape in shapes.items()}
+    ids = rng.integers(0, 20, (3, 29))
+    whole = decoder.Decoder(weights).logits(ids)
+    monkeypatch.setattr(decoder, "QUERY_BLOCK", 7)
+    assert np.allclose(decoder.Decoder(weights).logits(ids), whole, rtol=1e-12, atol=1e-12)
+    # What comes later changes nothing before it.
+    assert np.allclose(decoder.Decoder(weights).logits(ids[:, :10]), whole[:, :10], rtol=1e-12, atol=1e-12)
