@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.llm.batches import few_rows
+from corpusflow.batches import few_rows
 from corpusflow.llm.piece_encoder import worker_encoder
 from corpusflow.workspace import checkpoint_root, ensure_importable, read_table
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.batches import few_rows
+from corpusflow.batches import few_rows
 from corpusflow.llm.byte_hash import ByteHasher
 from corpusflow.llm.piece_encoder import PieceEncoder, load_tokenizer
 from corpusflow.workspace import ensure_importable, read_table

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.batches import few_rows
+from corpusflow.batches import few_rows
 from corpusflow.llm.byte_hash import ByteHasher, mix
 from corpusflow.llm.hash_tables import HashTable, distinct_rows, save_table
 from corpusflow.workspace import checkpoint_root, ensure_importable, read_table

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.batches import few_rows
+from corpusflow.batches import few_rows
 from corpusflow.llm.components import components
 from corpusflow.workspace import checkpoint_root, ensure_importable, read_table
 

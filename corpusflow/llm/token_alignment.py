@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.batches import few_rows
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL
-from corpusflow.llm.batches import few_rows
 from corpusflow.llm.piece_encoder import PieceEncoder, load_tokenizer
 from corpusflow.llm.shared_arrays import map_array, save_array
 from corpusflow.worker_cache import built_once

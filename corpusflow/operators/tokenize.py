@@ -10,6 +10,7 @@ part of BPE that repeats across a corpus.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,12 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from corpusflow.batches import few_rows
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL, PRETOKEN_PATTERN, SPACE_SYMBOL, SYMBOL_OF_BYTE
 from corpusflow.operators.vocab import UNK
 from corpusflow.worker_cache import built_once
 from corpusflow.workspace import ensure_importable
 
 MAX_VOCAB_ROWS = 2_000_000
+# Encoded pieces that a worker keeps: so many, and none longer than this.
+KEPT_PIECES, KEPT_LENGTH = 50_000, 64
 
 
 @dataclass
@@ -112,7 +116,7 @@ class BpeEncoder:
         self.ranks = vocab.ranks
         self.ids = vocab.ids
         self.pattern = regex.compile(PRETOKEN_PATTERN)
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, tuple[int, ...]] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         word = symbols
@@ -137,12 +141,14 @@ class BpeEncoder:
             word = out
         return word
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def piece_ids(self, piece: str) -> tuple[int, ...]:
         got = self.cache.get(piece)
         if got is None:
             symbols = [SYMBOL_OF_BYTE[b] for b in piece.encode("utf-8")]
-            got = [self.ids[s] for s in self.merge(symbols)]
-            if len(self.cache) < 1_000_000:
+            got = tuple(self.ids[s] for s in self.merge(symbols))
+            if len(piece) <= KEPT_LENGTH:
+                if len(self.cache) >= KEPT_PIECES:
+                    self.cache.clear()  # the common pieces soon come back
                 self.cache[piece] = got
         return got
 
@@ -197,9 +203,10 @@ def bpe_ids_udf(spark: SparkSession, vocab: Vocabulary, limit: int | None = None
     key = f"bpe-{uuid.uuid4()}"
 
     @F.pandas_udf(ArrayType(IntegerType()))
-    def bpe_ids(texts: pd.Series) -> pd.Series:
+    def bpe_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = built_once(key, lambda: BpeEncoder(bc.value))
-        return pd.Series([None if t is None else np.asarray(enc.encode(t, limit), dtype=np.int32) for t in texts])
+        for texts in few_rows(batches):
+            yield pd.Series([None if t is None else np.asarray(enc.encode(t, limit), dtype=np.int32) for t in texts])
 
     return bpe_ids
 
@@ -211,9 +218,10 @@ def decode_udf(spark: SparkSession, vocab: Vocabulary):
     key = f"dec-{uuid.uuid4()}"
 
     @F.pandas_udf(StringType())
-    def decode(ids: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         dec = built_once(key, lambda: Decoder(bc.value))
-        return pd.Series([None if x is None else dec.decode(x) for x in ids], dtype=object)
+        for ids in few_rows(batches):
+            yield pd.Series([None if x is None else dec.decode(x) for x in ids], dtype=object)
 
     return decode
 

@@ -10,6 +10,7 @@ import regex
 
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL, PRETOKEN_PATTERN, SYMBOL_OF_BYTE
 from corpusflow.operators import bpe_train
+from corpusflow.operators import tokenize as TK
 from corpusflow.plans import tokens
 from corpusflow.workspace import read_table
 from tests.conftest import rows
@@ -110,3 +111,13 @@ def test_vocab_lookup_unknown(spark, tables, data_dir):
     exp_first = known.get("Ġpfah", known["[UNK]"])
     assert got[0][:4] == (1, 0, "pfah", exp_first)
     assert got[1] == (1, 1, "zzz", known["[UNK]"], "[UNK]") and len(got) == 2
+
+
+def test_encoder_keeps_a_bounded_number_of_short_pieces(monkeypatch):
+    monkeypatch.setattr(TK, "KEPT_PIECES", 10)
+    encoder = TK.BpeEncoder(TK.Vocabulary(dict(enumerate(SYMBOL_OF_BYTE)), set(), {}))
+    for n in range(100):
+        assert encoder.encode(f"{n}") == [*f"{n}".encode()]
+        assert len(encoder.cache) <= 10
+    assert encoder.encode("a" * 1000) == [97] * 1000
+    assert all(len(piece) <= TK.KEPT_LENGTH for piece in encoder.cache)
