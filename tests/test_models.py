@@ -213,6 +213,14 @@ def test_perplexity_lists_sources_without_kept_texts(spark, tables, data_dir):
     assert tuple(got["bad"]) == ("bad", 0, 0, None, None)
 
 
+def test_next_token_chances_come_in_small_batches():
+    model = M.TokenVectorLM(np.random.default_rng(1).normal(size=(3000, 4)))
+    seqs = [np.array([i % 3000]) for i in range(2000)]
+    got = list(M.next_probs(model, seqs, np.array([5]), 1.0))
+    assert max(probs.nbytes for _, probs in got) <= 8 << 20
+    assert sorted(np.concatenate([batch for batch, _ in got])) == list(range(2000))
+
+
 def test_held_out_windows_are_dealt_to_all_tasks(spark, tmp_path):
     texts = pd.DataFrame({"source": "a", "text": [f"made up text {i}" for i in range(400)]})
     texts.to_parquet(tmp_path / "t.parquet", index=False)  # one row group, so one task reads all
