@@ -121,3 +121,13 @@ def test_encoder_keeps_a_bounded_number_of_short_pieces(monkeypatch):
         assert len(encoder.cache) <= 10
     assert encoder.encode("a" * 1000) == [97] * 1000
     assert all(len(piece) <= TK.KEPT_LENGTH for piece in encoder.cache)
+
+
+def test_workers_encode_and_decode_few_rows_at_a_time(spark):
+    voc = TK.Vocabulary(dict(enumerate(SYMBOL_OF_BYTE)), set(), {})
+    texts = pd.Series(["ab", None] * 1000)
+    encoded = list(TK.bpe_ids_udf(spark, voc).func(iter([texts])))
+    decoded = list(TK.decode_udf(spark, voc).func(iter(encoded)))
+    for parts in (encoded, decoded):
+        assert max(map(len, parts)) <= 500 and sum(map(len, parts)) == 2000
+    assert pd.concat(decoded).tolist() == texts.tolist()
