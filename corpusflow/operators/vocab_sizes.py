@@ -13,7 +13,7 @@ from corpusflow.functions.bytesyms import SYMBOL_OF_BYTE
 from corpusflow.operators.tokenize import BpeEncoder, Vocabulary
 from corpusflow.workspace import ensure_importable
 
-KEPT_PIECES = 200_000
+KEPT_PIECES = 50_000
 FIELDS = ["merges_used", "bytes", "tokens", "texts_cut", "bytes_seen"]
 
 
@@ -27,17 +27,19 @@ class SizeMeter:
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
-        self._sizes: list[list[list[int]]] = []  # by piece and cut: the bytes of each token
-        self._counts: list[list[int]] = []
+        self._sizes: list[list[tuple[int, ...]]] = []  # by piece and cut: the bytes of each token
+        self._counts: list[tuple[int, ...]] = []
 
     def _number(self, piece: str) -> int:
         if (number := self._numbers.get(piece)) is None:
             symbols = [SYMBOL_OF_BYTE[b] for b in piece.encode("utf-8")]
             # A token has one symbol for each of its bytes.
-            sizes = [[len(token) for token in e.merge(symbols)] for e in self._encoders]
+            sizes = [tuple(len(token) for token in e.merge(symbols)) for e in self._encoders]
+            same: dict[tuple[int, ...], tuple[int, ...]] = {}
+            sizes = [same.setdefault(s, s) for s in sizes]  # most cuts give the same tokens
             number = self._numbers[piece] = len(self._sizes)
             self._sizes.append(sizes)
-            self._counts.append([sum(sizes[0]), *map(len, sizes)])
+            self._counts.append((sum(sizes[0]), *map(len, sizes)))
         return number
 
     def measure(self, text: str, max_len: int) -> np.ndarray:
