@@ -33,7 +33,7 @@ from corpusflow.workspace import checkpoint_root, ensure_importable, read_table
 #: Words in the longest sequences: one word is predicted from the two before it.
 ORDER = 3
 #: Text for each group of tables, tokens counted at a time, and files that a task keeps open.
-GROUP_BYTES, BLOCK_TOKENS, OPEN_FILES = 1 << 24, 1 << 22, 256
+GROUP_BYTES, BLOCK_TOKENS, OPEN_FILES = 1 << 24, 1 << 21, 256
 #: The hash of a text's end, and the numbers of what lies before a text and of words never seen.
 END, START, UNKNOWN = np.uint64(2), np.uint64(0), np.uint64(2**64 - 1)
 
@@ -177,14 +177,20 @@ def _distinct(words: Sequence[np.ndarray], *values: np.ndarray) -> tuple[np.ndar
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``tokens`` of many texts at a time."""
     held, size = [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        block = tuple(np.concatenate(x) for x in zip(*held))
+        held.clear()  # not held twice while the block is counted
+        return block
+
     for batch in few_rows(batches):
         held.append(tokens(list(batch["text"])))
         size += len(held[-1][0])
         if size >= BLOCK_TOKENS:
-            yield tuple(np.concatenate(x) for x in zip(*held))
-            held, size = [], 0
+            yield joined()
+            size = 0
     if held:
-        yield tuple(np.concatenate(x) for x in zip(*held))
+        yield joined()
 
 
 def _steps(order: int) -> list[tuple[int, ...]]:
@@ -239,7 +245,8 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
         for hashes, counts in _blocks(batches):
             at, known = pd.factorize(hashes)
             found = sequences(tables.words(known)[0][at], counts, order)
-            _, found, (times,) = _distinct(found, np.ones(len(hashes), "u8"))
+            del hashes, at, known
+            _, found, (times,) = _distinct(found, np.ones(len(found[0]), "u8"))
             yield _by_group("sequences", groups, dealing_keys(found), (*found, times))
 
     def merge_sequences(lengths: tuple[int, ...], group: int, parts: pd.DataFrame) -> pd.DataFrame:
