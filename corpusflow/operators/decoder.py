@@ -56,8 +56,9 @@ class Decoder:
         self.max_context = len(self.positions)
         self.blocks = len({name.split(".")[1] for name in weights if name.startswith("blocks.")})
         self._later = np.triu(np.full((QUERY_BLOCK, QUERY_BLOCK), -np.inf), 1)
-        # Attention holds one score per head and position, often more than there are logits.
-        self.floats_per_token = max(self.vocab_size, heads * self.max_context)
+        # Attention holds one score per head and position, often more than there are logits. About
+        # four such arrays are in use at a time, and small ones stay in the processor's cache.
+        self.floats_per_token = 4 * max(self.vocab_size, heads * self.max_context)
 
     def _linear(self, x: np.ndarray, name: str, sep: str = ".") -> np.ndarray:
         return x @ self.w[f"{name}{sep}weight"].T + self.w[f"{name}{sep}bias"]
