@@ -49,7 +49,7 @@ class VectorGraph:
             nearest = np.where(followed, np.inf, far).argmin(axis=1)
             active = np.flatnonzero(~followed[rows, nearest] & np.isfinite(far[rows, nearest]))
             if not len(active):
-                return ids, far
+                return np.where(np.isfinite(far), ids, -1), far
             followed[active, nearest[active]] = True
             new = self.edges[ids[active, nearest[active]]]
             gaps = _distances(self.points, new, queries[active])
