@@ -194,6 +194,14 @@ def test_encoded_crawl_equals_prefix_means(spark, data_dir):
         assert np.allclose(hidden, vectors[wanted[doc_id][: pos + 1]].mean(axis=0), atol=1e-4)
 
 
+def test_texts_without_tokens_have_no_vectors(spark, tables, data_dir):
+    vectors = pd.read_parquet(f"{data_dir}/sf0.001/token_vectors.parquet")
+    for texts in ([""], ["", "ab", ""]):
+        crawl = pd.DataFrame({"doc_id": range(len(texts)), "source": "a", "text": texts})
+        got = rows(modeling.encode_sequences(spark, tables(crawl_docs=crawl, token_vectors=vectors)), "doc_id", "token_pos")
+        assert got == [(i, k) for i, t in enumerate(texts) for k in range(len(t))]
+
+
 def test_cross_entropy_counts_every_real_target(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     m = model(spark, root)
