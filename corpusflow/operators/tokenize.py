@@ -15,12 +15,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from corpusflow.batches import few_rows
+from corpusflow.batches import few_rows, few_values
 from corpusflow.functions.bytesyms import BYTE_OF_SYMBOL, PRETOKEN_PATTERN, SPACE_SYMBOL, SYMBOL_OF_BYTE
 from corpusflow.operators.vocab import UNK
 from corpusflow.worker_cache import built_once
@@ -226,6 +227,23 @@ def decode_udf(spark: SparkSession, vocab: Vocabulary):
     return decode
 
 
+def framed_text_udf(spark: SparkSession, vocab: Vocabulary, first: int, last: int):
+    """An Arrow UDF text -> text of its BPE ids between the ids ``first`` and ``last``. A worker decodes the ids
+    of a few rows before it encodes the next: a batch of ids takes several times the room of its texts."""
+    encode, decode = bpe_ids_udf(spark, vocab).func, decode_udf(spark, vocab).func
+
+    def framed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in batches:
+            yield pd.Series([None if x is None else np.concatenate(([first], x, [last])) for x in ids], dtype=object)
+
+    @F.arrow_udf(StringType())
+    def framed_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in decode(framed(encode(few_values(batches)))):
+            yield pa.array(texts, pa.string())
+
+    return framed_text
+
+
 def pretoken_pieces(text: Column) -> Column:
     """The pre-tokeniser's pieces of a text, in the JVM (Java regex with Unicode classes)."""
     return F.regexp_extract_all(text, F.lit("(?U)" + PRETOKEN_PATTERN), 0)

@@ -26,11 +26,14 @@ def _vocabulary(spark, root, tokenizer_path: str | None = None) -> TK.Vocabulary
     return TK.load_vocabulary(read_table(spark, root, "vocab"), read_table(spark, root, "merges"))
 
 
+def _texts(spark, root):
+    df = read_table(spark, root, "crawl_docs").filter(F.col("text").isNotNull()).select("doc_id", "source", "text")
+    return spread_for_cpu(df)
+
+
 def _bpe(spark, root, tokenizer_path=None):
     voc = _vocabulary(spark, root, tokenizer_path)
-    df = read_table(spark, root, "crawl_docs").filter(F.col("text").isNotNull()).select("doc_id", "source", "text")
-    df = spread_for_cpu(df)
-    return voc, df.withColumn("ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
+    return voc, _texts(spark, root).withColumn("ids", TK.bpe_ids_udf(spark, voc)(F.col("text")))
 
 
 def tokenize_bpe(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -74,10 +77,9 @@ def vocab_size_sweep(spark: SparkSession, root: str, every: int = 250, max_len:
 
 def detokenize(spark: SparkSession, root: str) -> DataFrame:
     """Text of [BOS] + BPE ids + [PAD]: byte symbols decoded, special tokens kept."""
-    voc, df = _bpe(spark, root)
-    bos, pad = voc.ids[BOS], voc.ids[PAD]
-    framed = F.array_append(F.array_prepend(F.col("ids"), F.lit(bos)), F.lit(pad))
-    return df.select("doc_id", TK.decode_udf(spark, voc)(framed).alias("text"))
+    voc = _vocabulary(spark, root)
+    framed_text = TK.framed_text_udf(spark, voc, voc.ids[BOS], voc.ids[PAD])
+    return _texts(spark, root).select("doc_id", framed_text(F.col("text")).alias("text"))
 
 
 def pretoken_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 import regex
 
@@ -131,3 +132,23 @@ def test_workers_encode_and_decode_few_rows_at_a_time(spark):
     for parts in (encoded, decoded):
         assert max(map(len, parts)) <= 500 and sum(map(len, parts)) == 2000
     assert pd.concat(decoded).tolist() == texts.tolist()
+
+
+def test_detokenize_keeps_ids_in_one_worker(spark, data_dir, capsys):
+    tokens.detokenize(spark, f"{data_dir}/sf0.001").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_framed_text_decodes_few_rows_before_it_encodes_the_next(spark, monkeypatch):
+    encoded = []
+    encode = TK.BpeEncoder.encode
+    monkeypatch.setattr(TK.BpeEncoder, "encode", lambda self, *args: encoded.append(1) or encode(self, *args))
+    voc = TK.Vocabulary({**dict(enumerate(SYMBOL_OF_BYTE)), 256: "[BOS]", 257: "[PAD]"}, {256, 257}, {})
+    texts = pa.array(["né", None, "", "[PAD]"] * 500)
+    parts = TK.framed_text_udf(spark, voc, 256, 257).func(iter([texts]))
+    first = next(parts)
+    assert len(first) <= 500 and len(encoded) <= 500
+    expected = ["[BOS]né[PAD]", None, "[BOS][PAD]", "[BOS][PAD][PAD]"] * 500
+    assert pa.concat_arrays([first, *parts]).to_pylist() == expected
+    unknown = TK.framed_text_udf(spark, voc, 256, 999).func(iter([texts]))
+    assert pa.concat_arrays(list(unknown)).to_pylist() == [None] * 2000
